@@ -23,3 +23,15 @@ def test_job_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["closest_encounter", "analysis_stage_funnel", "denoise_tracks"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), duck(odd), getattr(sql, name.upper() + "_SQL"))
+
+
+MORE = [
+    "encounter_episodes", "loitering_pairs", "blackout_after_encounter", "encounters_with_vessel_types",
+    "encounter_network_components", "complete_proximity_search", "distance_band_histogram",
+    "proximity_search_recall",
+]
+
+
+@pytest.mark.parametrize("name", MORE)
+def test_derived_job_matches_sql(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), duck(sf001), getattr(sql, name.upper() + "_SQL"))

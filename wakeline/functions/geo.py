@@ -96,7 +96,7 @@ def mid_longitude_wrapped(lon1, lon2) -> Column:
     a, b = _c(lon1), _c(lon2)
     m = (a + b) / 2.0
     m = F.when(F.abs(a - b) > 180.0, m + 180.0).otherwise(m)
-    return F.pmod(m + 180.0, F.lit(360.0)) - 180.0
+    return F.when(m >= 180.0, m - 360.0).otherwise(m)
 
 
 def bounding_box(center_lat: float, center_lon: float, radius_nm: float):

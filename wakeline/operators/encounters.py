@@ -218,3 +218,169 @@ def closest_per_vessel(candidates: DataFrame) -> DataFrame:
         F.col("_c.pair_distance_nm").alias("pair_distance_nm"),
         "n_candidates",
     )
+
+
+EPISODE_GAP_SECONDS = 300
+LONG_EPISODE_BUCKETS = 15
+SILENCE_SUSPECT_SECONDS = 600
+
+
+def encounter_episodes(candidates: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
+    """Groups a pair's close minutes into meetings split by gaps over ``gap_seconds``.
+
+    Each pair's candidates are ordered by event time; the previous event
+    comes from the chunked track window, so a pair that meets all month long
+    is still spread over tasks.
+    """
+    from wakeline.operators.tracks import with_previous, with_running_count
+
+    keys = ("mmsi_1", "mmsi_2")
+    order = ["event_timestamp", "timestamp_1"]
+    d = with_previous(candidates, ["event_timestamp"], keys=keys, order=order)
+    gap = F.unix_seconds("event_timestamp") - F.unix_seconds("prev_event_timestamp")
+    d = d.withColumn("_starts", F.col("prev_event_timestamp").isNull() | (gap > gap_seconds))
+    d = with_running_count(d, "_starts", "episode_no", keys=keys, order=order)
+    closest = F.min(F.struct("pair_distance_nm", "event_timestamp", "event_latitude", "event_longitude"))
+    agg = d.groupBy("mmsi_1", "mmsi_2", "episode_no").agg(
+        F.min("event_timestamp").alias("episode_start"),
+        F.max("event_timestamp").alias("episode_end"),
+        F.count(F.lit(1)).alias("n_buckets"),
+        closest.alias("_c"),
+    )
+    return agg.select(
+        "mmsi_1", "mmsi_2", F.col("episode_no").cast("int").alias("episode_no"), "episode_start", "episode_end",
+        "n_buckets", F.col("_c.pair_distance_nm").alias("min_distance"),
+        F.col("_c.event_latitude").alias("closest_latitude"), F.col("_c.event_longitude").alias("closest_longitude"),
+    )
+
+
+def loitering_pairs(episodes: DataFrame, min_buckets: int = LONG_EPISODE_BUCKETS) -> DataFrame:
+    """Pairs with at least one meeting lasting ``min_buckets`` minute buckets or more."""
+    long_ep = F.col("n_buckets") >= min_buckets
+    return (
+        episodes.groupBy("mmsi_1", "mmsi_2")
+        .agg(
+            F.count_if(long_ep).alias("n_long_episodes"),
+            F.max("n_buckets").alias("longest_buckets"),
+            F.sum("n_buckets").alias("total_buckets"),
+            F.min(F.when(long_ep, F.col("episode_start"))).alias("first_start"),
+        )
+        .filter(F.col("n_long_episodes") > 0)
+    )
+
+
+def next_report_after(probes: DataFrame, pings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """For each probe (``mmsi``, ``probe_time``, ...), the first ping of that vessel strictly after it.
+
+    An as-of lookup without a per-vessel window: pings in the probe's own
+    time chunk are searched with an equi-join on (vessel, chunk); when none
+    follows there, the answer is the first ping of the next non-empty chunk,
+    found on a small per-chunk table (one row per vessel and chunk). Adds
+    ``next_time`` (NULL when the vessel never reports again).
+    """
+    def chunk(c: str):
+        return F.floor(F.unix_seconds(c) / F.lit(chunk_seconds)).cast("long")
+
+    p = pings.select("mmsi", "timestamp", chunk("timestamp").alias(CHUNK_COL))
+    pr = probes.withColumn(CHUNK_COL, chunk("probe_time"))
+    keys = [c for c in pr.columns]
+    same = (
+        pr.join(p, ["mmsi", CHUNK_COL], "left")
+        .withColumn("_t", F.when(F.col("timestamp") > F.col("probe_time"), F.col("timestamp")))
+        .groupBy(*keys)
+        .agg(F.min("_t").alias("_same"))
+    )
+    heads = p.groupBy("mmsi", CHUNK_COL).agg(F.min("timestamp").alias("_head"))
+    probe_chunks = pr.select("mmsi", CHUNK_COL).distinct().withColumn("_head", F.lit(None).cast("timestamp"))
+    table = heads.unionByName(probe_chunks).groupBy("mmsi", CHUNK_COL).agg(F.min("_head").alias("_head"))
+    later = Window.partitionBy("mmsi").orderBy(F.col(CHUNK_COL).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    table = table.withColumn("_next_head", F.last("_head", ignorenulls=True).over(later))
+    out = same.join(table.select("mmsi", CHUNK_COL, "_next_head"), ["mmsi", CHUNK_COL], "left")
+    return out.withColumn("next_time", F.coalesce("_same", "_next_head")).drop("_same", "_next_head", CHUNK_COL)
+
+
+def blackout_after(candidates: DataFrame, pings: DataFrame, suspect_seconds: int = SILENCE_SUSPECT_SECONDS) -> DataFrame:
+    """For each pair's closest moment, how long each vessel stayed silent afterwards."""
+    moments = pair_closest_moments(candidates)
+    probes = moments.select(
+        "mmsi_1", "mmsi_2", F.col("event_timestamp").alias("probe_time"), "pair_distance_nm",
+        F.posexplode(F.array("mmsi_1", "mmsi_2")).alias("side", "mmsi"),
+    )
+    nxt = next_report_after(probes, pings)
+    silence = (F.unix_seconds("next_time") - F.unix_seconds("probe_time")).cast("long")
+    per = nxt.groupBy("mmsi_1", "mmsi_2", "probe_time", "pair_distance_nm").agg(
+        F.max(F.when(F.col("side") == 0, silence)).alias("silence_1_s"),
+        F.max(F.when(F.col("side") == 1, silence)).alias("silence_2_s"),
+    )
+    def long_or_none(c):
+        return F.col(c).isNull() | (F.col(c) > suspect_seconds)
+    return per.select(
+        "mmsi_1", "mmsi_2", F.col("probe_time").alias("event_timestamp"), "pair_distance_nm",
+        "silence_1_s", "silence_2_s", (long_or_none("silence_1_s") | long_or_none("silence_2_s")).alias("suspect"),
+    )
+
+
+def usual_ship_types(pings: DataFrame) -> DataFrame:
+    """Per vessel: its most frequent non-NULL ship type, ties to the smallest text."""
+    counts = pings.filter(F.col("ship_type").isNotNull()).groupBy("mmsi", "ship_type").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    best = counts.groupBy("mmsi").agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("ship_type"))).alias("_t"))
+    return best.select("mmsi", F.col("_t.ship_type").alias("ship_type"))
+
+
+def with_vessel_types(encounters: DataFrame, pings: DataFrame) -> DataFrame:
+    """The encounter summary with each vessel's usual ship type."""
+    types = usual_ship_types(pings)
+    t1 = types.select(F.col("mmsi").alias("mmsi_1"), F.col("ship_type").alias("ship_type_1"))
+    t2 = types.select(F.col("mmsi").alias("mmsi_2"), F.col("ship_type").alias("ship_type_2"))
+    return encounters.join(t1, "mmsi_1", "left").join(t2, "mmsi_2", "left").select(
+        "mmsi_1", "mmsi_2", "name_1", "name_2", "n_events", "min_distance", "ship_type_1", "ship_type_2"
+    )
+
+
+def network_components(encounters: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Connected components of the graph linking vessels that had an encounter.
+
+    Labels start as each vessel's own id and every round takes the smallest
+    label among a vessel and its neighbours (a distributed join and
+    aggregate); rounds stop when no label changes, after at most the graph
+    diameter. The edge list is checkpointed once so that rounds do not
+    recompute the analysis behind it, and the labels every few rounds.
+    """
+    edges = encounters.select("mmsi_1", "mmsi_2").distinct().checkpoint()
+    links = edges.select(F.col("mmsi_1").alias("src"), F.col("mmsi_2").alias("dst")).unionByName(
+        edges.select(F.col("mmsi_2").alias("src"), F.col("mmsi_1").alias("dst"))
+    )
+    labels = links.select(F.col("src").alias("mmsi")).distinct().withColumn("label", F.col("mmsi"))
+    for i in range(max_rounds):
+        offered = links.join(labels.withColumnRenamed("mmsi", "dst"), "dst").select(
+            F.col("src").alias("mmsi"), "label"
+        )
+        new = labels.unionByName(offered).groupBy("mmsi").agg(F.min("label").alias("label"))
+        if i % 4 == 3:
+            new = new.checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "old"), "mmsi").filter(
+            F.col("label") != F.col("old")
+        )
+        labels = new
+        if changed.limit(1).count() == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    degree = links.groupBy(F.col("src").alias("mmsi")).agg(F.count_distinct("dst").alias("n_links"))
+    return labels.join(sizes, "label").join(degree, "mmsi").select(
+        "mmsi", F.col("label").alias("component_id"), "component_size", "n_links"
+    )
+
+
+def recall_by_day(found: DataFrame, complete: DataFrame) -> DataFrame:
+    """Per UTC day: pairs found by the grid search against the complete search."""
+    from wakeline.functions.geo import utc_day
+
+    c = complete.groupBy(utc_day("event_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n_complete"))
+    f = found.groupBy(utc_day("event_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n_found"))
+    out = c.join(f, "day", "left").withColumn("n_found", F.coalesce("n_found", F.lit(0)).cast("long"))
+    return out.select(
+        "day", "n_complete", "n_found", (F.col("n_complete") - F.col("n_found")).alias("n_missed"),
+        (F.col("n_found") / F.col("n_complete")).alias("recall"),
+    )

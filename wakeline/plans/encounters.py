@@ -261,3 +261,39 @@ def all_encounter_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-minute vessel pairs per 0.01 NM distance bin below 0.3 NM."""
     return prox.distance_band_histogram(_analysis(spark, data_dir).snapshots)
+
+
+def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A pair's close minutes grouped into separate meetings (gaps over five minutes)."""
+    return enc.encounter_episodes(_analysis(spark, data_dir).candidates)
+
+
+def loitering_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs that stayed close for fifteen minute buckets or more in one meeting."""
+    return enc.loitering_pairs(enc.encounter_episodes(_analysis(spark, data_dir).candidates))
+
+
+def blackout_after_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair's closest moment: each vessel's silence afterwards and a suspect flag."""
+    a = _analysis(spark, data_dir)
+    return enc.blackout_after(a.candidates, a.denoised)
+
+
+def encounters_with_vessel_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounter summary with each vessel's usual ship type."""
+    a = _analysis(spark, data_dir)
+    return enc.with_vessel_types(a.encounters, a.denoised)
+
+
+def encounter_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels grouped into connected clusters linked by encounters."""
+    from wakeline.sources.tables import shared_dir
+
+    shared_dir(spark, "components")
+    return enc.network_components(_analysis(spark, data_dir).encounters)
+
+
+def proximity_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: pairs the grid search finds against the complete search."""
+    a = _analysis(spark, data_dir)
+    return enc.recall_by_day(a.candidates, prox.complete_pairs(a.snapshots))

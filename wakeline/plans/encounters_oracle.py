@@ -181,3 +181,107 @@ moments AS (
 SELECT m.mmsi_1, m.mmsi_2, m.event_timestamp, d.mmsi, d.timestamp, d.name, d.latitude, d.longitude, d.sog
 FROM moments m JOIN denoised d ON d.mmsi IN (m.mmsi_1, m.mmsi_2)
 WHERE abs(epoch(d.timestamp) - epoch(m.event_timestamp)) <= 600"""
+
+_ORDER = (
+    "timestamp ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST, sog ASC NULLS LAST, "
+    "name ASC NULLS LAST, navigational_status ASC NULLS LAST, ship_type ASC NULLS LAST"
+)
+
+_EPISODES = """
+episodes AS (
+  SELECT mmsi_1, mmsi_2, CAST(episode_no AS INTEGER) AS episode_no, min(event_timestamp) AS episode_start,
+         max(event_timestamp) AS episode_end, count(*) AS n_buckets, min(pair_distance_nm) AS min_distance,
+         arg_min(event_latitude, (pair_distance_nm, event_timestamp)) AS closest_latitude,
+         arg_min(event_longitude, (pair_distance_nm, event_timestamp)) AS closest_longitude
+  FROM (
+    SELECT *, sum(CASE WHEN prev IS NULL OR epoch(event_timestamp) - epoch(prev) > 300 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY event_timestamp, timestamp_1
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no
+    FROM (SELECT *, lag(event_timestamp) OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY event_timestamp, timestamp_1) AS prev
+          FROM candidates)
+  ) GROUP BY mmsi_1, mmsi_2, episode_no
+)"""
+
+ENCOUNTER_EPISODES_SQL = f"WITH {ANALYSIS_CTES}, {_EPISODES} SELECT * FROM episodes"
+LOITERING_PAIRS_SQL = f"""WITH {ANALYSIS_CTES}, {_EPISODES}
+SELECT mmsi_1, mmsi_2, count(*) FILTER (WHERE n_buckets >= 15) AS n_long_episodes, max(n_buckets) AS longest_buckets,
+       sum(n_buckets) AS total_buckets, min(episode_start) FILTER (WHERE n_buckets >= 15) AS first_start
+FROM episodes GROUP BY mmsi_1, mmsi_2 HAVING count(*) FILTER (WHERE n_buckets >= 15) > 0"""
+
+_MOMENTS = """
+moments AS (
+  SELECT mmsi_1, mmsi_2, event_timestamp, pair_distance_nm FROM (
+    SELECT *, row_number() OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY pair_distance_nm, timestamp_1) AS rn
+    FROM candidates) WHERE rn = 1
+)"""
+
+BLACKOUT_AFTER_ENCOUNTER_SQL = f"""WITH {ANALYSIS_CTES}, {_MOMENTS},
+s AS (
+  SELECT m.*,
+    CAST((SELECT epoch(min(d.timestamp)) FROM denoised d WHERE d.mmsi = m.mmsi_1 AND d.timestamp > m.event_timestamp)
+         - epoch(m.event_timestamp) AS BIGINT) AS silence_1_s,
+    CAST((SELECT epoch(min(d.timestamp)) FROM denoised d WHERE d.mmsi = m.mmsi_2 AND d.timestamp > m.event_timestamp)
+         - epoch(m.event_timestamp) AS BIGINT) AS silence_2_s
+  FROM moments m
+)
+SELECT mmsi_1, mmsi_2, event_timestamp, pair_distance_nm, silence_1_s, silence_2_s,
+       (silence_1_s IS NULL OR silence_1_s > 600 OR silence_2_s IS NULL OR silence_2_s > 600) AS suspect
+FROM s"""
+
+ENCOUNTERS_WITH_VESSEL_TYPES_SQL = f"""WITH {ANALYSIS_CTES},
+types AS (
+  SELECT mmsi, arg_min(ship_type, (-n, ship_type)) AS ship_type FROM (
+    SELECT mmsi, ship_type, count(*) AS n FROM denoised WHERE ship_type IS NOT NULL GROUP BY ALL) GROUP BY mmsi
+)
+SELECT e.mmsi_1, e.mmsi_2, e.name_1, e.name_2, e.n_events, e.min_distance, t1.ship_type AS ship_type_1,
+       t2.ship_type AS ship_type_2
+FROM encounters e LEFT JOIN types t1 ON t1.mmsi = e.mmsi_1 LEFT JOIN types t2 ON t2.mmsi = e.mmsi_2"""
+
+ENCOUNTER_NETWORK_COMPONENTS_SQL = f"""WITH RECURSIVE {ANALYSIS_CTES},
+links AS (
+  SELECT DISTINCT mmsi_1 AS src, mmsi_2 AS dst FROM encounters
+  UNION SELECT DISTINCT mmsi_2, mmsi_1 FROM encounters
+),
+reach(mmsi, other) AS (
+  SELECT src, src FROM links
+  UNION SELECT r.mmsi, l.dst FROM reach r JOIN links l ON l.src = r.other
+),
+comp AS (SELECT mmsi, min(other) AS component_id FROM reach GROUP BY mmsi)
+SELECT c.mmsi, c.component_id, s.component_size, d.n_links
+FROM comp c
+JOIN (SELECT component_id, count(*) AS component_size FROM comp GROUP BY component_id) s USING (component_id)
+JOIN (SELECT src AS mmsi, count(DISTINCT dst) AS n_links FROM links GROUP BY src) d USING (mmsi)"""
+
+_COMPLETE = f"""
+complete AS (
+  SELECT a.mmsi AS mmsi_1, a.name AS name_1, a.timestamp AS timestamp_1, a.latitude AS latitude_1,
+         a.longitude AS longitude_1, b.mmsi AS mmsi_2, b.name AS name_2, b.timestamp AS timestamp_2,
+         b.latitude AS latitude_2, b.longitude AS longitude_2,
+         {_hav('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS pair_distance_nm,
+         to_timestamp(floor((epoch(a.timestamp) + epoch(b.timestamp)) / 2.0)) AS event_timestamp,
+         (a.latitude + b.latitude) / 2.0 AS event_latitude,
+         CASE WHEN abs(a.longitude - b.longitude) > 180 AND (a.longitude + b.longitude) / 2.0 + 180.0 >= 180.0
+                THEN (a.longitude + b.longitude) / 2.0 + 180.0 - 360.0
+              WHEN abs(a.longitude - b.longitude) > 180 THEN (a.longitude + b.longitude) / 2.0 + 180.0
+              WHEN (a.longitude + b.longitude) / 2.0 >= 180.0 THEN (a.longitude + b.longitude) / 2.0 - 360.0
+              ELSE (a.longitude + b.longitude) / 2.0 END AS event_longitude
+  FROM snapshots a JOIN snapshots b ON a.time_bucket = b.time_bucket AND a.mmsi < b.mmsi
+  WHERE {_hav('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} BETWEEN 0.01e0 AND 0.1e0
+)"""
+
+COMPLETE_PROXIMITY_SEARCH_SQL = f"WITH {ANALYSIS_CTES}, {_COMPLETE} SELECT * FROM complete"
+
+DISTANCE_BAND_HISTOGRAM_SQL = f"""WITH {ANALYSIS_CTES},
+pairs AS (
+  SELECT a.mmsi AS m1, b.mmsi AS m2, {_hav('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS d
+  FROM snapshots a JOIN snapshots b ON a.time_bucket = b.time_bucket AND a.mmsi < b.mmsi
+)
+SELECT CAST(floor(d / 0.01e0) AS INTEGER) AS bin, count(*) AS n_pairs, count(DISTINCT (m1, m2)) AS n_vessel_pairs
+FROM pairs WHERE d < 0.3e0 GROUP BY ALL"""
+
+PROXIMITY_SEARCH_RECALL_SQL = f"""WITH {ANALYSIS_CTES}, {_COMPLETE},
+c AS (SELECT CAST(timezone('UTC', event_timestamp) AS DATE) AS day, count(*) AS n_complete FROM complete GROUP BY ALL),
+f AS (SELECT CAST(timezone('UTC', event_timestamp) AS DATE) AS day, count(*) AS n_found FROM candidates GROUP BY ALL)
+SELECT day, n_complete, coalesce(n_found, 0) AS n_found, n_complete - coalesce(n_found, 0) AS n_missed,
+       coalesce(n_found, 0) / n_complete AS recall
+FROM c LEFT JOIN f USING (day)"""
