@@ -297,3 +297,55 @@ def proximity_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: pairs the grid search finds against the complete search."""
     a = _analysis(spark, data_dir)
     return enc.recall_by_day(a.candidates, prox.complete_pairs(a.snapshots))
+
+
+# Map layers of the closest encounter
+
+
+def track_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One time-ordered line per vessel of the closest encounter."""
+    from wakeline.operators import layers
+
+    a = _analysis(spark, data_dir)
+    return layers.track_polylines(a.event, a.trajectory())
+
+
+def ping_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled point per trajectory ping of the closest encounter."""
+    from wakeline.operators import layers
+
+    a = _analysis(spark, data_dir)
+    return layers.ping_features(a.event, a.trajectory())
+
+
+def event_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled point of the closest encounter."""
+    from wakeline.operators import layers
+
+    return layers.event_features(_analysis(spark, data_dir).event)
+
+
+def write_encounter_map(analysis: EncounterAnalysis, out_dir: str, report=log.info) -> DataFrame:
+    """Writes the closest encounter's map as newline-delimited GeoJSON features.
+
+    With no encounter nothing is written and the absence is reported.
+    Returns the feature table.
+    """
+    from wakeline.operators import layers
+    from wakeline.sources.sinks import write_geojson_lines
+
+    features = layers.map_features(analysis.event, analysis.trajectory())
+    if analysis.event.limit(1).count() == 0:
+        report("no encounter found; no map written")
+        return features
+    write_geojson_lines(features, out_dir)
+    report(f"encounter map written to {out_dir}")
+    return features
+
+
+def encounter_trajectory_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest encounter and both tracks as map features, also written as GeoJSON lines."""
+    from wakeline.sources.tables import shared_dir
+
+    out = shared_dir(spark, "encounter-map")
+    return write_encounter_map(_analysis(spark, data_dir), out)

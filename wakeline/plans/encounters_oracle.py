@@ -285,3 +285,31 @@ f AS (SELECT CAST(timezone('UTC', event_timestamp) AS DATE) AS day, count(*) AS
 SELECT day, n_complete, coalesce(n_found, 0) AS n_found, n_complete - coalesce(n_found, 0) AS n_missed,
        coalesce(n_found, 0) / n_complete AS recall
 FROM c LEFT JOIN f USING (day)"""
+
+_TRAJ = """
+traj AS (
+  SELECT d.timestamp, d.mmsi, d.name, d.latitude, d.longitude, d.sog,
+         CASE WHEN d.mmsi = e.mmsi_1 THEN e.name_1 ELSE e.name_2 END AS event_name
+  FROM denoised d JOIN event e ON d.mmsi IN (e.mmsi_1, e.mmsi_2)
+  WHERE abs(epoch(d.timestamp) - epoch(e.event_timestamp)) <= 600
+)"""
+
+TRACK_POLYLINES_SQL = f"""WITH {ANALYSIS_CTES}, {_TRAJ}
+SELECT mmsi, event_name AS name, coalesce(event_name, 'unknown') || ' (' || mmsi || ')' AS label,
+       arg_min(latitude, timestamp) AS start_latitude, arg_min(longitude, timestamp) AS start_longitude,
+       list({{'latitude': latitude, 'longitude': longitude}} ORDER BY timestamp) AS points
+FROM traj GROUP BY mmsi, event_name"""
+
+PING_FEATURES_SQL = f"""WITH {ANALYSIS_CTES}, {_TRAJ}
+SELECT mmsi, timestamp, latitude, longitude, sog,
+       coalesce(event_name, 'unknown') || ' (' || mmsi || ') | ' || strftime(timezone('UTC', timestamp), '%Y-%m-%d %H:%M:%S')
+       || ' | (' || printf('%.6f', latitude) || ', ' || printf('%.6f', longitude) || ') | '
+       || coalesce(printf('%.2f', sog), 'unknown') || ' kn' AS label
+FROM traj"""
+
+EVENT_FEATURE_SQL = f"""WITH {ANALYSIS_CTES}
+SELECT event_timestamp, event_latitude, event_longitude,
+       strftime(timezone('UTC', event_timestamp), '%Y-%m-%d %H:%M:%S') || ' | '
+       || coalesce(name_1, 'unknown') || ' (' || mmsi_1 || ') | ' || coalesce(name_2, 'unknown') || ' (' || mmsi_2 || ') | '
+       || printf('%.4f', floor(pair_distance_nm * 10000 + 0.5) / 10000) || ' nm' AS label
+FROM event"""
