@@ -76,12 +76,19 @@ def proximity_candidates(
     """
     by = list(by)
     keys = by + ["time_bucket", "lat_cell", "lon_cell"]
-    a = _side(snapshots, "1", keys)
-    b = _side(snapshots, "2", keys)
-    pairs = a.join(b, keys, "inner").filter(
-        (F.col("mmsi_1") < F.col("mmsi_2"))
-        & (F.abs(F.col("latitude_1") - F.col("latitude_2")) <= F.lit(float(box_deg)))
-        & (F.abs(F.col("longitude_1") - F.col("longitude_2")) <= F.lit(float(box_deg)))
+    # Both sides are the same frame under two aliases, so their shuffles on
+    # the join keys are one exchange, reused, and the snapshots upstream are
+    # computed once.
+    a, b = snapshots.alias("a"), snapshots.alias("b")
+    cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [
+        F.col("a.mmsi") < F.col("b.mmsi"),
+        F.abs(F.col("a.latitude") - F.col("b.latitude")) <= F.lit(float(box_deg)),
+        F.abs(F.col("a.longitude") - F.col("b.longitude")) <= F.lit(float(box_deg)),
+    ]
+    pairs = a.join(b, cond, "inner").select(
+        *[F.col(f"a.{k}").alias(k) for k in by],
+        *[F.col(f"a.{c}").alias(f"{c}_1") for c in SNAPSHOT_FIELDS],
+        *[F.col(f"b.{c}").alias(f"{c}_2") for c in SNAPSHOT_FIELDS],
     )
     pairs = pairs.withColumn(
         "pair_distance_nm", haversine_nm("latitude_1", "longitude_1", "latitude_2", "longitude_2")

@@ -136,6 +136,8 @@ def with_previous(
     d_w = d.withColumn("_is_head", F.lag(F.lit(1)).over(w).isNull())
     for c in columns:
         d_w = d_w.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    # The summary is a partial aggregate over a second columnar scan; reading
+    # it from the windowed rows instead would sort the rows twice.
     summary = _track_summary(d, columns, keys, order, track_count)
     if track_table is not None:
         summary = summary.join(track_table, keys, "inner")

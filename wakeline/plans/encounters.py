@@ -349,3 +349,12 @@ def encounter_trajectory_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = shared_dir(spark, "encounter-map")
     return write_encounter_map(_analysis(spark, data_dir), out)
+
+
+def iterative_spike_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving vessels' tracks without GPS jumps, each ping compared with the last kept ping."""
+    from wakeline.operators.spikes import iterative_spike_removal as remove_spikes
+    from wakeline.sources.tables import shared_dir
+
+    shared_dir(spark, "spikes")
+    return remove_spikes(_analysis(spark, data_dir).moving)
