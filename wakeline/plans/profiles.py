@@ -140,3 +140,20 @@ def vessel_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_profile_by_ship_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported speed statistics per ship-type label."""
     return mov.speed_profile(_geofenced(spark, data_dir))
+
+
+# Learned labels
+
+
+def ship_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted ship type for vessels that never report a usable one."""
+    from wakeline.operators.learning import infer_ship_types
+
+    return infer_ship_types(_geofenced(spark, data_dir))
+
+
+def stationary_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reports with a missing or unknown status come from a stationary vessel."""
+    from wakeline.operators.learning import classify_stationary
+
+    return classify_stationary(_geofenced(spark, data_dir))
