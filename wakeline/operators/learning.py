@@ -158,3 +158,51 @@ def classify_stationary(pings: DataFrame, seed: int = 7) -> DataFrame:
     unlabelled = feats.filter(status_label().isNull()).withColumn("state", F.lit(None).cast("string"))
     scored = _decode(model, model.transform(unlabelled), "_pred")
     return scored.select("mmsi", "timestamp", "latitude", "longitude", (F.col("_pred") == "stationary").alias("is_stationary"))
+
+
+ROUTE_FEATURES = ["start_y", "start_x", "end_y", "end_x", "mean_y", "mean_x"]
+
+
+def voyage_paths(pings: DataFrame, voyages_table: DataFrame) -> DataFrame:
+    """Voyages with their start, end and mean position in nautical miles (east, north)."""
+    from wakeline.operators.movement import GAP_SECONDS, _steps
+
+    d = _steps(pings)
+    d = d.withColumn("_starts", F.col("prev_timestamp").isNull() | (F.col("_gap") > GAP_SECONDS))
+    from wakeline.operators.tracks import with_running_count
+
+    d = with_running_count(d, "_starts", "voyage_no")
+    means = d.groupBy("mmsi", F.col("voyage_no").cast("int").alias("voyage_no")).agg(
+        F.avg("latitude").alias("mean_latitude"), F.avg("longitude").alias("mean_longitude")
+    )
+    v = voyages_table.join(means, ["mmsi", "voyage_no"])
+    k = F.lit(60.0) * F.cos(F.radians(F.col("mean_latitude")))
+    return v.select(
+        "*",
+        (F.col("start_latitude") * 60.0).alias("start_y"), (F.col("start_longitude") * k).alias("start_x"),
+        (F.col("end_latitude") * 60.0).alias("end_y"), (F.col("end_longitude") * k).alias("end_x"),
+        (F.col("mean_latitude") * 60.0).alias("mean_y"), (F.col("mean_longitude") * k).alias("mean_x"),
+    )
+
+
+def cluster_routes(paths: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """Assigns voyages to ``k`` routes with k-means on start, end and mean position (NM).
+
+    Adds ``route_id`` and ``route_distance_nm`` (distance to the route's centre
+    in the six-dimensional feature space).
+    """
+    from pyspark.ml.clustering import KMeans
+
+    data = VectorAssembler(inputCols=ROUTE_FEATURES, outputCol="_f").transform(paths)
+    model = KMeans(featuresCol="_f", predictionCol="route_id", k=k, seed=seed, maxIter=40).fit(data)
+    centres = model.clusterCenters()
+    scored = model.transform(data)
+    dist_cols = []
+    for i, c in enumerate(centres):
+        dist_cols.append(F.when(F.col("route_id") == i, F.sqrt(sum(
+            (F.col(f) - F.lit(float(c[j]))) ** 2 for j, f in enumerate(ROUTE_FEATURES)))))
+    return scored.select(
+        "mmsi", "voyage_no", "start_time", "end_time", "start_latitude", "start_longitude",
+        "end_latitude", "end_longitude", "n_pings", "distance_nm",
+        F.col("route_id").cast("int").alias("route_id"), F.coalesce(*dist_cols).alias("route_distance_nm"),
+    )

@@ -157,3 +157,38 @@ def stationary_status_classifier(spark: SparkSession, data_dir: str) -> DataFram
     from wakeline.operators.learning import classify_stationary
 
     return classify_stationary(_geofenced(spark, data_dir))
+
+
+# Patterns over tracks
+
+
+def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denoised tracks reduced to the pings needed to stay within 0.05 NM of the full track."""
+    from wakeline.operators.simplify import simplify_tracks
+
+    return simplify_tracks(_denoised(spark, data_dir))
+
+
+def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per candidate pair: closest approach from positions interpolated at common instants."""
+    from wakeline.operators.approach import closest_approach
+
+    a = _analysis(spark, data_dir)
+    return closest_approach(a.candidates, a.denoised)
+
+
+def convoy_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of three or more vessels within 0.5 NM of each other for ten minutes or more."""
+    from wakeline.operators.patterns import convoys
+    from wakeline.sources.tables import shared_dir
+
+    shared_dir(spark, "convoys")
+    return convoys(_analysis(spark, data_dir).snapshots)
+
+
+def route_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voyages assigned to common routes by start, end and mean position."""
+    from wakeline.operators.learning import cluster_routes, voyage_paths
+
+    denoised = _denoised(spark, data_dir)
+    return cluster_routes(voyage_paths(denoised, mov.voyages(denoised)))
