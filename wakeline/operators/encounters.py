@@ -94,20 +94,21 @@ def closest_events(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The winning group has the smallest ``min_distance``, then most events,
     then ids and names ascending with NULL names first. Among all candidates
     of the winning ids, whatever their names, the smallest distance and then
-    the earliest ``timestamp_1`` wins. Both steps are partial aggregates over
-    the summary; the join pairs two tables of one row per group.
+    the earliest ``timestamp_1`` wins. Two chained partial aggregates do it
+    without a join: per id pair, the pair's best group rank and its best
+    candidate over all names; per group of ``by``, the pair with the best
+    rank (the minimum of the pairs' minima is the overall minimum).
     """
     by = list(by)
     rank = F.struct(
         F.col("min_distance"), (-F.col("n_events")).alias("neg_events"),
         "mmsi_1", "mmsi_2", "name_1", "name_2",
     )
-    winners = summary.groupBy(*by).agg(F.min(rank).alias("_w")).select(
-        *by, F.col("_w.mmsi_1").alias("mmsi_1"), F.col("_w.mmsi_2").alias("mmsi_2")
-    )
-    per_pair = summary.groupBy(*by, "mmsi_1", "mmsi_2").agg(F.min("_best").alias("_e"))
-    picked = per_pair.join(winners, by + ["mmsi_1", "mmsi_2"], "inner")
-    return picked.select(*by, *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS])
+    pairs = summary.groupBy(*by, "mmsi_1", "mmsi_2").agg(F.min(rank).alias("_r"), F.min("_best").alias("_e"))
+    picked = pairs.groupBy(*by).agg(F.min(F.struct("_r", "_e")).alias("_w"))
+    # without grouping keys an empty input still aggregates to one NULL row
+    picked = picked.filter(F.col("_w").isNotNull())
+    return picked.select(*by, *[F.col(f"_w._e.{c}").alias(c) for c in EVENT_COLUMNS])
 
 
 def pair_closest_moments(candidates: DataFrame) -> DataFrame:

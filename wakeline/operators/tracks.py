@@ -133,21 +133,19 @@ def with_previous(
     d = add_track_chunk(df, chunk_seconds, order[0])
     part = keys + [CHUNK_COL]
     w = Window.partitionBy(*part).orderBy(*_order_cols(order))
-    d_w = d.withColumn("_is_head", F.lag(F.lit(1)).over(w).isNull())
-    for c in columns:
-        d_w = d_w.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    lags = {"_is_head": F.lag(F.lit(1)).over(w).isNull(), **{f"_lag_{c}": F.lag(c).over(w) for c in columns}}
+    d_w = d.withColumns(lags)
     # The summary is a partial aggregate over a second columnar scan; reading
     # it from the windowed rows instead would sort the rows twice.
     summary = _track_summary(d, columns, keys, order, track_count)
     if track_table is not None:
         summary = summary.join(track_table, keys, "inner")
     out = d_w.join(summary, part, "inner" if track_table is not None else "left")
-    for c in columns:
-        out = out.withColumn(
-            f"{prefix}{c}",
-            F.when(F.col("_is_head"), F.col("_prev_tail")[c]).otherwise(F.col(f"_lag_{c}")),
-        )
-    return out.drop("_is_head", "_prev_tail", *[f"_lag_{c}" for c in columns])
+    prev = {
+        f"{prefix}{c}": F.when(F.col("_is_head"), F.col("_prev_tail")[c]).otherwise(F.col(f"_lag_{c}"))
+        for c in columns
+    }
+    return out.withColumns(prev).drop("_is_head", "_prev_tail", *[f"_lag_{c}" for c in columns])
 
 
 def with_running_count(
@@ -202,14 +200,9 @@ def step_kinematics(
         F.col("prev_latitude").isNotNull(),
         haversine_nm("prev_latitude", "prev_longitude", "latitude", "longitude"),
     )
-    return (
-        d.withColumn("delta_seconds", delta)
-        .withColumn("step_distance_nm", dist)
-        .withColumn(
-            "implied_speed_knots",
-            F.when(F.col("delta_seconds") > 0, F.col("step_distance_nm") / (F.col("delta_seconds") / 3600.0)),
-        )
-    )
+    d = d.withColumns({"delta_seconds": delta, "step_distance_nm": dist})
+    speed = F.when(F.col("delta_seconds") > 0, F.col("step_distance_nm") / (F.col("delta_seconds") / 3600.0))
+    return d.withColumn("implied_speed_knots", speed)
 
 
 def exclude_service_vessels(df: DataFrame, ignored: Sequence[str] = SERVICE_SHIP_TYPES) -> DataFrame:
