@@ -7,7 +7,7 @@ from wakeline.plans import encounters as jobs
 from wakeline.plans import encounters_oracle as sql
 
 JOBS = [
-    "geofence_positions", "exclude_service_vessels", "vessel_median_speed", "moving_vessels",
+    "geofence_positions", "bbox_prefilter", "exclude_service_vessels", "vessel_median_speed", "moving_vessels",
     "step_kinematics", "denoise_tracks", "minute_snapshots", "proximity_candidates",
     "encounter_summary", "top_encounters", "closest_encounter", "event_trajectory",
     "analysis_stage_funnel", "closest_encounter_per_day", "closest_encounter_per_vessel",

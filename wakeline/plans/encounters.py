@@ -168,6 +168,13 @@ def geofence_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return geofenced_positions(read_positions(spark, data_dir))
 
 
+def bbox_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid reports inside the latitude-longitude box around the default 50 NM circle."""
+    from wakeline.operators.geofence import bbox_prefilter as box
+
+    return box(read_positions(spark, data_dir))
+
+
 def exclude_service_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geofenced pings without tugs, towing, SAR, port tenders and law enforcement."""
     return _analysis(spark, data_dir).filtered

@@ -313,3 +313,11 @@ SELECT event_timestamp, event_latitude, event_longitude,
        || coalesce(name_1, 'unknown') || ' (' || mmsi_1 || ') | ' || coalesce(name_2, 'unknown') || ' (' || mmsi_2 || ') | '
        || printf('%.4f', floor(pair_distance_nm * 10000 + 0.5) / 10000) || ' nm' AS label
 FROM event"""
+
+BBOX_PREFILTER_SQL = """
+SELECT * FROM positions
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  AND latitude BETWEEN 55.225e0 - 50.0e0 / 60.0e0 AND 55.225e0 + 50.0e0 / 60.0e0
+  AND longitude BETWEEN 14.245e0 - 50.0e0 / (60.0e0 * cos(radians(55.225e0)))
+                    AND 14.245e0 + 50.0e0 / (60.0e0 * cos(radians(55.225e0)))"""

@@ -117,7 +117,7 @@ def parse_records(lines: DataFrame, layout: DataFrame | None = None) -> DataFram
     )
     # The typed fields are produced by a generator so that later filters on
     # them (stored or quarantined rows) are evaluated on the parsed values
-    # instead of being pushed below and re-parsing the line per reference.
+    # instead of being pushed below them and re-parsing the line for every use.
     return recs.select("file_name", "line_no", "line", F.inline(F.array(typed)))
 
 
