@@ -91,6 +91,18 @@ def _incoming_from(tails: DataFrame) -> DataFrame:
     )
 
 
+def _outgoing(scanned: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per chunk: the last kept ping, or the incoming state when the chunk kept none."""
+    state = F.struct(F.col("timestamp").alias("t"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    kept_tail = scanned.filter("_keep").groupBy("mmsi", _CH).agg(F.max_by(state, _order_key(TRACK_ORDER)).alias("_kept"))
+    carried = F.struct(F.col("_in_t").alias("t"), F.col("_in_lat").alias("lat"), F.col("_in_lon").alias("lon"))
+    return incoming.join(kept_tail, ["mmsi", _CH], "left").select(
+        "mmsi", _CH,
+        F.when(F.col("_kept").isNotNull(), F.col("_kept")).otherwise(F.when(F.col("_in_t").isNotNull(), carried))
+        .alias("_tail"),
+    )
+
+
 def iterative_spike_removal(
     df: DataFrame,
     max_speed_knots: float = MAX_IMPLIED_SPEED_KNOTS,
@@ -102,8 +114,11 @@ def iterative_spike_removal(
 
     A ping is kept when its time is after the last kept ping's and the
     haversine distance from it over the elapsed hours is at most the limit.
-    Vessels with fewer than ``min_points`` input pings are dropped. Each
-    round's small state table is checkpointed to the shared checkpoint folder.
+    Vessels with fewer than ``min_points`` input pings are dropped. After one
+    full scan, each round rescans only the chunks whose incoming state
+    changed; a last full scan from the settled states gives the result. The
+    small per-chunk state tables are checkpointed to the shared checkpoint
+    folder every round.
     """
     rows = df.select(*PING_COLUMNS).withColumn(_CH, F.floor(F.unix_seconds("timestamp") / chunk_seconds).cast("long"))
     counts = rows.groupBy("mmsi").agg(F.count(F.lit(1)).alias("_n"))
@@ -111,23 +126,18 @@ def iterative_spike_removal(
     state = F.struct(F.col("timestamp").alias("t"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     guess = rows.groupBy("mmsi", _CH).agg(F.max_by(state, _order_key(TRACK_ORDER)).alias("_tail"))
     incoming = _incoming_from(guess).checkpoint()
+    tails = _outgoing(_scan(rows, incoming, max_speed_knots), incoming).checkpoint()
     for _ in range(max_rounds):
-        scanned = _scan(rows, incoming, max_speed_knots)
-        kept_tail = scanned.filter("_keep").groupBy("mmsi", _CH).agg(
-            F.max_by(state, _order_key(TRACK_ORDER)).alias("_kept")
-        )
-        carried = F.struct(F.col("_in_t").alias("t"), F.col("_in_lat").alias("lat"), F.col("_in_lon").alias("lon"))
-        chunks = incoming.join(kept_tail, ["mmsi", _CH], "left").select(
-            "mmsi", _CH, F.when(F.col("_kept").isNotNull(), F.col("_kept")).otherwise(
-                F.when(F.col("_in_t").isNotNull(), carried)).alias("_tail")
-        )
-        updated = _incoming_from(chunks).checkpoint()
+        updated = _incoming_from(tails).checkpoint()
         changed = updated.alias("u").join(incoming.alias("i"), ["mmsi", _CH]).filter(
             ~F.col("u._in_t").eqNullSafe(F.col("i._in_t"))
             | ~F.col("u._in_lat").eqNullSafe(F.col("i._in_lat"))
             | ~F.col("u._in_lon").eqNullSafe(F.col("i._in_lon"))
-        )
+        ).select("mmsi", _CH)
         if changed.limit(1).count() == 0:
-            return scanned.filter("_keep").select(*PING_COLUMNS)
+            return _scan(rows, incoming, max_speed_knots).filter("_keep").select(*PING_COLUMNS)
+        redo = updated.join(changed, ["mmsi", _CH], "left_semi")
+        fresh = _outgoing(_scan(rows.join(changed, ["mmsi", _CH], "left_semi"), redo, max_speed_knots), redo)
+        tails = tails.join(changed, ["mmsi", _CH], "left_anti").unionByName(fresh).checkpoint()
         incoming = updated
     raise RuntimeError("spike removal did not converge")
