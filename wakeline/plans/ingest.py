@@ -114,8 +114,9 @@ def ingest_reports(
     :class:`MissingColumnsError`) and store nothing. Every other file's
     geofenced rows replace that file's dataset in ``store_dir``; rejected
     lines go to ``quarantine_dir`` with their reason. Retention per file is
-    computed from the written store and quarantine rather than by parsing
-    the lines again.
+    one aggregate over the parsed lines (a streaming pass with a small
+    shuffle); it is taken before the write because files that now store no
+    rows must have their earlier dataset replaced explicitly.
     """
     if pattern:
         lines = lines.filter(F.col("file_name").rlike(glob_regex(pattern)))
