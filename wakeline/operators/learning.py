@@ -122,8 +122,7 @@ REPORT_FEATURES = [
 
 def report_features(pings: DataFrame) -> DataFrame:
     """Per report: its speed, the implied speed and step to the previous report, neighbours' speeds."""
-    steps = step_kinematics(pings)
-    steps = with_previous(steps, ["sog"], prefix="prevrep_")
+    steps = step_kinematics(pings, carry=["sog"])
     rev = steps.withColumn("_neg_t", F.timestamp_seconds(-epoch_seconds("timestamp")))
     nxt = with_previous(rev, ["sog"], prefix="nextrep_", order=["_neg_t", "latitude", "longitude", "sog", "name",
                                                                   "navigational_status", "ship_type"])
@@ -135,7 +134,7 @@ def report_features(pings: DataFrame) -> DataFrame:
         F.col("implied_speed_knots").isNull().cast("double").alias("implied_missing"),
         F.coalesce("delta_seconds", F.lit(-1.0)).alias("delta_f"),
         F.coalesce("step_distance_nm", F.lit(-1.0)).alias("step_f"),
-        F.coalesce("prevrep_sog", F.lit(-1.0)).alias("prev_sog_f"),
+        F.coalesce("prev_sog", F.lit(-1.0)).alias("prev_sog_f"),
         F.coalesce("nextrep_sog", F.lit(-1.0)).alias("next_sog_f"),
     )
 

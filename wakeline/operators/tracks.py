@@ -184,15 +184,19 @@ def step_kinematics(
     chunk_seconds: int = CHUNK_SECONDS,
     track_count: str | None = None,
     track_table: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Adds the previous ping and the implied time step, distance and speed.
 
+    ``carry`` names further columns whose previous values are wanted too
+    (as ``prev_<column>``), taken in the same pass.
+
     ``delta_seconds`` is the time since the previous ping, ``step_distance_nm``
     the great-circle distance from it and ``implied_speed_knots`` their ratio
     when the step is positive (NULL otherwise and for a track's first ping).
     """
     d = with_previous(
-        df, ["latitude", "longitude", "timestamp"], keys=keys, chunk_seconds=chunk_seconds,
+        df, ["latitude", "longitude", "timestamp", *carry], keys=keys, chunk_seconds=chunk_seconds,
         track_count=track_count, track_table=track_table,
     )
     delta = (F.unix_seconds("timestamp") - F.unix_seconds("prev_timestamp")).cast("double")
