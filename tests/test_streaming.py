@@ -78,3 +78,20 @@ def test_sessions_split_after_half_an_hour(spark):
     assert got[:2] == [(T0, 2), (T0 + dt.timedelta(seconds=3601), 2)] and len(got) == 4
     closed = sorted((r["session_start"], r["n_pings"]) for r in live.read_closed_sessions(spark, out).collect())
     assert closed[:2] == got[:2] and set(closed) <= set(got)
+
+
+def test_alerts_follow_the_current_snapshot(spark):
+    feed, out, ckpt = _dirs()
+    a = _row(21, 5, 1, lat=55.2250, lon=14.2450)
+    b = _row(22, 10, 1, lat=55.2255, lon=14.2450)
+    far = _row(23, 8, 1, lat=55.5, lon=14.9)
+    earlier_b = _row(22, 2, 300, lat=55.2290, lon=14.2450)  # arrives later, replaces b's snapshot, out of range
+    _write_feed(spark, feed, [[a, b, far], [earlier_b]])
+    schema = spark.read.parquet(feed).schema
+    live.run_proximity_alerts(spark, feed, out, ckpt, schema)
+    assert live.read_proximity_alerts(spark, out).count() == 0
+    feed2, out2, ckpt2 = _dirs()
+    _write_feed(spark, feed2, [[a, b, far]])
+    live.run_proximity_alerts(spark, feed2, out2, ckpt2, schema)
+    got = live.read_proximity_alerts(spark, out2).collect()
+    assert [(r["mmsi_1"], r["mmsi_2"]) for r in got] == [(21, 22)]
