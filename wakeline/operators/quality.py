@@ -144,6 +144,6 @@ def shared_ids(steps: DataFrame, max_knots: float = 40.0, min_steps: int = 10, m
     per = steps.groupBy("mmsi").agg(
         F.count(speed).alias("n_steps"), F.count_if(speed > float(max_knots)).alias("n_jumps")
     )
-    return per.withColumn("jump_share", F.col("n_jumps") / F.col("n_steps")).filter(
+    return per.withColumn("jump_share", F.try_divide(F.col("n_jumps"), F.col("n_steps"))).filter(
         (F.col("n_steps") >= min_steps) & (F.col("jump_share") >= min_share)
     )
