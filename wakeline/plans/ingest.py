@@ -90,11 +90,20 @@ class IngestResult:
     retention: list
 
 
-def _invalid_files(ingest: ReportIngest) -> list:
-    return [
-        (r["file_name"], list(r["missing_columns"]))
-        for r in ingest.layout.filter(~F.col("is_valid")).select("file_name", "missing_columns").collect()
+def _file_report(ingest: ReportIngest) -> tuple[list, list]:
+    """One small job: files lacking required columns, and retention of the valid ones."""
+    ok = F.col("reason").isNull() | (F.col("reason") == rep.OUTSIDE_AREA)
+    counts = ingest.classified.groupBy("file_name").agg(
+        F.count_if(ok).alias("rows_before"), F.count_if(F.col("reason").isNull()).alias("rows_after")
+    )
+    rows = ingest.layout.select("file_name", "missing_columns", "is_valid").join(counts, "file_name", "left").collect()
+    rejected = [(r["file_name"], list(r["missing_columns"])) for r in rows if not r["is_valid"]]
+    retention = [
+        {"file_name": r["file_name"], "rows_before": r["rows_before"] or 0, "rows_after": r["rows_after"] or 0}
+        for r in rows if r["is_valid"]
     ]
+    return sorted(rejected), retention
+
 
 
 def ingest_reports(
@@ -123,14 +132,13 @@ def ingest_reports(
     if lines.select("file_name").limit(1).count() == 0:
         raise FileNotFoundError(f"no raw export matches {pattern!r}")
     ingest = ReportIngest(lines, **area)
-    rejected = _invalid_files(ingest)
+    rejected, retention = _file_report(ingest)
     for name, missing in rejected:
         report(f"rejected {name}: missing required columns {missing}")
     if rejected and strict:
         raise rep.MissingColumnsError(
             "; ".join(f"{name} lacks {', '.join(missing)}" for name, missing in rejected)
         )
-    retention = ingest.retention.collect()
     emptied = [rep_name for rep_name in (r["file_name"] for r in retention if r["rows_after"] == 0)]
     write_pings_by_file(ingest.stored, store_dir, [re.sub(r"\.csv$", "", n) for n in emptied])
     if quarantine_dir:
@@ -185,10 +193,10 @@ def apply_new_deliveries(
         report("no new deliveries")
         return pending.limit(0)
     ingest = ReportIngest(lines.join(todo, "file_name", "left_semi"), **area)
-    rejected = dict(_invalid_files(ingest))
+    rejected_list, retention = _file_report(ingest)
+    rejected = dict(rejected_list)
     for name, missing in rejected.items():
         report(f"rejected {name}: missing required columns {missing}")
-    retention = ingest.retention.collect()
     emptied = [re.sub(r"\.csv$", "", r["file_name"]) for r in retention if r["rows_after"] == 0]
     write_pings_by_file(ingest.stored, store_dir, emptied)
     status = F.when(F.col("file_name").isin(list(rejected) or [""]), "rejected").otherwise("stored")
