@@ -140,6 +140,10 @@ def with_previous(
     summary = _track_summary(d, columns, keys, order, track_count)
     if track_table is not None:
         summary = summary.join(track_table, keys, "inner")
+    # The small summary was last shuffled by track alone (for its chunk-ordered
+    # window); laying it out by (track, chunk) keeps the joined rows spread by
+    # chunk even when adaptive execution streams the summary side.
+    summary = summary.repartition(*part)
     out = d_w.join(summary, part, "inner" if track_table is not None else "left")
     prev = {
         f"{prefix}{c}": F.when(F.col("_is_head"), F.col("_prev_tail")[c]).otherwise(F.col(f"_lag_{c}"))
