@@ -175,6 +175,7 @@ def with_running_count(
     totals = d.groupBy(*part).agg(F.sum(as_int).alias("_chunk_total"))
     wc = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part, F.coalesce(F.sum("_chunk_total").over(wc), F.lit(0)).alias("_offset"))
+    offsets = offsets.repartition(*part)  # joined rows stay laid out by (track, chunk)
     return (
         d.join(offsets, part, "left")
         .withColumn(out, (F.col("_local") + F.col("_offset")).cast("long"))
