@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,21 +44,35 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for this run under the cluster's shared checkpoint location.
 
     The location is the session's ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). Only when neither is set, as in a local session,
-    is a private local folder created and registered as the checkpoint
-    directory.
+    checkpoint directory). When neither is set, a folder on the default Hadoop
+    file system is used; on a cluster whose default file system is each
+    machine's own disk there is no shared place, which is an error.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="wakeline-")
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        default_fs = context._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        if default_fs.startswith("file:") and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"{default_fs.rstrip('/')}/tmp/wakeline" if not default_fs.startswith("file:") else "/tmp/wakeline"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes a table once to the shared location and reads it back.
+
+    Cuts lineage: later steps and retries after a lost executor read the files
+    instead of computing the table again.
+    """
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
