@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import decontamination, language, mixing, simhash, token_files
+from wakeline.llm import decontamination, language, lines, mixing, pseudonyms, simhash, token_files, vector_search
 from wakeline.sources.tables import read_table
 
+#: Chooses the pseudonyms; a company sets its own and keeps it secret.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "wakeline")
 #: Ends every document in the token files.
 END_ID = 2
 
@@ -54,3 +56,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document lies in the token files written from all of them."""
     return token_files.tokenize(read_table(spark, data_dir, "documents"), _tokenizer(), END_ID)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches, by inner product in steps of 1/64, of every embedding whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", vector_search.whole_steps(F.col("embedding"), 64).alias("vector"))
+    return vector_search.top_matches(vectors, vectors.filter(F.col("vec_id") % 20 == 0), 20)
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once lines shared by many documents are removed."""
+    documents = read_table(spark, data_dir, "documents")
+    index = lines.LineIndex(spark)
+    index.add(documents)
+    return index.clean(documents).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(documents, PSEUDONYM_KEY)
