@@ -205,6 +205,9 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     known: list[_WordScores] = []
 
     def judge(texts: list[str | None]) -> Iterator[tuple[str, float]]:
+        if not shared.value.languages:
+            yield from [(UNKNOWN, 0.0)] * len(texts)
+            return
         if not known:
             known.append(_WordScores(shared.value))
         scores, languages = known[0], shared.value.languages
@@ -212,7 +215,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         scores.learn(set().union(*words))
         for found in words:
             rows = np.fromiter(map(scores.__getitem__, found), dtype=np.int64, count=len(found))
-            if not languages or not rows.any():
+            if not rows.any():
                 yield UNKNOWN, 0.0
                 continue
             total = scores.values[rows].sum(axis=0)
