@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field with its leading comma: a double-quoted field (which runs to
 # its closing quote, or to the end of a truncated line) or a run of
 # characters other than commas. Lines get a leading comma so that every
-# match is non-empty; matching left to right keeps it linear.
-CSV_FIELD = ',("(?:[^"]|"")*(?:"|$)|[^,]*)'
+# match is non-empty; matching left to right without going back keeps it
+# linear and its memory small, however long a field is.
+CSV_FIELD = ',("(?:[^"]++|"")*+(?:"|$)|[^,]*+)'
 
 # Whole-number and decimal-number text, surrounding white space allowed.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -84,3 +87,11 @@ def canonical_name(raw) -> Column:
     s = F.regexp_replace(s, r"\s+", " ")
     s = F.upper(F.trim(s))
     return F.when(s != "", s)
+
+
+def glob_regex(pattern: str) -> str:
+    """A regular expression matching the same names as a shell glob (``*``, ``?``)."""
+    out = []
+    for ch in pattern:
+        out.append(".*" if ch == "*" else "." if ch == "?" else re.escape(ch))
+    return "^" + "".join(out) + "$"

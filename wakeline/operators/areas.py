@@ -49,7 +49,9 @@ def area_cells(areas: DataFrame, cell_deg: float = AREA_CELL_DEG) -> DataFrame:
 
 
 def _cell_keys(lat: Column, lon: Column, cell_deg: float) -> list[Column]:
-    return [F.floor(lat / cell_deg).cast("long").alias("cell_lat"), F.floor(lon / cell_deg).cast("long").alias("cell_lon")]
+    n_lon = int(round(360.0 / cell_deg))
+    wrapped = F.pmod(F.floor(lon / cell_deg) + n_lon // 2, F.lit(n_lon)) - n_lon // 2  # 180 degrees east is 180 west
+    return [F.floor(lat / cell_deg).cast("long").alias("cell_lat"), wrapped.cast("long").alias("cell_lon")]
 
 
 def _match(points: DataFrame, areas: DataFrame, lat: str, lon: str, cell_deg: float) -> DataFrame:

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.operators.graph import connected_components
 from wakeline.operators.tracks import CHUNK_COL, CHUNK_SECONDS
+from wakeline.sources.tables import stored
 
 EVENT_COLUMNS = [
     "mmsi_1", "name_1", "mmsi_2", "name_2", "event_timestamp",
@@ -340,37 +342,20 @@ def with_vessel_types(encounters: DataFrame, pings: DataFrame) -> DataFrame:
     )
 
 
-def network_components(encounters: DataFrame, max_rounds: int = 64) -> DataFrame:
+def network_components(encounters: DataFrame) -> DataFrame:
     """Connected components of the graph linking vessels that had an encounter.
 
-    Labels start as each vessel's own id and every round takes the smallest
-    label among a vessel and its neighbours (a distributed join and
-    aggregate); rounds stop when no label changes, after at most the graph
-    diameter. The edge list is checkpointed once so that rounds do not
-    recompute the analysis behind it, and the labels every few rounds.
+    Each component is named by its smallest vessel id, however long its chains are.
     """
-    edges = encounters.select("mmsi_1", "mmsi_2").distinct().checkpoint()
-    links = edges.select(F.col("mmsi_1").alias("src"), F.col("mmsi_2").alias("dst")).unionByName(
-        edges.select(F.col("mmsi_2").alias("src"), F.col("mmsi_1").alias("dst"))
+    edges = stored(encounters.select("mmsi_1", "mmsi_2").distinct(), "encounter-links")
+    labels = stored(
+        connected_components(edges).select(F.col("node").alias("mmsi"), F.col("component").alias("component_id")), "components"
     )
-    labels = links.select(F.col("src").alias("mmsi")).distinct().withColumn("label", F.col("mmsi"))
-    for i in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("mmsi", "dst"), "dst").select(
-            F.col("src").alias("mmsi"), "label"
-        )
-        new = labels.unionByName(offered).groupBy("mmsi").agg(F.min("label").alias("label"))
-        if i % 4 == 3:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "mmsi").filter(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    degree = links.groupBy(F.col("src").alias("mmsi")).agg(F.count_distinct("dst").alias("n_links"))
-    return labels.join(sizes, "label").join(degree, "mmsi").select(
-        "mmsi", F.col("label").alias("component_id"), "component_size", "n_links"
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    both = edges.unionByName(edges.select(F.col("mmsi_2").alias("mmsi_1"), F.col("mmsi_1").alias("mmsi_2")))
+    degree = both.groupBy(F.col("mmsi_1").alias("mmsi")).agg(F.count_distinct("mmsi_2").alias("n_links"))
+    return labels.join(sizes, "component_id").join(degree, "mmsi").select(
+        "mmsi", "component_id", "component_size", "n_links"
     )
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import epoch_seconds
+from wakeline.operators.graph import connected_components
 from wakeline.operators.proximity import complete_pairs
 from wakeline.operators.tracks import with_previous, with_running_count
+from wakeline.sources.tables import stored
 
 CONVOY_NM = 0.5
 CONVOY_MIN_VESSELS = 3
@@ -15,32 +17,20 @@ CONVOY_MIN_MINUTES = 10
 CONVOY_MAX_GAP_SECONDS = 120
 
 
-def minute_components(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components of each minute's proximity graph.
+def lasting_companions(pairs: DataFrame, min_minutes: int, max_gap_seconds: int) -> DataFrame:
+    """The minutes of each pair that belong to a stretch of ``min_minutes`` or more together.
 
-    ``pairs`` has ``time_bucket``, ``mmsi_1``, ``mmsi_2``. Labels start as the
-    vessel's own id and take the smallest label among neighbours each round,
-    for all minutes at once (keys are (minute, vessel)); rounds stop when
-    nothing changes. Returns ``time_bucket``, ``mmsi``, ``component``.
+    ``pairs`` has ``time_bucket``, ``mmsi_1``, ``mmsi_2``. Minutes at most
+    ``max_gap_seconds`` apart belong to one stretch.
     """
-    edges = pairs.select("time_bucket", "mmsi_1", "mmsi_2").distinct().checkpoint()
-    links = edges.select("time_bucket", F.col("mmsi_1").alias("src"), F.col("mmsi_2").alias("dst")).unionByName(
-        edges.select("time_bucket", F.col("mmsi_2").alias("src"), F.col("mmsi_1").alias("dst"))
-    )
-    labels = links.select("time_bucket", F.col("src").alias("mmsi")).distinct().withColumn("label", F.col("mmsi"))
-    for i in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("mmsi", "dst"), ["time_bucket", "dst"]).select(
-            "time_bucket", F.col("src").alias("mmsi"), "label"
-        )
-        new = labels.unionByName(offered).groupBy("time_bucket", "mmsi").agg(F.min("label").alias("label"))
-        new = new.checkpoint() if i % 3 == 2 else new
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["time_bucket", "mmsi"]).filter(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    keys = ("mmsi_1", "mmsi_2")
+    d = pairs.select(*keys, "time_bucket").distinct().withColumn("t", F.timestamp_seconds("time_bucket"))
+    d = with_previous(d, ["t"], keys=keys, order=["t"])
+    gap = epoch_seconds("t") - epoch_seconds("prev_t")
+    d = with_running_count(d.withColumn("_starts", F.coalesce(gap > max_gap_seconds, F.lit(True))), "_starts", "_stretch", keys=keys, order=["t"])
+    d = stored(d.select(*keys, "time_bucket", "_stretch"), "companions")
+    lasting = d.groupBy(*keys, "_stretch").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_minutes)
+    return d.join(lasting, [*keys, "_stretch"], "left_semi").select(*keys, "time_bucket")
 
 
 def convoys(
@@ -50,30 +40,32 @@ def convoys(
     min_minutes: int = CONVOY_MIN_MINUTES,
     max_gap_seconds: int = CONVOY_MAX_GAP_SECONDS,
 ) -> DataFrame:
-    """Groups of ``min_vessels`` or more vessels that stay linked for ``min_minutes`` or more.
+    """Groups of the same ``min_vessels`` or more vessels that sail together for ``min_minutes`` or more.
 
-    Each minute, vessels within ``within_nm`` of one another are linked and
-    linked groups form components; a component with enough vessels is named
-    by its smallest id. Consecutive minutes of the same name, at most
-    ``max_gap_seconds`` apart, form one convoy episode.
+    Two vessels are companions while they stay within ``within_nm`` for at
+    least ``min_minutes``, so vessels that only pass by link nobody. Each
+    minute, companions form groups; a group lasts as long as its members stay
+    the same, with gaps of at most ``max_gap_seconds``. When a vessel joins or
+    leaves, a new group begins.
     """
     pairs = complete_pairs(snapshots, max_nm=within_nm, min_nm=0.0).withColumn(
         "time_bucket", (F.floor(epoch_seconds("timestamp_1") / 60) * 60).cast("long")
     )
-    comps = minute_components(pairs)
-    sizes = comps.groupBy("time_bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-    big = sizes.filter(F.col("size") >= min_vessels).withColumn("t", F.timestamp_seconds("time_bucket"))
-    d = with_previous(big, ["t"], keys=("component",), order=["t"])
-    d = d.withColumn("_starts", F.col("prev_t").isNull() | ((epoch_seconds("t") - epoch_seconds("prev_t")) > max_gap_seconds))
-    d = with_running_count(d, "_starts", "_episode", keys=("component",), order=["t"])
-    per_minute = d.select("component", "_episode", "time_bucket", "t", "size")
-    members = comps.join(per_minute.select("time_bucket", "component", "_episode"), ["time_bucket", "component"])
-    member_sets = members.groupBy("component", "_episode").agg(F.array_sort(F.collect_set("mmsi")).alias("members"))
-    episodes = per_minute.groupBy("component", "_episode").agg(
-        F.min("t").alias("start_time"), F.max("t").alias("end_time"),
-        F.count(F.lit(1)).alias("n_minutes"), F.max("size").alias("max_size"),
-    ).filter(F.col("n_minutes") >= min_minutes)
-    return episodes.join(member_sets, ["component", "_episode"]).select(
-        F.col("component").alias("lead_mmsi"), "start_time", "end_time", "n_minutes", "max_size",
+    links = lasting_companions(pairs, min_minutes, max_gap_seconds)
+    ends = [F.struct("time_bucket", F.col(c).alias("mmsi")).alias(c) for c in ("mmsi_1", "mmsi_2")]
+    groups = connected_components(links.select(*ends)).groupBy("component").agg(
+        F.array_sort(F.collect_list("node.mmsi")).alias("members")
+    )
+    big = groups.filter(F.size("members") >= min_vessels).select(
+        "members", F.timestamp_seconds("component.time_bucket").alias("t")
+    )
+    d = with_previous(big, ["t"], keys=("members",), order=["t"])
+    gap = epoch_seconds("t") - epoch_seconds("prev_t")
+    d = with_running_count(d.withColumn("_starts", F.coalesce(gap > max_gap_seconds, F.lit(True))), "_starts", "_episode", keys=("members",), order=["t"])
+    episodes = d.groupBy("members", "_episode").agg(
+        F.min("t").alias("start_time"), F.max("t").alias("end_time"), F.count(F.lit(1)).alias("n_minutes")
+    )
+    return episodes.filter(F.col("n_minutes") >= min_minutes).select(
+        F.col("members")[0].alias("lead_mmsi"), "start_time", "end_time", "n_minutes",
         F.size("members").cast("long").alias("n_members"), "members",
     )

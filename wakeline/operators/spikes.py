@@ -108,7 +108,6 @@ def iterative_spike_removal(
     max_speed_knots: float = MAX_IMPLIED_SPEED_KNOTS,
     min_points: int = MIN_TRACK_POINTS,
     chunk_seconds: int = SPIKE_CHUNK_SECONDS,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Keeps the first ping and every ping reachable from the last kept one at ``max_speed_knots``.
 
@@ -116,18 +115,21 @@ def iterative_spike_removal(
     haversine distance from it over the elapsed hours is at most the limit.
     Vessels with fewer than ``min_points`` input pings are dropped. After one
     full scan, each round rescans only the chunks whose incoming state
-    changed; a last full scan from the settled states gives the result. The
+    changed, until none does; a last full scan from the settled states gives the result. The
     small per-chunk state tables are checkpointed to the shared checkpoint
     folder every round.
     """
     rows = df.select(*PING_COLUMNS).withColumn(_CH, F.floor(F.unix_seconds("timestamp") / chunk_seconds).cast("long"))
-    counts = rows.groupBy("mmsi").agg(F.count(F.lit(1)).alias("_n"))
-    rows = rows.join(counts.filter(F.col("_n") >= min_points).select("mmsi"), "mmsi", "left_semi")
+    # Track lengths reach the rows by vessel and chunk, so that a vessel with very many reports stays spread.
+    chunks = rows.groupBy("mmsi", _CH).agg(F.count(F.lit(1)).alias("_n"))
+    lengths = chunks.withColumn("_n", F.sum("_n").over(Window.partitionBy("mmsi")))
+    long_enough = lengths.filter(F.col("_n") >= min_points).select("mmsi", _CH).repartition("mmsi", _CH)
+    rows = rows.join(long_enough, ["mmsi", _CH], "left_semi")
     state = F.struct(F.col("timestamp").alias("t"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     guess = rows.groupBy("mmsi", _CH).agg(F.max_by(state, _order_key(TRACK_ORDER)).alias("_tail"))
     incoming = _incoming_from(guess).checkpoint()
     tails = _outgoing(_scan(rows, incoming, max_speed_knots), incoming).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         updated = _incoming_from(tails).checkpoint()
         changed = updated.alias("u").join(incoming.alias("i"), ["mmsi", _CH]).filter(
             ~F.col("u._in_t").eqNullSafe(F.col("i._in_t"))
@@ -140,4 +142,3 @@ def iterative_spike_removal(
         fresh = _outgoing(_scan(rows.join(changed, ["mmsi", _CH], "left_semi"), redo, max_speed_knots), redo)
         tails = tails.join(changed, ["mmsi", _CH], "left_anti").unionByName(fresh).checkpoint()
         incoming = updated
-    raise RuntimeError("spike removal did not converge")

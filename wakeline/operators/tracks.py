@@ -57,9 +57,10 @@ def add_track_chunk(df: DataFrame, chunk_seconds: int = CHUNK_SECONDS, time_col:
     """Adds ``track_chunk``, the epoch-aligned chunk of ``chunk_seconds`` of each ping.
 
     Rows without a time fall into a last chunk so they keep their place at
-    the end of the track order.
+    the end of the track order. An existing chunk of the same time column is
+    kept, and with it the layout of the rows.
     """
-    if CHUNK_COL in df.columns:
+    if CHUNK_COL in df.columns and time_col == TRACK_ORDER[0]:
         return df
     chunk = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(chunk_seconds))
     return df.withColumn(CHUNK_COL, F.coalesce(chunk, F.lit(_LAST_CHUNK)).cast("long"))
@@ -149,7 +150,8 @@ def with_previous(
         f"{prefix}{c}": F.when(F.col("_is_head"), F.col("_prev_tail")[c]).otherwise(F.col(f"_lag_{c}"))
         for c in columns
     }
-    return out.withColumns(prev).drop("_is_head", "_prev_tail", *[f"_lag_{c}" for c in columns])
+    other_time = [] if order[0] == TRACK_ORDER[0] else [CHUNK_COL]
+    return out.withColumns(prev).drop("_is_head", "_prev_tail", *[f"_lag_{c}" for c in columns], *other_time)
 
 
 def with_running_count(
@@ -170,7 +172,8 @@ def with_running_count(
     d = add_track_chunk(df, chunk_seconds, order[0])
     part = keys + [CHUNK_COL]
     as_int = F.col(flag).cast("int")
-    w = Window.partitionBy(*part).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    # Of rows equal in ``order`` the flagged one comes first, so that repeats of a segment's first row belong to it.
+    w = Window.partitionBy(*part).orderBy(*_order_cols(order), F.col(flag).desc()).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_local", F.sum(as_int).over(w))
     totals = d.groupBy(*part).agg(F.sum(as_int).alias("_chunk_total"))
     wc = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
@@ -179,7 +182,7 @@ def with_running_count(
     return (
         d.join(offsets, part, "left")
         .withColumn(out, (F.col("_local") + F.col("_offset")).cast("long"))
-        .drop("_local", "_offset")
+        .drop("_local", "_offset", *([] if order[0] == TRACK_ORDER[0] else [CHUNK_COL]))
     )
 
 

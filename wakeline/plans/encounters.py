@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import DEFAULT_CENTER_LAT, DEFAULT_CENTER_LON, DEFAULT_RADIUS_NM
+from wakeline.functions.text import glob_regex
 from wakeline.operators import encounters as enc
 from wakeline.operators import proximity as prox
 from wakeline.operators import tracks as trk
@@ -55,8 +56,9 @@ class EncounterAnalysis:
     def filtered(self) -> DataFrame:
         cols = [*self.by, *trk.PING_COLUMNS]
         pings = self.pings
-        if "name" not in pings.columns:
-            pings = pings.withColumn("name", F.lit(None).cast("string"))
+        for column in ("name", "ship_type"):  # without ship types no vessel is a service vessel
+            if column not in pings.columns:
+                pings = pings.withColumn(column, F.lit(None).cast("string"))
         return trk.exclude_service_vessels(pings.select(*cols), self.ignored_ship_types)
 
     @cached_property
@@ -365,3 +367,25 @@ def iterative_spike_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
     shared_dir(spark, "spikes")
     return remove_spikes(_analysis(spark, data_dir).moving)
+
+
+def daily_encounter_runs(spark: SparkSession, data_dir: str, pattern: str = "*") -> DataFrame:
+    """The encounter analysis of every daily dataset by itself: its row counts and its closest encounter.
+
+    Each ``source_file`` matching the glob ``pattern`` is analysed as if it
+    were the only one, so other days never change a day's row. Days without a
+    candidate have NULL in the encounter's columns.
+    """
+    positions = read_positions(spark, data_dir)
+    day = F.col("source_file")
+    positions = positions.filter(day.rlike(glob_regex(pattern)))
+    analysis = EncounterAnalysis(geofenced_positions(positions), by=("source_file",))
+    stages = {
+        "n_loaded": analysis.pings, "n_moving": analysis.moving, "n_denoised": analysis.denoised,
+        "n_candidates": analysis.candidates,
+    }
+    rows = positions.select("source_file").distinct()
+    for name, stage in stages.items():
+        counts = stage.groupBy("source_file").agg(F.count(F.lit(1)).alias(name))
+        rows = rows.join(counts, "source_file", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("long"))
+    return rows.join(analysis.event, "source_file", "left").select("source_file", *stages, *enc.EVENT_COLUMNS)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import DEFAULT_CENTER_LAT, DEFAULT_CENTER_LON, DEFAULT_RADIUS_NM
 from wakeline.plans.encounters import EncounterAnalysis
+from wakeline.functions.text import glob_regex
 from wakeline.sources import reports as rep
 from wakeline.sources.sinks import read_ping_store, write_pings_by_file, write_table
 from wakeline.sources.tables import (
@@ -37,14 +38,6 @@ log = logging.getLogger(__name__)
 DEFAULT_PATTERN = "aisdk-2021-12-*.csv"
 
 
-def glob_regex(pattern: str) -> str:
-    """A regular expression matching the same names as a shell glob (``*``, ``?``)."""
-    out = []
-    for ch in pattern:
-        out.append(".*" if ch == "*" else "." if ch == "?" else re.escape(ch))
-    return "^" + "".join(out) + "$"
-
-
 @dataclass
 class ReportIngest:
     """Every step of the ingest of raw export lines, as lazy DataFrames."""
@@ -134,12 +127,12 @@ def ingest_reports(
     ingest = ReportIngest(lines, **area)
     rejected, retention = _file_report(ingest)
     for name, missing in rejected:
-        report(f"rejected {name}: missing required columns {missing}")
+        log.error("rejected %s: missing required columns %s", name, missing)
     if rejected and strict:
         raise rep.MissingColumnsError(
             "; ".join(f"{name} lacks {', '.join(missing)}" for name, missing in rejected)
         )
-    emptied = [rep_name for rep_name in (r["file_name"] for r in retention if r["rows_after"] == 0)]
+    emptied = [name for name, _ in rejected] + [r["file_name"] for r in retention if r["rows_after"] == 0]
     write_pings_by_file(ingest.stored, store_dir, [re.sub(r"\.csv$", "", n) for n in emptied])
     if quarantine_dir:
         write_table(ingest.quarantine, quarantine_dir)
@@ -196,8 +189,9 @@ def apply_new_deliveries(
     rejected_list, retention = _file_report(ingest)
     rejected = dict(rejected_list)
     for name, missing in rejected.items():
-        report(f"rejected {name}: missing required columns {missing}")
-    emptied = [re.sub(r"\.csv$", "", r["file_name"]) for r in retention if r["rows_after"] == 0]
+        log.error("rejected %s: missing required columns %s", name, missing)
+    without_rows = [*rejected, *(r["file_name"] for r in retention if r["rows_after"] == 0)]
+    emptied = [re.sub(r"\.csv$", "", name) for name in without_rows]
     write_pings_by_file(ingest.stored, store_dir, emptied)
     status = F.when(F.col("file_name").isin(list(rejected) or [""]), "rejected").otherwise("stored")
     committed = pending.withColumn("status", status).withColumn("committed_at", F.current_timestamp())

@@ -76,7 +76,7 @@ def merge_exports(positions: DataFrame, state_dir: str, files: list[str] | None
     if log is not None:
         candidates = candidates.join(log.select("source_file"), "source_file", "left_anti")
     todo = [r[0] for r in candidates.collect()]
-    if not todo:
+    if not todo and log is not None:
         return 0
     fresh = vessel_summary(geofence(positions.filter(F.col("source_file").isin(todo))))
     old = read_state_summary(spark, state_dir)
@@ -93,7 +93,8 @@ def merge_exports(positions: DataFrame, state_dir: str, files: list[str] | None
         )
     version = (current_version(spark, state_dir) or 0) + 1
     combined.write.mode("overwrite").parquet(os.path.join(state_dir, f"version={version}"))
-    entries = spark.createDataFrame([(f, version) for f in todo], "source_file string, version long")
+    # An entry without a name records a state that has no export yet.
+    entries = spark.createDataFrame([(f, version) for f in todo or [None]], "source_file string, version long")
     entries.write.mode("append").parquet(_log_path(state_dir))
     return len(todo)
 

@@ -33,9 +33,17 @@ def write_pings_by_file(rows: DataFrame, store_dir: str, emptied: list[str] | No
             )
 
 
+PING_STORE_SCHEMA = """timestamp timestamp, mmsi bigint, latitude double, longitude double, sog double,
+    navigational_status string, name string, ship_type string, distance_from_center_nm double, source_file string"""
+
+
 def read_ping_store(spark, store_dir: str, columns: list[str]) -> DataFrame:
-    """Reads the per-file ping store back as one table (``source_file`` from the folder names)."""
-    return spark.read.option("basePath", store_dir).parquet(store_dir).select(*columns)
+    """Reads the per-file ping store back as one table (``source_file`` from the folder names).
+
+    The stated schema keeps numeric file names as text and lets a store
+    without any ping be read.
+    """
+    return spark.read.schema(PING_STORE_SCHEMA).option("basePath", store_dir).parquet(store_dir).select(*columns)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
