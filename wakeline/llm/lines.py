@@ -97,18 +97,24 @@ class CuckooFilter:
         return found
 
 
-def line_key(line: Column) -> Column:
-    """A line without blanks around it, A to Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, LOWER)
+def _lower_ascii(line: Column) -> Column:
+    """A to Z in lower case; ``lower`` does the same, much faster, where all characters are ASCII."""
+    return F.when(F.octet_length(line) == F.char_length(line), F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
 
 
 def _marks(text: Column, min_chars: int) -> Column:
-    """Per line, two hashes of its key that together name it; NULL for keys under ``min_chars`` code points."""
+    """Per line, two hashes that together name its key; NULL for keys under ``min_chars`` code points.
+
+    The key is the line without blanks around it, A to Z in lower case.
+    """
+    def hashes(key: Column) -> Column:
+        return F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))
+
     def mark(line: Column) -> Column:
-        key = line_key(line)
-        return F.when(F.char_length(key) >= min_chars, F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b")))
+        return F.when(F.char_length(line) >= min_chars, F.transform(F.array(_lower_ascii(line)), hashes)[0])
 
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), mark)
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    return F.transform(F.transform(lines, lambda line: F.btrim(line, F.lit(BLANKS))), mark)
 
 
 class LineIndex:
