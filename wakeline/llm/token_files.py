@@ -223,7 +223,7 @@ def read_documents(spark: SparkSession, shards: DataFrame, folder: str) -> DataF
             schema = pa.schema([(name, pa.int64()) for name in found])
             yield pa.RecordBatch.from_pydict(found, schema=schema)
 
-    spread = shards.repartition("shard")
+    spread = shards.repartition(max(1, shards.count()), "shard")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
