@@ -97,3 +97,28 @@ def test_incremental_ingest_is_idempotent(spark, sf001):
     once = rows_of(spark.read.parquet(store))
     assert jobs.apply_new_deliveries(lines, deliveries, store).count() == 0
     assert rows_of(spark.read.parquet(store)) == once
+
+
+def test_area_store_equals_the_default_ingest_and_replaces_only_its_files(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from wakeline.plans import ingest
+    from wakeline.sources.tables import read_report_lines, shared_dir
+
+    lines = read_report_lines(spark, sf001)
+    areas = spark.createDataFrame(
+        [(1, 55.225, 14.245, 50.0), (2, -40.0, 100.0, 5.0)], "area_id long, center_lat double, center_lon double, radius_nm double"
+    )
+    store = shared_dir(spark, "areas")
+    counts = ingest.ingest_areas(lines, areas, store)
+    expected = ingest.ingest_daily_reports(spark, sf001)
+    got = ingest.read_area_store(spark, store)
+    assert got.select("area_id").distinct().collect() == [(1,)]
+    assert got.drop("area_id").exceptAll(expected).count() == 0 and got.count() == expected.count()
+    assert sum(kept for _, _, _, kept in counts) == expected.count()
+    name = next(f for area, f, _, kept in counts if area == 1 and kept)
+    again = lines.filter((F.col("file_name") == name + ".csv") & (F.col("line_no") == 0))  # now a header only
+    ingest.ingest_areas(again, areas, store)
+    left = ingest.read_area_store(spark, store)
+    assert left.filter(F.col("source_file") == name).count() == 0
+    assert left.count() == expected.filter(F.col("source_file") != name).count()

@@ -43,3 +43,16 @@ def test_no_encounter_writes_nothing(spark, sf001):
     assert features.count() == 0 and not os.path.exists(out)
     assert analysis.event.count() == 0 and analysis.trajectory().count() == 0
     assert messages == ["no encounter found; no map written"]
+
+
+def test_numbers_round_by_the_stored_double(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pyspark.sql import functions as F
+
+    from wakeline.functions.labels import fixed
+
+    values = [1.005, 1.115, 0.125, 2.675, -1.005, -0.125, 0.0, 12.345678, 99.995, 0.375, 55.225]
+    rows = spark.createDataFrame([(v,) for v in [*values, None]], "v double").select("v", fixed(F.col("v"), 2).alias("t"))
+    for v, text in rows.collect():
+        assert text == ("unknown" if v is None else str(Decimal(v).quantize(Decimal("0.01"), ROUND_HALF_UP)))

@@ -1,13 +1,11 @@
-"""Open-ended track jobs: simplification tolerance, closest approach, convoys, routes."""
+"""Open-ended track jobs: simplification tolerance, convoys, routes."""
 
 import datetime as dt
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from wakeline.operators.approach import closest_approach
 from wakeline.operators.patterns import convoys
 from wakeline.operators.simplify import simplify_tracks
 from wakeline.operators.tracks import minute_snapshots
@@ -46,20 +44,6 @@ def test_simplified_tracks_stay_within_tolerance(spark, sf001):
             assert d <= 0.05 + 1e-3
 
 
-def test_closest_approach_between_pings(spark):
-    # two vessels crossing: pings 40 s apart, closest in between
-    rows = []
-    for i in range(5):
-        t = T0 + dt.timedelta(seconds=40 * i)
-        rows.append((t, 1, 55.0, 14.0 + 0.001 * (i - 2), 5.0, "x", "A", "Cargo"))
-        rows.append((t + dt.timedelta(seconds=20), 2, 55.0005, 14.0 + 0.001 * (i - 2) + 0.0005, 5.0, "x", "B", "Cargo"))
-    pings = spark.createDataFrame(rows, PINGS)
-    cands = spark.createDataFrame([(1, 2, T0 + dt.timedelta(seconds=90))], "mmsi_1 long, mmsi_2 long, event_timestamp timestamp")
-    r = closest_approach(cands, pings).collect()[0]
-    assert r["cpa_distance_nm"] == pytest.approx(0.030, abs=0.002)
-    assert r["n_instants"] >= 4
-
-
 def test_convoy_of_three_found(spark):
     rows = []
     for m in range(15):

@@ -95,3 +95,10 @@ def test_alerts_follow_the_current_snapshot(spark):
     live.run_proximity_alerts(spark, feed2, out2, ckpt2, schema)
     got = live.read_proximity_alerts(spark, out2).collect()
     assert [(r["mmsi_1"], r["mmsi_2"]) for r in got] == [(21, 22)]
+
+
+def test_late_reports_raise_no_alert_and_are_counted(spark):
+    feed, out, ckpt = _dirs()
+    _write_feed(spark, feed, [[_row(31, 5, 1), _row(32, 10, 700, lat=55.2255)]])
+    live.run_proximity_alerts(spark, feed, out, ckpt, spark.read.parquet(feed).schema)
+    assert live.read_proximity_alerts(spark, out).count() == 0 and live.read_late_count(spark, out) == 1

@@ -17,9 +17,20 @@ def text_or_unknown(c: Column) -> Column:
 def fixed(c: Column, places: int) -> Column:
     """A number with ``places`` decimals, rounded half away from zero; NULL as ``unknown``.
 
-    Guarded explicitly: formatting a NULL number would not give NULL.
+    The stored double decides, not its shortest text: 1.005 is stored as a
+    little less and gives 1.00. The exact product with twice the scale (its
+    double and the error of that, from the number's two halves) tells on
+    which side of a half the number lies.
     """
-    return F.when(c.isNull(), F.lit(UNKNOWN)).otherwise(F.format_string(f"%.{places}f", c))
+    x, scale = F.abs(c), float(2 * 10**places)
+    high = x * 134217729.0 - (x * 134217729.0 - x)
+    product = x * scale
+    error = (high * scale - product) + (x - high) * scale
+    whole = F.floor(product / 2.0).cast("double")
+    up = (product - (whole * 2.0 + 1.0)) + error >= 0
+    rounded = (whole + F.when(up, 1.0).otherwise(0.0)) / float(10**places)
+    text = F.format_string(f"%.{places}f", F.when(c < 0, -rounded).otherwise(rounded))
+    return F.when(c.isNull(), F.lit(UNKNOWN)).otherwise(text)  # a formatted NULL would not be NULL
 
 
 def vessel_label(name: Column, mmsi: Column) -> Column:

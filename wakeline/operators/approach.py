@@ -1,9 +1,7 @@
-"""Closest point of approach from interpolated positions at common instants.
+"""Closest approach of vessel pairs from interpolated tracks, and signs of a collision around it.
 
-Grid candidates pair pings up to 59 seconds apart. Here both vessels'
-positions are interpolated linearly at every instant either of them
-reported within a window around each close minute, and the distance is
-taken at those common instants.
+Pings of two vessels are up to minutes apart. Here each vessel moves evenly
+from ping to ping, and distances are taken at common whole seconds.
 """
 
 from __future__ import annotations
@@ -11,75 +9,113 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import epoch_seconds, haversine_nm
-from wakeline.operators.tracks import with_previous
+from wakeline.functions.geo import epoch_seconds
+from wakeline.operators.motion import SLICE_SECONDS, distance_at, leg_slices, motion, position_at
+from wakeline.operators.movement import GAP_SECONDS
+from wakeline.operators.proximity import MAX_PAIR_NM
+from wakeline.operators.tracks import MAX_IMPLIED_SPEED_KNOTS, step_kinematics
 
-WINDOW_SECONDS = 60
-MAX_SEGMENT_SECONDS = 180
-_CH = "_cpa_chunk"
-_CHUNK = 600
+# Two vessels are in contact once they are this close to their smallest distance.
+CONTACT_MARGIN_NM = 0.01
+# Time before and after contact in which speeds are compared, and the pause after which silence counts.
+EVIDENCE_SECONDS = 600
+SILENT_AFTER_SECONDS = 60
+STOPPED_KNOTS = 0.5
 
 
-def _segments(pings: DataFrame, max_segment_seconds: int) -> DataFrame:
-    """Consecutive ping pairs of each vessel, keyed by every chunk their time span touches."""
-    d = with_previous(pings.select("mmsi", "timestamp", "latitude", "longitude"),
-                      ["timestamp", "latitude", "longitude"], order=["timestamp", "latitude", "longitude"])
-    seg = d.filter(F.col("prev_timestamp").isNotNull()).withColumn(
-        "_dt", epoch_seconds("timestamp") - epoch_seconds("prev_timestamp")
-    ).filter((F.col("_dt") > 0) & (F.col("_dt") <= max_segment_seconds))
-    lo = F.floor(epoch_seconds("prev_timestamp") / _CHUNK).cast("long")
-    hi = F.floor(epoch_seconds("timestamp") / _CHUNK).cast("long")
-    return seg.withColumn(_CH, F.explode(F.sequence(lo, hi)))
+def track_legs(pings: DataFrame) -> DataFrame:
+    """Even motion between a vessel's consecutive pings.
 
-
-def _position_at(segments: DataFrame, instants: DataFrame, side: str) -> DataFrame:
-    """Interpolated position of vessel ``mmsi_<side>`` at each instant ``t``."""
-    probe = instants.withColumn("mmsi", F.col(f"mmsi_{side}")).withColumn(
-        _CH, F.floor(epoch_seconds("t") / _CHUNK).cast("long")
-    )
-    j = probe.join(segments, ["mmsi", _CH]).filter(
-        (F.col("t") >= F.col("prev_timestamp")) & (F.col("t") <= F.col("timestamp"))
-    )
-    w = (epoch_seconds("t") - epoch_seconds("prev_timestamp")) / F.col("_dt")
-    j = j.select(
-        "mmsi_1", "mmsi_2", "t",
-        (F.col("prev_latitude") + w * (F.col("latitude") - F.col("prev_latitude"))).alias(f"lat_{side}"),
-        (F.col("prev_longitude") + w * (F.col("longitude") - F.col("prev_longitude"))).alias(f"lon_{side}"),
+    A silence that ends a voyage (over 30 minutes) and a jump faster than
+    any vessel sails have no leg: the vessel's position is unknown there.
+    """
+    d = step_kinematics(pings)
+    d = d.filter((F.col("delta_seconds") > 0) & (F.col("delta_seconds") <= GAP_SECONDS)
+                 & (F.col("implied_speed_knots") <= MAX_IMPLIED_SPEED_KNOTS))
+    east = F.col("longitude") - F.col("prev_longitude")
+    east = east - F.round(east / 360.0) * 360.0
+    start = epoch_seconds("prev_timestamp")
+    return d.select(
+        "mmsi", start.alias("t_from"), epoch_seconds("timestamp").alias("t_to"),
+        motion(start, F.col("prev_latitude"), F.col("prev_longitude"),
+               (F.col("latitude") - F.col("prev_latitude")) / F.col("delta_seconds"),
+               east / F.col("delta_seconds")).alias("motion"),
     )
-    # an instant on a shared endpoint of two segments gives the same position twice
-    return j.groupBy("mmsi_1", "mmsi_2", "t").agg(F.first(f"lat_{side}").alias(f"lat_{side}"),
-                                                   F.first(f"lon_{side}").alias(f"lon_{side}"))
 
 
-def closest_approach(candidates: DataFrame, pings: DataFrame, window_seconds: int = WINDOW_SECONDS,
-                     max_segment_seconds: int = MAX_SEGMENT_SECONDS) -> DataFrame:
-    """Per vessel pair: the instant and distance of closest approach, with both positions.
+def closest_approach(meetings: DataFrame, max_nm: float = MAX_PAIR_NM) -> DataFrame:
+    """Per vessel pair that came within ``max_nm``: the first second of its smallest distance, and both positions.
 
-    Instants are the ping times of either vessel within ``window_seconds`` of
-    any of the pair's candidate events; a vessel is interpolated only
-    between pings at most ``max_segment_seconds`` apart.
+    ``meetings`` are the :func:`~wakeline.operators.motion.close_legs` of the vessels' :func:`track_legs`.
     """
-    moments = candidates.select("mmsi_1", "mmsi_2", "event_timestamp")
-    p = pings.select("mmsi", "timestamp", "latitude", "longitude").withColumn(
-        _CH, F.floor(epoch_seconds("timestamp") / _CHUNK).cast("long")
+    best = meetings.groupBy("mmsi_1", "mmsi_2").agg(F.min(F.struct("closest", "motion_1", "motion_2")).alias("b"))
+    at = F.col("b.closest.t")
+    (lat1, lon1), (lat2, lon2) = position_at(F.col("b.motion_1"), at), position_at(F.col("b.motion_2"), at)
+    return best.filter(F.col("b.closest.distance_nm") <= float(max_nm)).select(
+        "mmsi_1", "mmsi_2", F.timestamp_seconds(at).alias("cpa_time"),
+        F.col("b.closest.distance_nm").alias("cpa_distance_nm"),
+        lat1.alias("latitude_1"), lon1.alias("longitude_1"), lat2.alias("latitude_2"), lon2.alias("longitude_2"),
     )
-    e = epoch_seconds("event_timestamp")
-    probes = moments.select(
-        "mmsi_1", "mmsi_2", "event_timestamp", F.explode(F.array("mmsi_1", "mmsi_2")).alias("mmsi"),
-        F.explode(F.sequence(F.floor((e - window_seconds) / _CHUNK).cast("long"),
-                             F.floor((e + window_seconds) / _CHUNK).cast("long"))).alias(_CH),
-    )
-    instants = probes.join(p, ["mmsi", _CH]).filter(
-        F.abs(epoch_seconds("timestamp") - epoch_seconds("event_timestamp")) <= window_seconds
-    ).select("mmsi_1", "mmsi_2", F.col("timestamp").alias("t")).distinct()
-    segs = _segments(pings, max_segment_seconds)
-    both = _position_at(segs, instants, "1").join(_position_at(segs, instants, "2"), ["mmsi_1", "mmsi_2", "t"])
-    both = both.withColumn("d", haversine_nm("lat_1", "lon_1", "lat_2", "lon_2"))
-    best = both.groupBy("mmsi_1", "mmsi_2").agg(
-        F.min(F.struct("d", "t", "lat_1", "lon_1", "lat_2", "lon_2")).alias("_b"), F.count(F.lit(1)).alias("n_instants")
+
+
+def first_contacts(meetings: DataFrame, approaches: DataFrame) -> DataFrame:
+    """Per pair of ``approaches``: the first second within ``CONTACT_MARGIN_NM`` of its smallest distance."""
+    limit = F.col("cpa_distance_nm") + CONTACT_MARGIN_NM
+    near = meetings.join(approaches.select("mmsi_1", "mmsi_2", "cpa_distance_nm"), ["mmsi_1", "mmsi_2"])
+    seconds = near.filter(F.col("closest.distance_nm") <= limit).withColumn("t", F.explode(F.sequence("lo", "hi")))
+    seconds = seconds.withColumn("d", distance_at(F.col("motion_1"), F.col("motion_2"), F.col("t")))
+    first = seconds.filter(F.col("d") <= limit).groupBy("mmsi_1", "mmsi_2", "cpa_distance_nm").agg(
+        F.min(F.struct("t", "d")).alias("c")
     )
-    return best.select(
-        "mmsi_1", "mmsi_2", F.col("_b.t").alias("cpa_time"), F.col("_b.d").alias("cpa_distance_nm"),
-        F.col("_b.lat_1").alias("latitude_1"), F.col("_b.lon_1").alias("longitude_1"),
-        F.col("_b.lat_2").alias("latitude_2"), F.col("_b.lon_2").alias("longitude_2"), "n_instants",
+    return first.select("mmsi_1", "mmsi_2", "cpa_distance_nm", F.col("c.t").alias("contact"), F.col("c.d").alias("contact_nm"))
+
+
+def _speed_of_approach(contacts: DataFrame, legs: DataFrame) -> DataFrame:
+    """Adds ``approach_knots``: how fast the distance shrank in the minute before contact."""
+    before = F.col("contact") - 60
+    slices = leg_slices(legs)
+    out = contacts
+    for side in ("1", "2"):
+        s = slices.select(F.col("mmsi").alias(f"mmsi_{side}"), "slice", "t_from", "t_to", F.col("motion").alias(f"m_{side}"))
+        probe = contacts.select("mmsi_1", "mmsi_2", "contact", F.floor(before / SLICE_SECONDS).alias("slice"))
+        found = probe.join(s, [f"mmsi_{side}", "slice"]).filter(before.between(F.col("t_from"), F.col("t_to")))
+        found = found.groupBy("mmsi_1", "mmsi_2").agg(F.min(f"m_{side}").alias(f"m_{side}"))  # a ping ends one leg and starts the next
+        out = out.join(found, ["mmsi_1", "mmsi_2"], "left")
+    gone = distance_at(F.col("m_1"), F.col("m_2"), before) - F.col("contact_nm")
+    return out.withColumn("approach_knots", gone * 60.0).drop("m_1", "m_2")
+
+
+def collision_evidence(meetings: DataFrame, legs: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per closest approach: how fast it was, and whether each vessel then stopped or fell silent.
+
+    ``reports`` are all reports received, wherever they lie. A vessel is
+    ``silent`` without a report from one to ten minutes after contact,
+    ``stopped`` when its mean speed fell below half a knot, else
+    ``continued``. A pair is ``suspect`` unless both continued.
+    """
+    contacts = _speed_of_approach(first_contacts(meetings, closest_approach(meetings)), legs)
+    wide = EVIDENCE_SECONDS
+    sides = contacts.select("mmsi_1", "mmsi_2", "contact", F.posexplode(F.array("mmsi_1", "mmsi_2")).alias("side", "mmsi"))
+    spans = F.sequence(F.floor((F.col("contact") - wide) / wide), F.floor((F.col("contact") + wide) / wide))
+    heard = reports.select("mmsi", "sog", epoch_seconds("timestamp").alias("t"))
+    heard = heard.withColumn("span", F.floor(F.col("t") / wide))
+    near = sides.withColumn("span", F.explode(spans)).join(heard, ["mmsi", "span"])
+    age = F.col("t") - F.col("contact")
+    facts = {}
+    for i in (0, 1):
+        mine = F.col("side") == i
+        facts[f"speed_before_{i + 1}"] = F.avg(F.when(mine & age.between(-wide, -1), F.col("sog")))
+        facts[f"speed_after_{i + 1}"] = F.avg(F.when(mine & age.between(1, wide), F.col("sog")))
+        facts[f"heard_{i + 1}"] = F.count_if(mine & age.between(SILENT_AFTER_SECONDS, wide))
+    seen = near.groupBy("mmsi_1", "mmsi_2").agg(*[c.alias(n) for n, c in facts.items()])
+
+    def after(i: int):
+        stopped = (F.col(f"speed_before_{i}") >= STOPPED_KNOTS) & (F.col(f"speed_after_{i}") < STOPPED_KNOTS)
+        return F.when(F.coalesce(F.col(f"heard_{i}"), F.lit(0)) == 0, "silent").when(stopped, "stopped").otherwise("continued")
+
+    return contacts.join(seen, ["mmsi_1", "mmsi_2"], "left").select(
+        "mmsi_1", "mmsi_2", F.timestamp_seconds("contact").alias("contact_time"), "cpa_distance_nm", "approach_knots",
+        "speed_before_1", "speed_after_1", after(1).alias("after_1"),
+        "speed_before_2", "speed_after_2", after(2).alias("after_2"),
+        ((after(1) != "continued") | (after(2) != "continued")).alias("suspect"),
     )

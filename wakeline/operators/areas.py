@@ -68,6 +68,13 @@ def area_membership(positions: DataFrame, areas: DataFrame, cell_deg: float = AR
     return m.filter(F.col("distance_nm") <= F.col("radius_nm")).drop("center_lat", "center_lon", "radius_nm")
 
 
+def pings_per_area(pings: DataFrame, areas: DataFrame, cell_deg: float = AREA_CELL_DEG) -> DataFrame:
+    """Valid pings once for each area they lie in, with ``area_id`` and ``distance_from_center_nm``."""
+    return area_membership(pings, areas.select("area_id", "center_lat", "center_lon", "radius_nm"), cell_deg).withColumnRenamed(
+        "distance_nm", "distance_from_center_nm"
+    )
+
+
 def _track_steps(positions: DataFrame) -> DataFrame:
     valid = positions.filter(valid_position("latitude", "longitude"))
     return with_previous(valid, ["timestamp", "latitude", "longitude"])

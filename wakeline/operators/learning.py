@@ -7,6 +7,7 @@ and scoring are distributed like every other step.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline
@@ -16,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import epoch_seconds
+from wakeline.functions.geo import DEFAULT_CENTER_LAT, epoch_seconds
 from wakeline.operators.tracks import STATIONARY_STATUSES, step_kinematics, with_previous
 
 # Ship-type labels that carry no information about the vessel.
@@ -175,7 +176,7 @@ def voyage_paths(pings: DataFrame, voyages_table: DataFrame) -> DataFrame:
         F.avg("latitude").alias("mean_latitude"), F.avg("longitude").alias("mean_longitude")
     )
     v = voyages_table.join(means, ["mmsi", "voyage_no"])
-    k = F.lit(60.0) * F.cos(F.radians(F.col("mean_latitude")))
+    k = 60.0 * math.cos(math.radians(DEFAULT_CENTER_LAT))  # one scale for all, so that a port has one place
     return v.select(
         "*",
         (F.col("start_latitude") * 60.0).alias("start_y"), (F.col("start_longitude") * k).alias("start_x"),

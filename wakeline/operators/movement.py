@@ -155,7 +155,3 @@ def speed_profile(pings: DataFrame, slow_knots: float = SLOW_KNOTS) -> DataFrame
         lower_median("sog").alias("median_sog"),
         (F.count_if(F.col("sog") < float(slow_knots)) / F.count(F.lit(1))).alias("share_below_half"),
     )
-
-
-def drop_chunk(df: DataFrame) -> DataFrame:
-    return df.drop(CHUNK_COL) if CHUNK_COL in df.columns else df

@@ -1,12 +1,12 @@
-"""Track simplification for map layers: Douglas-Peucker within time chunks.
+"""Track simplification for map layers: Douglas-Peucker within time chunks, short ones first.
 
 Each vessel's track is cut into time chunks whose first and last pings are
 always kept; inside a chunk, Douglas-Peucker keeps the fewest pings such
 that every dropped ping lies within the tolerance of the simplified line.
 Chunks are simplified independently in ``mapInPandas`` over partitions
-sorted by (vessel, chunk, time), one chunk in memory at a time, and the
-segments joining chunks are original track segments, so the tolerance
-holds along the whole track.
+sorted by (vessel, chunk, time), one chunk in memory at a time. A first pass
+over short chunks leaves few pings, which a second pass joins over whole
+days; each pass may use half the tolerance, so their sum holds.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wakeline.operators.tracks import CHUNK_SECONDS
 
@@ -81,18 +80,20 @@ def _simplifier(tol: float):
     return run
 
 
+def _pass(rows: DataFrame, tolerance_nm: float, chunk_seconds: int) -> DataFrame:
+    keyed = rows.withColumn(_CH, F.floor(F.unix_seconds("timestamp") / chunk_seconds).cast("long"))
+    ordered = keyed.repartition("mmsi", _CH).sortWithinPartitions("mmsi", _CH, "timestamp")
+    return ordered.mapInPandas(_simplifier(tolerance_nm), rows.schema)
+
+
 def simplify_tracks(pings: DataFrame, tolerance_nm: float = SIMPLIFY_TOLERANCE_NM,
-                    chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+                    chunk_seconds: tuple[int, int] = (CHUNK_SECONDS, 86400)) -> DataFrame:
     """The pings each vessel's simplified track keeps (``mmsi``, time, position).
 
     Distances are measured in a local plane (nautical miles east and north),
     accurate to well below the tolerance over a chunk's extent.
     """
     rows = pings.select("mmsi", "timestamp", "latitude", "longitude").dropDuplicates(["mmsi", "timestamp"])
-    rows = rows.withColumn(_CH, F.floor(F.unix_seconds("timestamp") / chunk_seconds).cast("long"))
-    ordered = rows.repartition("mmsi", _CH).sortWithinPartitions("mmsi", _CH, "timestamp")
-    schema = T.StructType([
-        T.StructField("mmsi", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-        T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
-    ])
-    return ordered.mapInPandas(_simplifier(float(tolerance_nm)), schema)
+    for seconds in chunk_seconds:
+        rows = _pass(rows, tolerance_nm / len(chunk_seconds), seconds)
+    return rows

@@ -20,16 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import DEFAULT_CENTER_LAT, DEFAULT_CENTER_LON, DEFAULT_RADIUS_NM
-from wakeline.plans.encounters import EncounterAnalysis
 from wakeline.functions.text import glob_regex
+from wakeline.operators.areas import pings_per_area
+from wakeline.plans.encounters import EncounterAnalysis
 from wakeline.sources import reports as rep
-from wakeline.sources.sinks import read_ping_store, write_pings_by_file, write_table
+from wakeline.sources.sinks import PING_STORE_SCHEMA, read_ping_store, write_pings_by_file, write_table
 from wakeline.sources.tables import (
     path_exists,
+    read_areas,
     read_positions,
     read_report_files,
     read_report_lines,
     shared_dir,
+    stored,
 )
 
 log = logging.getLogger(__name__)
@@ -141,6 +144,53 @@ def ingest_reports(
     return IngestResult(store_dir, rejected, retention)
 
 
+# One store for many areas ---------------------------------------------------------------
+
+AREA_STORE_SCHEMA = f"{PING_STORE_SCHEMA}, area_id bigint"
+
+
+def ingest_areas(lines: DataFrame, areas: DataFrame, store_dir: str, report=log.info) -> list:
+    """Ingests raw export lines for several areas, one dataset per area and source file.
+
+    ``areas`` has ``area_id``, ``center_lat``, ``center_lon`` and ``radius_nm``;
+    name another centre and radius by giving a table with that row. A run
+    replaces only the datasets of its own areas and files, also by nothing
+    when no row is left. Files that lack required columns store nothing and
+    are reported as errors. Returns (area, source file, rows with valid
+    positions, rows kept), one for each area and file.
+    """
+    spark = lines.sparkSession
+    ingest = ReportIngest(lines)
+    for name, missing in ingest.layout.filter(~F.col("is_valid")).select("file_name", "missing_columns").collect():
+        log.error("rejected %s: missing required columns %s", name, missing)
+    valid = F.col("reason").isNull() | (F.col("reason") == rep.OUTSIDE_AREA)
+    pings = ingest.classified.filter(valid).select(
+        rep.source_file_of("file_name").alias("source_file"), *rep.REPORT_COLUMNS
+    )
+    pings = stored(pings, "valid-pings")  # parsed once, for the store and the counts
+    pings_per_area(pings, areas).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+        "compression", "snappy").partitionBy("area_id", "source_file").parquet(store_dir)
+    before = pings.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_before"))
+    files = ingest.layout.select(rep.source_file_of("file_name").alias("source_file")).join(before, "source_file", "left")
+    kept = pings_per_area(pings, areas).groupBy("area_id", "source_file").agg(F.count(F.lit(1)).alias("rows_after"))
+    counts = {(r["area_id"], r["source_file"]): r["rows_after"] for r in kept.collect()}
+    area_ids = [r[0] for r in areas.select("area_id").distinct().orderBy("area_id").collect()]
+    retention = [(a, f, n or 0, counts.get((a, f), 0)) for f, n in sorted(files.collect()) for a in area_ids]
+    nothing = spark.createDataFrame([], PING_STORE_SCHEMA).drop("source_file")
+    for area, name, rows_before, rows_after in retention:
+        folder = os.path.join(store_dir, f"area_id={area}", f"source_file={name}")
+        if not rows_after and path_exists(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+        report(f"area {area}, {name}: {rows_before:,} -> {rows_after:,}")
+    return retention
+
+
+def read_area_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The pings of all areas, with ``area_id``."""
+    pings = spark.read.schema(AREA_STORE_SCHEMA).option("basePath", store_dir).parquet(store_dir)
+    return pings.select("area_id", *rep.STORED_COLUMNS)
+
+
 # Incremental ingest ---------------------------------------------------------------------
 
 COMMIT_LOG = "_committed_deliveries"
@@ -248,6 +298,13 @@ def ingest_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ping_store(spark, store, rep.STORED_COLUMNS)
 
 
+def ingest_reports_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the ingest for every listed sea area into a new store and returns the stored pings."""
+    store = shared_dir(spark, "area-store")
+    ingest_areas(read_report_lines(spark, data_dir), read_areas(spark, data_dir), store)
+    return read_area_store(spark, store)
+
+
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental ingest as a scheduler runs it: mid-way through the deliveries, then all, then again.
 

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.operators import approach, courses
 from wakeline.operators import density as den
 from wakeline.operators import movement as mov
 from wakeline.operators import quality as qa
-from wakeline.operators.tracks import PING_COLUMNS
-from wakeline.plans.encounters import _analysis, geofence_positions, step_kinematics
+from wakeline.operators.approach import CONTACT_MARGIN_NM, closest_approach, track_legs
+from wakeline.operators.geofence import geofence
+from wakeline.operators.motion import close_legs
+from wakeline.operators.proximity import MAX_PAIR_NM
+from wakeline.operators.tracks import PING_COLUMNS, clean_tracks, exclude_service_vessels
+from wakeline.plans.encounters import _analysis, analyse_positions, geofence_positions, step_kinematics
 from wakeline.sources.sinks import write_table
-from wakeline.sources.tables import read_positions, shared_dir
+from wakeline.sources.tables import read_positions, read_table, shared_dir, stored
 
 
 def _denoised(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +175,25 @@ def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per candidate pair: closest approach from positions interpolated at common instants."""
-    from wakeline.operators.approach import closest_approach
+    """Per pair of vessels that came within 0.1 NM: their closest approach, from interpolated tracks."""
+    legs = track_legs(_denoised(spark, data_dir))
+    return closest_approach(close_legs(legs, MAX_PAIR_NM))
 
-    a = _analysis(spark, data_dir)
-    return closest_approach(a.candidates, a.denoised)
+
+def collision_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closest approaches with signs of a collision: a fast approach, then a vessel that stops or falls silent."""
+    reports = read_positions(spark, data_dir).unionByName(
+        read_table(spark, data_dir, "course_reports"), allowMissingColumns=True
+    )
+    legs = stored(track_legs(analyse_positions(reports).denoised), "track-legs")
+    meetings = stored(close_legs(legs, MAX_PAIR_NM + CONTACT_MARGIN_NM), "meetings")
+    return approach.collision_evidence(meetings, legs, reports)
+
+
+def collision_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute: vessels that would meet within ten minutes if both held course and speed."""
+    reports = exclude_service_vessels(geofence(read_table(spark, data_dir, "course_reports")))
+    return courses.collision_courses(clean_tracks(reports))
 
 
 def convoy_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,14 @@ def read_csv_exports(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file matching ``path`` as (``file_name``, ``line_no``, ``line``).
 
     ``line_no`` counts from 0 (the header) in file order; blank lines are
-    kept. A path that matches no file raises an error.
+    kept. Lines end with LF or CR LF. A path that matches no file raises an error.
     """
-    raw = spark.read.text(path).select(
+    text = F.when(F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
+        text.alias("line"),
     )
     blocks = raw.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,8 +8,6 @@ committed, or redoes the same idempotent per-file overwrite).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +25,7 @@ def run_report_ingest(
     checkpoint_dir: str,
     quarantine_dir: str,
     schema: T.StructType,
-    files_per_batch: int = 1,
+    files_per_batch: int = 256,
 ):
     """Streams delivery records (``file_name``, ``arrived_at``, ...) into the per-file ping store.
 
@@ -60,7 +58,3 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     from wakeline.sources.sinks import read_ping_store
 
     return read_ping_store(spark, store_dir, rep.STORED_COLUMNS)
-
-
-def quarantine_path(root: str) -> str:
-    return os.path.join(root, "quarantine")
