@@ -317,6 +317,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [rows[5 + i].text for i in range(len(ODD))] == ODD
 
 
+def test_long_numbers_after_a_plus_are_replaced(spark):
+    # Made up for the test: no such phone numbers exist.
+    texts = ["+" + "1234567890" * 2 + "123"[:n] for n in range(4)] + ["+" + "9" * 19]
+    rows = pseudonyms.pseudonymize(documents(spark, texts), "key1").orderBy("doc_id").collect()
+    for old, row in zip(texts, rows, strict=True):
+        assert row.n_replaced == 1 and len(row.text) == len(old) and row.text[:4] == old[:4] and row.text[4:] != old[4:]
+
+
 def test_permutation_is_one_to_one(spark):
     sql = pseudonyms._feistel("id", "17L", "4297L", "k", "t")
     assert spark.range(17 * 4297).selectExpr(f"{sql} as p").agg(F.count_distinct("p"), F.min("p"), F.max("p")).first()[:] == (73049, 0, 73048)

@@ -44,13 +44,14 @@ def _feistel(value: str, left: str, right: str, key: str, purpose: str) -> str:
 
 
 def _digits(digits: str, key: str, purpose: str) -> str:
-    """Permutes the numbers of as many digits (2 to 18), as SQL."""
-    n = f"length({digits})"
+    """Permutes the numbers of as many digits (2 to 36), as SQL; more than 18 digits in two halves."""
+    n = "length(d)"
     number = _feistel(
-        f"cast({digits} as bigint)", f"cast(pow(10, {n} div 2) as bigint)", f"cast(pow(10, {n} - {n} div 2) as bigint)",
+        "cast(d as bigint)", f"cast(pow(10, {n} div 2) as bigint)", f"cast(pow(10, {n} - {n} div 2) as bigint)",
         key, purpose,
     )
-    return f"lpad(cast({number} as string), {n}, '0')"
+    halves = f"transform(array({digits}), d -> if({n} > 18, array(left(d, {n} div 2), substr(d, {n} div 2 + 1)), array(d)))[0]"
+    return f"array_join(transform({halves}, d -> lpad(cast({number} as string), {n}, '0')), '')"
 
 
 def _fill(shape: str, digits: str) -> str:
