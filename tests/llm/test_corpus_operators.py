@@ -325,6 +325,21 @@ def test_long_numbers_after_a_plus_are_replaced(spark):
         assert row.n_replaced == 1 and len(row.text) == len(old) and row.text[:4] == old[:4] and row.text[4:] != old[4:]
 
 
+def test_cards_are_found_beside_other_digits(spark):
+    # Made up for the test: well-known sample numbers, no real cards or phones.
+    card, phone = "4111 1111 1111 1111", "+1 (017) 555-7713"
+    texts = [
+        card, phone, f"04/2027 {card}", f"{phone} {card}", f"12 {card} 345", f"+1 5551 {card}", f"+1 {card}",
+        "3782 822463 10005", "3782-822463-10005", "378282246310005", "+49 4222222222222", "1234 5678 9012 3456 7890",
+        "6304 0000 0000 0001 008",
+    ]
+    new = [r.text for r in pseudonyms.pseudonymize(documents(spark, texts), "key1").orderBy("doc_id").collect()]
+    assert new[0] != card and new[1] != phone
+    assert new[2:7] == [f"04/2027 {new[0]}", f"{new[1]} {new[0]}", f"12 {new[0]} 345", f"+1 5551 {new[0]}", f"+1 {new[0]}"]
+    assert new[7] != texts[7] and new[7].replace(" ", "-") == new[8] and new[8].replace("-", "") == new[9]
+    assert new[10].startswith("+49 ") and new[10] != texts[10] and new[11] == texts[11] and new[12][-3:] != texts[12][-3:]
+
+
 def test_permutation_is_one_to_one(spark):
     sql = pseudonyms._feistel("id", "17L", "4297L", "k", "t")
     assert spark.range(17 * 4297).selectExpr(f"{sql} as p").agg(F.count_distinct("p"), F.min("p"), F.max("p")).first()[:] == (73049, 0, 73048)

@@ -11,15 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: How card numbers are written: in fours, as 4-6-5 or 4-6-4, or in fours with three digits at the end.
+CARDS = (
+    r"[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])|[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{4,5}(?![0-9])",
+    r"[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{3}(?![0-9])",
+)
+#: Stands for the valid card numbers of a text.
+VALID = "<cards>"
 #: What may be personal data, in the order in which it is tried at each place of a text.
+#: A phone number ends before a card; 13 or 14 digits after a country code are still a phone number.
 FORMATS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,200}\.[A-Za-z]{2,24}",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
-    "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
+    "phone": r"(?<![0-9+])\+[0-9]{1,3}(?!(?=(?:[ .-]?[0-9]){15})[ .-]?" + VALID + r")[ .-]?\(?[0-9]{2,4}\)?"
+    r"(?:(?![ .-]?" + VALID + r")[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "date": r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
     "day_first": r"(?<![0-9/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9/])",
-    "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
+    "card": VALID,
 }
 ANY = "|".join(FORMATS.values())
 #: Texts without any of these characters hold none of the formats.
@@ -96,10 +105,23 @@ def _pseudonym(key: str) -> str:
         else m end"""
 
 
+def _formats(text: Column) -> Column:
+    """The pattern of all formats in ``text``, where only valid card numbers count as cards.
+
+    The check digit is tested wherever a group of digits starts, so digits
+    before a card don't hide it.
+    """
+    written = F.concat(*(F.regexp_extract_all(text, F.lit(f"(?<![0-9+])(?=({card}))[0-9]"), F.lit(1)) for card in CARDS))
+    valid = F.filter(F.array_distinct(written), lambda c: F.call_function("luhn_check", F.regexp_replace(c, "[^0-9]", "")))
+    cards = F.concat(F.lit("(?<![0-9+])(?:"), F.array_join(valid, "|"), F.lit(")(?![0-9])"))
+    none = F.lit(ANY.replace(VALID, "(?!)"))
+    return F.when(text.rlike("|".join(CARDS)) & (F.size(valid) > 0), F.replace(F.lit(ANY), F.lit(VALID), cards)).otherwise(none)
+
+
 def pseudonymize(documents: DataFrame, key: str, column: str = "text") -> DataFrame:
     """Replaces personal data in ``column`` by pseudonyms and adds ``n_replaced``, how many.
 
-    Card numbers must pass their check digit, dates must exist (1900 to 2099)
+    Card numbers must pass their check digit (of overlapping ones the first counts), dates must exist (1900 to 2099)
     and Internet addresses have four numbers up to 255; other digits stay as
     they are. Phone numbers keep their country code. E-mail addresses and
     long hexadecimal secrets become keyed hashes. ``key`` (letters and digits)
@@ -109,8 +131,10 @@ def pseudonymize(documents: DataFrame, key: str, column: str = "text") -> DataFr
     if not key.isalnum():
         raise ValueError("the key must consist of letters and digits")
     text = F.col(column)
-    matches = F.struct(F.split(text, ANY).alias("around"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("old"))
-    found = documents.withColumn("n_replaced", F.when(text.rlike(SIGNS) & text.rlike(ANY), matches))
+    found = documents.withColumn("n_replaced", F.when(text.rlike(SIGNS), _formats(text)))
+    formats = F.col("n_replaced")
+    matches = F.struct(F.split(text, formats).alias("around"), F.regexp_extract_all(text, formats, F.lit(0)).alias("old"))
+    found = found.withColumn("n_replaced", F.when(F.regexp_like(text, formats), matches))
     renewed = F.expr(f"transform(n_replaced.old, m -> {_pseudonym(key)})")
     found = found.withColumn("n_replaced", F.col("n_replaced").withField("new", renewed))
     pairs = "transform(n_replaced.around, (t, i) -> array(t, coalesce(get(n_replaced.new, i), '')))"
