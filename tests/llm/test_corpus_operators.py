@@ -246,6 +246,18 @@ def test_top_matches_are_exact(spark, monkeypatch, scale):
     assert vector_search.top_matches(table.limit(0), table, 7).count() == 0
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = [(i, [i % 7, i % 11]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = vector_search.top_matches(table, table.filter("vec_id = 20"), 5).collect()
+    repeated = table.unionByName(table).unionByName(table)
+    assert len(found) == 5 and vector_search.top_matches(repeated, repeated.filter("vec_id = 20"), 5).collect() == found
+    other = spark.createDataFrame([(20, [-1, 0])], table.schema)
+    both = vector_search.top_matches(table, table.filter("vec_id = 20").unionByName(other), 5).collect()
+    assert len(both) == 10 and set(found) < set(both)
+    assert {r.vec_id for r in set(both) - set(found)} == {0, 7, 14, 21, 28}
+
+
 def test_vectors_with_missing_values_take_no_part(spark):
     rows = [([0.5, -0.01],), ([None, 1.0],), ([float("nan")],), ([float("inf")],), (None,)]
     table = spark.createDataFrame(rows, "v array<float>")

@@ -34,7 +34,10 @@ def whole_steps(vector: Column, steps: int) -> Column:
 
 
 def _blocks(vectors: DataFrame) -> DataFrame:
-    """Packs ``vec_id`` and ``vector`` into blocks of neighbouring ids."""
+    """Packs ``vec_id`` and ``vector`` into blocks of neighbouring ids, exact repeats once.
+
+    ``first_row`` numbers a block's first row; its other rows follow on.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,12 +48,14 @@ def _blocks(vectors: DataFrame) -> DataFrame:
                 for i, row in enumerate(rows):
                     values[i, : len(row)] = row
                 ids = part.column(0).to_numpy()
+                first_row = part.column(2)[:1]
                 yield pa.RecordBatch.from_pydict(
-                    {"first_id": ids[:1], "ids": [ids.tobytes()], "vectors": [values.tobytes()], "width": [values.shape[1]]}
+                    {"first_row": first_row, "ids": [ids.tobytes()], "vectors": [values.tobytes()], "width": [values.shape[1]]}
                 )
 
-    in_order = vectors.repartitionByRange("vec_id").sortWithinPartitions("vec_id")
-    return stored(in_order.mapInArrow(pack, "first_id long, ids binary, vectors binary, width long"), "vector-blocks")
+    in_order = vectors.repartitionByRange("vec_id").dropDuplicates().sortWithinPartitions("vec_id")
+    numbered = in_order.select("vec_id", "vector", F.monotonically_increasing_id())
+    return stored(numbered.mapInArrow(pack, "first_row long, ids binary, vectors binary, width long"), "vector-blocks")
 
 
 def _unpack(blocks: pd.DataFrame, width: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -102,7 +107,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers. Rows
     with a NULL take no part; shorter vectors continue with zeros. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores rank
-    by ``vec_id``. A vector with the query's own id is left out.
+    by ``vec_id``. A vector with the query's own id is left out. Exact repeats of a
+    row count once; different queries with one id each get their own ``k`` matches.
 
     Queries meet vectors in a grid of cells of bounded size, one task each, and
     the best of each row of cells are then merged.
@@ -112,22 +118,23 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     n_columns, n_rows = (-(-table.count() // CELL_BLOCKS) or 1 for table in (blocks, asked))
 
     def spread(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        place = F.pmod(F.xxhash64("first_id"), F.lit(n_own)).alias(own)
+        place = F.pmod(F.xxhash64("first_row"), F.lit(n_own)).alias(own)
         return table.select("*", place, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+        out = pd.DataFrame({"query_row": [], "query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
         if left.empty or right.empty:
             return out
         width = int(max(left["width"].max(), right["width"].max()))
         (query_ids, asking), (ids, values) = _unpack(left, width), _unpack(right, width)
+        query_rows = np.concatenate([first + np.arange(len(own)) for first, own in zip(left["first_row"], query_ids)])
         query_ids = np.concatenate(query_ids)
         row, vec_id, score = best_in_blocks(query_ids, np.concatenate(asking), ids, values, k)
-        return pd.DataFrame({"query_id": query_ids[row], "vec_id": vec_id, "score": score})
+        return pd.DataFrame({"query_row": query_rows[row], "query_id": query_ids[row], "vec_id": vec_id, "score": score})
 
     cells = spread(asked, "row", n_rows, "column", n_columns).groupBy("row", "column").cogroup(
         spread(blocks, "column", n_columns, "row", n_rows).groupBy("row", "column")
     )
-    found = cells.applyInPandas(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
+    found = cells.applyInPandas(search, "query_row long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.col("score").desc(), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
