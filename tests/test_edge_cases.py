@@ -58,6 +58,25 @@ def test_a_visitor_does_not_end_a_convoy(spark):
     assert [(r.members, r.n_minutes) for r in found] == [([11, 12, 13], 18)]
 
 
+def sailing(minutes_by_mmsi, lat=55.0):
+    """Vessels that sail side by side in the given minutes."""
+    return [ping(60 * m, mmsi, lat + 0.001 * (mmsi % 10) + 0.003 * m) for mmsi, minutes in minutes_by_mmsi.items() for m in minutes]
+
+
+def test_vessels_that_join_and_leave_do_not_end_a_convoy(spark):
+    rows = sailing({11: range(24), 12: range(24), 13: range(24), 14: range(12), 15: range(6, 18)})
+    (found,) = convoys(minute_snapshots(spark.createDataFrame(rows, PINGS))).collect()
+    assert (found.start_time, found.n_minutes, found.members) == (T0, 24, [11, 12, 13, 14, 15])
+
+
+def test_a_convoy_that_splits_goes_on_as_two(spark):
+    # The smaller part leaves in minute 12; its time counts from nine minutes before.
+    rows = sailing({m: range(12) for m in range(11, 18)})
+    rows += [ping(60 * m, i, 55 + 0.001 * (i % 10) + 0.003 * m + (0.5 if i < 14 else 0)) for i in range(11, 18) for m in range(12, 30)]
+    found = convoys(minute_snapshots(spark.createDataFrame(rows, PINGS))).collect()
+    assert sorted((r.members, r.n_minutes) for r in found) == [([11, 12, 13], 27), (list(range(11, 18)), 30)]
+
+
 def test_repeats_of_a_first_row_belong_to_its_run(spark):
     rows = [(*ping(0), False), (*ping(60), False), (*ping(60), True), (*ping(60), False)]
     d = with_running_count(spark.createDataFrame(rows, PINGS + ", starts boolean"), "starts", "run")
