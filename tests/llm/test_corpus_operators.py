@@ -87,6 +87,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    one, two, three = (" ".join(made_words(seed, 60)) for seed in (1, 2, 3))
+    rows = [(None, one), (None, one), (None, one.upper()), (1, two), (5, two), (5, three), (7, three), (7, three), (5, three)]
+    docs = spark.createDataFrame([(*row, "en", "a", "own") for row in rows], DOCUMENTS)
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert len(kept) == 3 and {(r.doc_id, r.text.lower()) for r in kept} == {(None, one), (1, two), (5, three)}
+
+
 def test_covering_masks_miss_no_pair():
     for radius in (1, 2, 3):
         masks = simhash.covering_masks(radius)

@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wakeline.operators.graph import connected_components
 from wakeline.sources.tables import stored
@@ -45,7 +46,7 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` (as a signed long) of every whole text."""
+    """``doc_id``, of any type, and the 64-bit ``fingerprint`` (as a signed long) of every whole text."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,8 +55,8 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
                 [batch.column(0), pa.array(values, pa.int64())], names=["doc_id", "fingerprint"]
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(per_batch, "doc_id long, fingerprint long")
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(per_batch, StructType([texts.schema["doc_id"], StructField("fingerprint", LongType())]))
 
 
 def covering_masks(radius: int, within: int = (1 << BITS) - 1) -> list[int]:
@@ -155,6 +156,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) ->
     Exact copies share a fingerprint, so only distinct fingerprints are
     compared, however many copies there are.
     """
+    return _grouped(documents.select(F.col("doc_id").cast("long"), "text"), shingle, radius)
+
+
+def _grouped(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """``near_duplicates`` for a ``doc_id`` of any type that can be ordered."""
     prints = stored(fingerprints(documents, shingle), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(close_links(distinct.select("fingerprint"), radius))
@@ -167,14 +173,21 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) ->
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """Keeps one document of each near-duplicate group, the one with the smallest ``doc_id``.
+    """Keeps one row of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    All columns are kept. Rows that repeat a ``doc_id`` count as one document
-    and share its fate; rows without ``doc_id`` stay.
+    All columns are kept. Rows are told apart by ``doc_id`` and text, so a
+    repeated ``doc_id`` doesn't take other texts with it. A row without
+    ``doc_id`` stays only if nobody in its group has one, and exact repeats of
+    a row stay once.
     """
-    groups = near_duplicates(documents, shingle, radius)
-    dropped = stored(
-        groups.filter(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias("copy_id")).distinct(),
-        "near-copies",
+    key = F.xxhash64(documents["doc_id"], documents["text"])
+    number = F.col("doc_id").cast("long")
+    name = F.struct(number.isNull().alias("unnamed"), number.alias("doc_id"), key.alias("key"))
+    groups = _grouped(documents.select(name.alias("doc_id"), "text"), shingle, radius)
+    rows = groups.groupBy(F.col("doc_id.key").alias("copy")).agg(
+        F.max(F.col("doc_id") > F.col("component_id")).alias("dropped"), F.count(F.lit(1)).alias("n")
     )
-    return documents.join(dropped, documents["doc_id"] == dropped["copy_id"], "left_anti")
+    copies = stored(rows.filter(F.col("dropped") | (F.col("n") > 1)), "near-copies")
+    single = documents.join(copies, key == copies["copy"], "left_anti")
+    repeated = documents.join(copies.filter(~F.col("dropped")), key == F.col("copy"), "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
