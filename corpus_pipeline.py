@@ -18,8 +18,14 @@ from wakeline.sources.tables import read_table, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the language found in the text; documents without any language go."""
-    judged = language.identify(docs, language.train(docs, language.vocabulary()))
+    """Sets ``lang`` to the language found in the text; documents without any language go.
+
+    If no document has a ``lang`` to learn from, those with letters stay as they are.
+    """
+    model = language.train(docs, language.vocabulary())
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify(docs, model)
     kept = judged.filter(F.col("lang_pred") != language.UNKNOWN)
     return kept.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns))
 
