@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 UNKNOWN = "und"
 #: Runs of letters; the few marks and digits that this also finds count as words without letters.
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Longer runs of letters are scored in stretches of this length.
+#: Longer runs of letters are learned and scored in stretches of this length.
 LONGEST_WORD = 40
 #: Words whose scores a worker remembers.
 REMEMBERED_WORDS = 400_000
@@ -54,6 +54,10 @@ def words_of(text: str) -> list[str]:
     return LETTERS.findall(text.lower())
 
 
+def stretches_of(word: str) -> list[str]:
+    return [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+
+
 class Segmenter:
     """All segmentations of words into vocabulary pieces, many words at a time."""
 
@@ -157,7 +161,7 @@ def train(
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = batch["text"].map(lambda text: [w[:LONGEST_WORD] for w in words_of(text)])
+            words = batch["text"].map(lambda text: [s for w in words_of(text) for s in stretches_of(w)])
             yield pd.DataFrame({"lang": batch["lang"], "word": words}).explode("word").dropna()
 
     counts = sample.select("text", "lang").mapInPandas(split, "lang string, word string").groupBy("lang", "word").count()
@@ -185,7 +189,7 @@ class _WordScores(dict):
             self.clear()
             self.values = self.values[:1]
         new = [w for w in words if w not in self]
-        stretches = {w: [w[i : i + LONGEST_WORD] for i in range(0, len(w), LONGEST_WORD)] for w in new if w.isalpha()}
+        stretches = {w: stretches_of(w) for w in new if w.isalpha()}
         scores = self.segmenter.log_probabilities(list({s for parts in stretches.values() for s in parts}), self.model.table)
         self.update(dict.fromkeys(new, 0))
         self.update(zip(stretches, range(len(self.values), len(self.values) + len(stretches))))
