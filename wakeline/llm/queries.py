@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import decontamination, language, lines, mixing, pseudonyms, simhash, token_files, vector_search
+from wakeline.llm import decontamination, language, lines, mixing, pseudonyms, secret_scan, simhash, token_files, vector_search
 from wakeline.sources.tables import read_table
 
 #: Chooses the pseudonyms; a company sets its own and keeps it secret.
@@ -77,3 +77,25 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(documents, PSEUDONYM_KEY)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each fixed form every document holds, and where all of its secrets lie.
+
+    ``spans`` lists ``kind:start:end`` in code points; ``base_sha256`` digests the
+    same list without the values found by their guess cost.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(documents, secret_scan.word_ranks())
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.format_string("%s:%d:%d", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] != "guess")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
