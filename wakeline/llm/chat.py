@@ -26,8 +26,9 @@ class Template:
 
     ``turns`` maps each state to the roles allowed next and the state they lead
     to; a conversation is complete in one of the ``final`` states. Texts never
-    contain a marker: a backslash is put before every ``<`` that starts one, and
-    before every backslash.
+    contain a marker: a backslash is put before each place where one starts (an
+    opening counts up to its role), and before every backslash. So a marker
+    can't start with a backslash.
     """
 
     opening: str = "<turn {role}>\n"
@@ -45,8 +46,15 @@ class Template:
         }
     )
 
+    def __post_init__(self):
+        markers = {m.strip() for m in (self.opening.split("{role}")[0], self.closing, self.end)} - {""}
+        if any(marker[0] == "\\" for marker in markers):
+            raise ValueError("a marker can't start with a backslash")
+        starts = "|".join(f"(?={re.escape(marker)})" for marker in sorted(markers))
+        object.__setattr__(self, "_escaped", re.compile(rf"(?=\\)|{starts}" if starts else r"(?=\\)"))
+
     def escape(self, text: str) -> str:
-        return re.sub(r"\\|<(?=/?turn|end>)", r"\\\g<0>", text)
+        return self._escaped.sub(r"\\", text)
 
     def unescape(self, text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)

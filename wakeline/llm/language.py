@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
-#: Runs of letters; the few marks and digits that this also finds count as words without letters.
+#: Runs of letters, with a few digits such as the superscript two among them.
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Longer runs of letters are learned and scored in stretches of this length.
+#: Longer runs of letters are learned in stretches of this length, and scored one at a time.
 LONGEST_WORD = 40
+#: Places of a long word whose pieces are looked up together.
+PLACES_AT_ONCE = 1 << 14
 #: Words whose scores a worker remembers.
 REMEMBERED_WORDS = 400_000
 #: Share of a language's probability that is spread evenly over the vocabulary.
@@ -54,8 +56,13 @@ def words_of(text: str) -> list[str]:
     return LETTERS.findall(text.lower())
 
 
+def letters_of(word: str) -> list[str]:
+    """The word itself, or its parts between the digits in it."""
+    return [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+
+
 def stretches_of(word: str) -> list[str]:
-    return [word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+    return [part[i : i + LONGEST_WORD] for part in letters_of(word) for i in range(0, len(part), LONGEST_WORD)]
 
 
 class Segmenter:
@@ -103,12 +110,39 @@ class Segmenter:
 
     def log_probabilities(self, words: list[str], table: np.ndarray) -> dict[str, np.ndarray]:
         """Natural logarithm of each word's probability, one value per column of ``table``."""
-        out = {}
-        for same, rows in self.groups(words):
+        out = {word: self._of_long_word(word, table) for word in words if len(word) > LONGEST_WORD}
+        for same, rows in self.groups(word for word in words if len(word) <= LONGEST_WORD):
             total = self.forward(table, rows, len(same), len(same[0]) + 1)[-1]
             out.update(zip(same, np.log(total)))
         return out
 
+    def _of_long_word(self, word: str, table: np.ndarray) -> np.ndarray:
+        """The same for one word of any length, whose probability may be too small for a number.
+
+        Keeps the sums at the last ``longest`` places only, scaled to the newest.
+        """
+        characters = _characters(["▁" + word])[0]
+        recent, total = np.zeros((self.longest, table.shape[1])), np.zeros(table.shape[1])
+        recent[-1] = 1
+        for low in range(0, len(characters), PLACES_AT_ONCE):
+            # Row i holds the pieces that end at place low + i + 1, longest first, after padding for the word's start.
+            padding = max(0, self.longest - 1 - low)
+            part = characters[max(0, low - self.longest + 1) : low + PLACES_AT_ONCE]
+            part = np.concatenate([np.zeros(padding, dtype=np.uint64), part])
+            windows = np.lib.stride_tricks.sliding_window_view(part, self.longest)
+            rows = np.column_stack([self._rows(windows[:, start:]) for start in range(self.longest)])
+            for found in rows:
+                now = (recent * table[found]).sum(axis=0)
+                total += np.log(now)
+                recent = np.concatenate([recent[1:] / now, np.ones((1, len(now)))])
+        return total
+
+    def _rows(self, pieces: np.ndarray) -> np.ndarray:
+        """Table rows of strings of one length, one string a row."""
+        sums = self._hashes(pieces)[-1]
+        at = np.searchsorted(self.hashes[:-1], sums)
+        return np.where(self.hashes[at] == sums, self.rows[at], 1 if pieces.shape[1] == 1 else 0)
+
     def fit(self, words: list[str], counts: np.ndarray, rounds: int) -> np.ndarray:
         """Piece probabilities that make the counted words likely, by expectation-maximisation."""
         weight = dict(zip(words, counts))
@@ -153,11 +187,11 @@ def train(
     the counts of its words.
     """
     usable = labelled.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    totals = usable.groupBy(F.col("lang").alias("language")).agg(F.count(F.lit(1)).alias("n"))
+    # One number per language, as the model has a column for each; so no text is shuffled to be drawn.
+    totals = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    n = F.create_map(*(F.lit(value) for pair in totals.items() for value in pair))[F.col("lang")] if totals else F.lit(0)
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = usable.join(totals, F.col("lang") == F.col("language")).filter(
-        draw * F.col("n") < documents_per_language
-    )
+    sample = usable.filter(draw * n < documents_per_language)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -189,11 +223,11 @@ class _WordScores(dict):
             self.clear()
             self.values = self.values[:1]
         new = [w for w in words if w not in self]
-        stretches = {w: stretches_of(w) for w in new if w.isalpha()}
-        scores = self.segmenter.log_probabilities(list({s for parts in stretches.values() for s in parts}), self.model.table)
+        lettered = {w: parts for w in new if (parts := letters_of(w))}
+        scores = self.segmenter.log_probabilities(list({s for parts in lettered.values() for s in parts}), self.model.table)
         self.update(dict.fromkeys(new, 0))
-        self.update(zip(stretches, range(len(self.values), len(self.values) + len(stretches))))
-        added = [sum(scores[s] for s in parts) for parts in stretches.values()]
+        self.update(zip(lettered, range(len(self.values), len(self.values) + len(lettered))))
+        added = [sum(scores[s] for s in parts) for parts in lettered.values()]
         self.values = np.concatenate([self.values, np.array(added).reshape(-1, self.values.shape[1])])
 
 

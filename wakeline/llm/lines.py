@@ -16,16 +16,19 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.sources.tables import shared_dir, stored
+from wakeline.sources.tables import path_exists, shared_dir, stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHARDS = 64
-#: Filters are sent to all executors up to this many bytes; beyond, all lines are checked exactly.
+#: Filters and counted lines are sent to all executors up to this many bytes; beyond, lines are joined with them.
 BROADCAST_BYTES = 64 << 20
+FILTERS = "shard long, tables array<binary>"
+CHANGE = "number long, name string"
 SLOTS = 4
 FIRST_BUCKETS = 1 << 8
 KICKS = 200
@@ -121,8 +124,10 @@ class LineIndex:
     """References of long lines by documents, in a folder that all executors share.
 
     A line counts as shared once ``min_documents`` documents hold it. Every
-    change is written to a folder of its own and counts once it is complete, so
-    a change that broke off can be repeated.
+    change writes its references and the filters after it to folders of its own,
+    and is entered in the folder's list of changes last. So a change that broke
+    off doesn't count and can be repeated, and an index opened on the same
+    folder later goes on where the last one ended.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, min_chars: int = 40, min_documents: int = 5):
@@ -130,6 +135,10 @@ class LineIndex:
         self.min_chars, self.min_documents = min_chars, min_documents
         self.changes: list[DataFrame] = []
         self.filters: DataFrame | None = None
+        if path_exists(spark, f"{self.folder}/changes"):
+            for row in spark.read.schema(CHANGE).parquet(f"{self.folder}/changes").orderBy("number").collect():
+                self.changes.append(spark.read.parquet(f"{self.folder}/references-{row['name']}"))
+                self.filters = spark.read.schema(FILTERS).parquet(f"{self.folder}/filters-{row['name']}")
 
     def add(self, documents: DataFrame) -> None:
         """Takes in the lines of ``documents`` (``doc_id``, ``text``), which the index must not hold yet."""
@@ -145,15 +154,19 @@ class LineIndex:
 
     def _change(self, documents: DataFrame, by: int) -> None:
         change = self._references(documents).distinct().withColumn("by", F.lit(by))
-        path = f"{self.folder}/references-{uuid.uuid4().hex[:12]}"
+        name = uuid.uuid4().hex[:12]
+        path = f"{self.folder}/references-{name}"
         change.write.parquet(path)
         change = self.spark.read.schema(change.schema).parquet(path)
-        before, self.changes = self.changes, [*self.changes, change]
+        before, after = self.changes, [*self.changes, change]
         touched = change.select("a", "b").distinct()
-        now = self._shared(self.changes, touched).select("a", "b", F.lit(1).alias("now"))
+        now = self._shared(after, touched).select("a", "b", F.lit(1).alias("now"))
         earlier = self._shared(before, touched).select("a", "b", F.lit(1).alias("earlier")) if before else now.limit(0).withColumnRenamed("now", "earlier")
         turned = now.join(earlier, ["a", "b"], "full").filter(F.col("now").isNull() | F.col("earlier").isNull())
-        self._update_filters(turned.select("a", F.col("now").isNotNull().alias("shared")))
+        updated = self._updated_filters(turned.select("a", F.col("now").isNotNull().alias("shared")))
+        updated.write.parquet(f"{self.folder}/filters-{name}")
+        self.spark.createDataFrame([(len(before), name)], CHANGE).coalesce(1).write.mode("append").parquet(f"{self.folder}/changes")
+        self.changes, self.filters = after, self.spark.read.schema(FILTERS).parquet(f"{self.folder}/filters-{name}")
 
     def _shared(self, changes: list[DataFrame], touched: DataFrame | None = None) -> DataFrame:
         """Lines that enough documents hold: the reference count ``documents`` and the ``last_id`` holding it."""
@@ -164,7 +177,7 @@ class LineIndex:
         counts = held.groupBy("a", "b").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last_id"))
         return counts.filter(F.col("documents") >= self.min_documents)
 
-    def _update_filters(self, turned: DataFrame) -> None:
+    def _updated_filters(self, turned: DataFrame) -> DataFrame:
         def update(changed: pd.DataFrame, current: pd.DataFrame) -> pd.DataFrame:
             held = CuckooFilter(list(current["tables"].iloc[0]) if len(current) else None)
             for key, shared in zip(changed["a"].tolist(), changed["shared"].tolist()):
@@ -172,31 +185,9 @@ class LineIndex:
             shard = (changed if len(changed) else current)["shard"].iloc[0]
             return pd.DataFrame({"shard": [shard], "tables": [held.to_bytes()]})
 
-        schema = "shard long, tables array<binary>"
-        current = self.spark.createDataFrame([], schema) if self.filters is None else self.filters
+        current = self.spark.createDataFrame([], FILTERS) if self.filters is None else self.filters
         changed = turned.withColumn("shard", F.pmod("a", F.lit(SHARDS)))
-        updated = changed.groupBy("shard").cogroup(current.groupBy("shard")).applyInPandas(update, schema)
-        self.filters = stored(updated, "line-filters")
-
-    def _candidates(self, references: DataFrame) -> DataFrame:
-        """The references whose line a filter may hold."""
-        size = F.aggregate("tables", F.lit(0).cast("long"), lambda total, t: total + F.octet_length(t))
-        if (self.filters.agg(F.sum(size)).first()[0] or 0) > BROADCAST_BYTES:
-            return references
-        shards = self.spark.sparkContext.broadcast({row["shard"]: list(row["tables"]) for row in self.filters.collect()})
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = {shard: CuckooFilter(tables) for shard, tables in shards.value.items()}
-            for batch in batches:
-                keys = batch.column("a").to_numpy()
-                shard = keys % SHARDS
-                held = np.zeros(len(keys), dtype=bool)
-                for s in np.unique(shard):
-                    if int(s) in filters:
-                        held[shard == s] = filters[int(s)].may_hold(keys[shard == s])
-                yield batch.filter(pa.array(held))
-
-        return references.mapInArrow(probe, references.schema)
+        return changed.groupBy("shard").cogroup(current.groupBy("shard")).applyInPandas(update, FILTERS)
 
     def clean(self, documents: DataFrame) -> DataFrame:
         """Removes shared lines from all documents but the one with the largest ``doc_id`` that holds them.
@@ -207,13 +198,62 @@ class LineIndex:
         lines are counted; rows without one keep all their lines and count for
         nothing.
         """
-        shared = stored(self._shared(self.changes), "shared-lines")
-        lines = self._candidates(self._references(documents)).join(shared, ["a", "b"])
+        shared = stored(self._shared(self.changes).select("a", "b", "last_id"), "shared-lines")
+        texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+        size = F.aggregate("tables", F.lit(0).cast("long"), lambda total, t: total + F.octet_length(t))
+        held = (self.filters.agg(F.sum(size)).first()[0] or 0) if self.filters else 0
+        # Three numbers of eight bytes for each shared line, beside the filters.
+        if held + 24 * shared.count() <= BROADCAST_BYTES:
+            return self._cleaned_in_place(texts, shared)
+        return self._cleaned_by_join(texts, shared)
+
+    def _cleaned_in_place(self, texts: DataFrame, shared: DataFrame) -> DataFrame:
+        """Sends the filters and counted lines to all tasks, so that no text is shuffled."""
+        context = self.spark.sparkContext
+        tables = {row["shard"]: list(row["tables"]) for row in self.filters.collect()} if self.filters else {}
+        counted = shared.orderBy("a", "b").toPandas()
+        sent = context.broadcast((tables, *(counted[name].to_numpy(dtype=np.int64) for name in ("a", "b", "last_id"))))
+
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables, a, b, last_id = sent.value
+            filters = {shard: CuckooFilter(own) for shard, own in tables.items()}
+            # Lines are named by two hashes; equal first ones are so rare that they are looked through one by one.
+            exact = dict(zip(zip(a.tolist(), b.tolist()), last_id.tolist()))
+            for batch in batches:
+                marks = batch.column("marks")
+                first, second = (pc.struct_field(marks.values, name) for name in ("a", "b"))
+                keys = pc.fill_null(first, 0).to_numpy()
+                shard, candidate = keys % SHARDS, np.zeros(len(keys), dtype=bool)
+                for s in np.unique(shard).tolist():
+                    if s in filters:
+                        candidate[shard == s] = filters[s].may_hold(keys[shard == s])
+                candidate &= first.is_valid().to_numpy(zero_copy_only=False)
+                edges = marks.offsets.to_numpy() - marks.offsets[0].as_py()
+                at = np.flatnonzero(candidate)
+                row = np.searchsorted(edges, at, side="right") - 1
+                ids, dropped = batch.column("doc_id").to_pylist(), {}
+                for i, r, *mark in zip(at.tolist(), row.tolist(), keys[at].tolist(), second.take(pa.array(at)).to_pylist()):
+                    if ids[r] is not None and ids[r] < exact.get(tuple(mark), ids[r]):
+                        dropped.setdefault(r, set()).add(i - int(edges[r]))
+                texts = batch.column("text").to_pylist() if dropped else batch.column("text")
+                for r, places in dropped.items():
+                    texts[r] = "\n".join(line for i, line in enumerate(texts[r].split("\n")) if i not in places)
+                n_dropped = np.zeros(batch.num_rows, dtype=np.int64)
+                n_dropped[list(dropped)] = [len(places) for places in dropped.values()]
+                columns = [batch.column("doc_id"), pa.array(np.diff(edges).astype(np.int64)), pa.array(n_dropped), pa.array(texts, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_lines", "n_dropped", "text"])
+
+        marked = texts.select("doc_id", "text", _marks(F.col("text"), self.min_chars).alias("marks"))
+        return marked.mapInArrow(clean, "doc_id long, n_lines long, n_dropped long, text string")
+
+    def _cleaned_by_join(self, texts: DataFrame, shared: DataFrame) -> DataFrame:
+        """Checks all lines exactly, for more shared lines than a task should hold."""
+        lines = self._references(texts).join(shared, ["a", "b"])
         dropped = lines.filter(F.col("doc_id") < F.col("last_id")).groupBy(F.col("doc_id").alias("id")).agg(
             F.collect_set(F.struct("a", "b")).alias("dropped")
         )
-        joined = documents.select("doc_id", "text").join(stored(dropped, "dropped-lines"), F.col("doc_id") == F.col("id"), "left")
-        lines = F.split(F.coalesce("text", F.lit("")), "\n")
+        joined = texts.join(stored(dropped, "dropped-lines"), F.col("doc_id") == F.col("id"), "left")
+        lines = F.split("text", "\n")
         marked = F.arrays_zip(lines.alias("line"), _marks(F.col("text"), self.min_chars).alias("mark"))
         kept = F.transform(
             F.filter(marked, lambda x: ~F.coalesce(F.array_contains("dropped", x["mark"]), F.lit(False))), lambda x: x["line"]

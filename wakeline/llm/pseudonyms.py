@@ -21,8 +21,8 @@ VALID = "<cards>"
 #: What may be personal data, in the order in which it is tried at each place of a text.
 #: A phone number ends before a card; 13 or 14 digits after a country code are still a phone number.
 FORMATS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,200}\.[A-Za-z]{2,24}",
-    "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]{1,253}\.[A-Za-z]{2,24}",
+    "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}(?!(?=(?:[ .-]?[0-9]){15})[ .-]?" + VALID + r")[ .-]?\(?[0-9]{2,4}\)?"
     r"(?:(?![ .-]?" + VALID + r")[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
@@ -92,7 +92,8 @@ def _pseudonym(key: str) -> str:
     iso_valid, iso = date("yyyy-MM-dd")
     day_valid, day = date("dd/MM/yyyy")
     hashed = f"sha2(concat('{key}:', m), 256)"
-    secret = f"substr({hashed}, 1, length(m))"
+    secret = f"""substr(transform(array({hashed}), h -> concat(h, array_join(transform(
+        sequence(1, length(m) div 64), i -> sha2(concat(h, ':', i), 256)), '')))[0], 1, length(m))"""
     return f"""case
         when m like '%@%' then concat(substr({hashed}, 1, 12), '@', substr({hashed}, 13, 8), '.invalid')
         when m rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' then if({iso_valid}, {iso}, m)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from wakeline.llm import decontamination, language, lines, mixing, pseudonyms, secret_scan, simhash, token_files, vector_search
 from wakeline.sources.tables import read_table
 
-#: Chooses the pseudonyms; a company sets its own and keeps it secret.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "wakeline")
+#: Chooses the pseudonyms. Whoever knows it can undo them, so without a key of your own each process draws one.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
 #: Ends every document in the token files.
 END_ID = 2
 

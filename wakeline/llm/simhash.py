@@ -189,5 +189,5 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2
     )
     copies = stored(rows.filter(F.col("dropped") | (F.col("n") > 1)), "near-copies")
     single = documents.join(copies, key == copies["copy"], "left_anti")
-    repeated = documents.join(copies.filter(~F.col("dropped")), key == F.col("copy"), "left_semi")
+    repeated = documents.join(copies.filter(~copies["dropped"]), key == copies["copy"], "left_semi")
     return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

@@ -13,9 +13,12 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +30,14 @@ from wakeline.sources.tables import shared_dir, stored
 #: Sequences in one record batch.
 BATCH_SEQUENCES = 256
 #: Distinct chunks of text whose ids a worker remembers.
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 1_000_000
 #: White space next to a space, where a text can't simply be cut at its spaces.
 WIDE_SPACE = re.compile(r"\s | \s")
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
+#: Put before every space to cut texts there; texts that hold it are cut otherwise.
+CUT = "\x01"
+#: Texts are encoded together up to about this many characters; a longer text alone.
+CHARACTERS_AT_ONCE = 1 << 20
 
 
 class Encoder:
@@ -49,27 +56,52 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         splitter = str(self.tokenizer.pre_tokenizer)
         self.by_word = "ByteLevel(add_prefix_space=False" in splitter and "use_regex=True" in splitter and not self.tokenizer.normalizer
-        self.known: dict[str, bytes] = {}
-
-    def _parts(self, text: str) -> list[str]:
-        if not self.by_word or "<|" in text:
-            return [text]
-        if WIDE_SPACE.search(text):
-            return WORD_START.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text, without special tokens added."""
-        parts = [self._parts(text) for text in texts]
-        new = list({part for own in parts for part in own if part not in self.known})
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Number of each known part; part ``i`` has the ids from ``ends[i]`` to ``ends[i + 1]``.
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, dtype=self.dtype), np.zeros(1, dtype=np.int64)
+
+    def _parts(self, texts: pa.Array) -> pa.ListArray:
+        """Each text in parts that the tokenizer encodes independently."""
+        plain = texts.to_pylist()
+        odd = [i for i, text in enumerate(plain) if not self.by_word or "<|" in text or CUT in text or WIDE_SPACE.search(text)]
+        if not odd:
+            return pc.split_pattern(pc.replace_substring(texts, " ", f"{CUT} "), CUT)
+        cut = [text.replace(" ", f"{CUT} ").split(CUT) for text in plain]
+        for i in odd:
+            cut[i] = WORD_START.split(plain[i]) if self.by_word and "<|" not in plain[i] else [plain[i]]
+        return pa.array(cut, pa.list_(pa.string()))
+
+    def _numbers(self, parts: list[str]) -> np.ndarray:
+        """The number of each part, after encoding those that are new."""
         if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
-            new = list({part for own in parts for part in own})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((part, np.array(e.ids, dtype=self.dtype).tobytes()) for part, e in zip(new, encoded))
-        for own in parts:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), dtype=self.dtype)
+            self._forget()
+        new = [part for part in parts if part not in self.known]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), dtype=self.dtype)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)])
+        return np.fromiter(map(self.known.__getitem__, parts), dtype=np.int64, count=len(parts))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, without special tokens added; there are no NULL texts."""
+        parts = self._parts(texts)
+        distinct = parts.values.dictionary_encode()
+        numbers = self._numbers(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        starts, sizes = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        # Where each id lies: the part's start, plus how far into the part it is.
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+        edges = ends[parts.offsets.to_numpy()]
+        return [ids[low:high] for low, high in zip(edges, edges[1:])]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder per worker, so that tasks share what it remembers."""
+    return Encoder(tokenizer_json)
 
 
 class _ShardWriter:
@@ -140,13 +172,15 @@ def write_token_files(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, shard = None, None
         for batch in batches:
-            encoder = encoder or Encoder(rules.value)
+            encoder = encoder or _encoder(rules.value)
             shard = shard or _ShardWriter(folder, length, encoder.dtype)
             end = np.array([end_id], dtype=encoder.dtype)
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256).to_pydict()
-                ids = encoder.encode([text or "" for text in part["text"]])
-                shard.add(part["doc_id"], [np.concatenate([own, end]) for own in ids])
+            texts = pc.fill_null(batch.column("text"), "")
+            size = np.cumsum(pc.binary_length(texts).to_numpy()) // CHARACTERS_AT_ONCE
+            edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
+            for low, high in zip(edges, edges[1:]):
+                ids = encoder.encode(texts[low:high])
+                shard.add(batch.column("doc_id")[low:high].to_pylist(), [np.concatenate([own, end]) for own in ids])
         if shard:
             shard.close()
             row = {"shard": [TaskContext.get().partitionId()], "name": [shard.name], "n_tokens": [shard.n_tokens]}
