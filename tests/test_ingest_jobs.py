@@ -10,7 +10,8 @@ from tests.oracle import assert_same, duck, rows_of
 from wakeline.functions.text import csv_fields, normalize_header
 from wakeline.plans import ingest as jobs
 from wakeline.plans import ingest_oracle as sql
-from wakeline.sources.reports import MissingColumnsError
+from wakeline.sources.reports import STORED_COLUMNS, MissingColumnsError
+from wakeline.sources.sinks import ping_store, read_ping_store
 
 JOBS = [
     "normalize_report_headers", "validate_report_headers", "parse_report_lines",
@@ -71,10 +72,11 @@ def test_ingest_store_replaces_only_its_file(spark):
         "aisdk-2021-12-02.csv": [HEADER, "02/12/2021 00:00:09,219000002,57.0,10.0,Under way,5.1,B,Cargo"],
     })
     jobs.ingest_reports(again, store, pattern="aisdk-2021-12-*.csv")
-    stored = spark.read.parquet(store)
+    stored = read_ping_store(spark, store, STORED_COLUMNS)
     by_file = {r["source_file"]: r["n"] for r in stored.groupBy("source_file").agg(F.count("*").alias("n")).collect()}
     assert by_file == {"aisdk-2021-12-01": 1}
-    assert os.path.isdir(os.path.join(store, "source_file=aisdk-2021-12-02"))
+    listed = {r["dataset"]: r["n_rows"] for r in ping_store(spark, store).files().collect()}
+    assert listed == {"aisdk-2021-12-01": 1, "aisdk-2021-12-02": None}
 
 
 def test_ingest_needs_a_matching_file(spark):
@@ -94,9 +96,9 @@ def test_incremental_ingest_is_idempotent(spark, sf001):
     deliveries = spark.read.parquet(os.path.join(sf001, "report_files.parquet"))
     store = tempfile.mkdtemp(prefix="wakeline-store-")
     jobs.apply_new_deliveries(lines, deliveries, store)
-    once = rows_of(spark.read.parquet(store))
+    once = rows_of(read_ping_store(spark, store, STORED_COLUMNS))
     assert jobs.apply_new_deliveries(lines, deliveries, store).count() == 0
-    assert rows_of(spark.read.parquet(store)) == once
+    assert rows_of(read_ping_store(spark, store, STORED_COLUMNS)) == once
 
 
 def test_area_store_equals_the_default_ingest_and_replaces_only_its_files(spark, sf001):

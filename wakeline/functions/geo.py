@@ -146,3 +146,30 @@ def unit_cube_keys(lat, lon, side_nm: float, prefix: str = "c"):
         spans.append(F.array_distinct(F.array(lo, hi)))
     own = [F.floor(v / size) for v in xyz]
     return spans, own
+
+
+def hilbert_index(lat="latitude", lon="longitude", bits: int = 16) -> Column:
+    """Place of a position along a Hilbert curve over the whole globe, in ``4 ** bits`` steps.
+
+    Places close on the curve are close on the globe, so files sorted by it
+    cover small areas. At each level the curve enters a quarter of the square,
+    which may be turned or mirrored.
+    """
+    def cell(value, least: float, span: float) -> Column:
+        at = F.floor((_c(value) - least) / span * (1 << bits)).cast("long")
+        return F.least(F.greatest(at, F.lit(0).cast("long")), F.lit((1 << bits) - 1).cast("long"))
+
+    def level(state: Column, side: Column) -> Column:
+        right, up = state["x"].bitwiseAND(side) > 0, state["y"].bitwiseAND(side) > 0
+        quarter = F.when(right, F.when(up, 2).otherwise(3)).otherwise(F.when(up, 1).otherwise(0))
+        mirrored = ~up & right
+        x = F.when(mirrored, side - 1 - state["x"] % side).otherwise(state["x"] % side)
+        y = F.when(mirrored, side - 1 - state["y"] % side).otherwise(state["y"] % side)
+        return F.struct(
+            F.when(up, x).otherwise(y).alias("x"), F.when(up, y).otherwise(x).alias("y"),
+            (state["d"] * 4 + quarter).alias("d"),
+        )
+
+    start = F.struct(cell(lon, -180.0, 360.0).alias("x"), cell(lat, -90.0, 180.0).alias("y"), F.lit(0).cast("long").alias("d"))
+    sides = F.array(*(F.lit(1 << bit).cast("long") for bit in reversed(range(bits))))
+    return F.aggregate(sides, start, level, lambda state: state["d"])

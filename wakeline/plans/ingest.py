@@ -3,30 +3,30 @@
 ``ReportIngest`` holds every step as a lazy DataFrame. ``ingest_reports``
 is the batch job: it rejects files lacking required columns, writes one
 Parquet dataset per export, writes the quarantine table and reports
-retention per file. ``ingest_new_files`` applies only deliveries not yet
-committed, recording each committed delivery, so stopped, restarted or
+retention per file. ``apply_new_deliveries`` applies only deliveries not yet
+committed and records them in the same step, so stopped, restarted or
 repeated runs converge to the same store.
 """
 
 from __future__ import annotations
 
 import logging
-import os
 import re
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import DEFAULT_CENTER_LAT, DEFAULT_CENTER_LON, DEFAULT_RADIUS_NM
+from wakeline.functions.geo import DEFAULT_CENTER_LAT, DEFAULT_CENTER_LON, DEFAULT_RADIUS_NM, hilbert_index
 from wakeline.functions.text import glob_regex
 from wakeline.operators.areas import pings_per_area
 from wakeline.plans.encounters import EncounterAnalysis
 from wakeline.sources import reports as rep
-from wakeline.sources.sinks import PING_STORE_SCHEMA, read_ping_store, write_pings_by_file, write_table
+from wakeline.sources.sinks import PING_STORE_SCHEMA, ping_store, read_ping_store, write_table
+from wakeline.sources.snapshots import SnapshotTable
 from wakeline.sources.tables import (
-    path_exists,
     read_areas,
     read_positions,
     read_report_files,
@@ -101,6 +101,10 @@ def _file_report(ingest: ReportIngest) -> tuple[list, list]:
     return sorted(rejected), retention
 
 
+def _dataset(file_name: str) -> str:
+    """The name under which an export is stored."""
+    return re.sub(r"\.csv$", "", file_name)
+
 
 def ingest_reports(
     lines: DataFrame,
@@ -118,10 +122,9 @@ def ingest_reports(
     name with their missing columns (or, with ``strict``, raise
     :class:`MissingColumnsError`) and store nothing. Every other file's
     geofenced rows replace that file's dataset in ``store_dir``; rejected
-    lines go to ``quarantine_dir`` with their reason. Retention per file is
-    one aggregate over the parsed lines (a streaming pass with a small
-    shuffle); it is taken before the write because files that now store no
-    rows must have their earlier dataset replaced explicitly.
+    lines go to ``quarantine_dir`` with their reason. All datasets change in
+    one step, so readers never see half an ingest. Retention per file is one
+    aggregate over the parsed lines (a streaming pass with a small shuffle).
     """
     if pattern:
         lines = lines.filter(F.col("file_name").rlike(glob_regex(pattern)))
@@ -135,8 +138,8 @@ def ingest_reports(
         raise rep.MissingColumnsError(
             "; ".join(f"{name} lacks {', '.join(missing)}" for name, missing in rejected)
         )
-    emptied = [name for name, _ in rejected] + [r["file_name"] for r in retention if r["rows_after"] == 0]
-    write_pings_by_file(ingest.stored, store_dir, [re.sub(r"\.csv$", "", n) for n in emptied])
+    names = [name for name, _ in rejected] + [r["file_name"] for r in retention]
+    ping_store(lines.sparkSession, store_dir).replace(ingest.stored, map(_dataset, names))
     if quarantine_dir:
         write_table(ingest.quarantine, quarantine_dir)
     for r in sorted(retention, key=lambda r: r["file_name"]):
@@ -146,7 +149,12 @@ def ingest_reports(
 
 # One store for many areas ---------------------------------------------------------------
 
-AREA_STORE_SCHEMA = f"{PING_STORE_SCHEMA}, area_id bigint"
+AREA_STORE_SCHEMA = f"{PING_STORE_SCHEMA}, area_id bigint, area_file string"
+
+
+def area_store(spark: SparkSession, store_dir: str) -> SnapshotTable:
+    """The store of pings of many areas: one dataset, named by ``area_file``, per area and source file."""
+    return SnapshotTable(spark, store_dir, AREA_STORE_SCHEMA, "area_file", order=[hilbert_index()])
 
 
 def ingest_areas(lines: DataFrame, areas: DataFrame, store_dir: str, report=log.info) -> list:
@@ -168,39 +176,27 @@ def ingest_areas(lines: DataFrame, areas: DataFrame, store_dir: str, report=log.
         rep.source_file_of("file_name").alias("source_file"), *rep.REPORT_COLUMNS
     )
     pings = stored(pings, "valid-pings")  # parsed once, for the store and the counts
-    pings_per_area(pings, areas).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
-        "compression", "snappy").partitionBy("area_id", "source_file").parquet(store_dir)
     before = pings.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_before"))
     files = ingest.layout.select(rep.source_file_of("file_name").alias("source_file")).join(before, "source_file", "left")
     kept = pings_per_area(pings, areas).groupBy("area_id", "source_file").agg(F.count(F.lit(1)).alias("rows_after"))
     counts = {(r["area_id"], r["source_file"]): r["rows_after"] for r in kept.collect()}
     area_ids = [r[0] for r in areas.select("area_id").distinct().orderBy("area_id").collect()]
     retention = [(a, f, n or 0, counts.get((a, f), 0)) for f, n in sorted(files.collect()) for a in area_ids]
-    nothing = spark.createDataFrame([], PING_STORE_SCHEMA).drop("source_file")
+    rows = pings_per_area(pings, areas).withColumn("area_file", F.concat_ws(":", "area_id", "source_file"))
+    area_store(spark, store_dir).replace(rows, (f"{area}:{name}" for area, name, _, _ in retention))
     for area, name, rows_before, rows_after in retention:
-        folder = os.path.join(store_dir, f"area_id={area}", f"source_file={name}")
-        if not rows_after and path_exists(spark, folder):
-            nothing.write.mode("overwrite").parquet(folder)
         report(f"area {area}, {name}: {rows_before:,} -> {rows_after:,}")
     return retention
 
 
 def read_area_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The pings of all areas, with ``area_id``."""
-    pings = spark.read.schema(AREA_STORE_SCHEMA).option("basePath", store_dir).parquet(store_dir)
-    return pings.select("area_id", *rep.STORED_COLUMNS)
+    return area_store(spark, store_dir).read().select("area_id", *rep.STORED_COLUMNS)
 
 
 # Incremental ingest ---------------------------------------------------------------------
 
-COMMIT_LOG = "_committed_deliveries"
-
-
-def _committed(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    path = os.path.join(store_dir, COMMIT_LOG)
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+DELIVERY_SCHEMA = "file_name string, arrived_at timestamp, status string, committed_at timestamp"
 
 
 def apply_new_deliveries(
@@ -215,38 +211,35 @@ def apply_new_deliveries(
 
     ``deliveries`` lists (``file_name``, ``arrived_at``, ...). Deliveries that
     arrived after ``until`` (when given) wait for a later run. For every file
-    with a pending delivery its lines are ingested again and its dataset is
-    replaced in one dynamic-overwrite write, so a redelivery replaces, never
-    adds. Only after the write succeeds are the pending deliveries appended
-    to the commit log; a run stopped before that point simply redoes the
-    same idempotent write on restart, and a run with nothing pending writes
-    nothing. Files lacking required columns are reported and committed with
-    status ``rejected`` so they are not retried.
+    with a pending delivery its lines, and no others, are read and ingested
+    again. Their rows replace the file's dataset in the same step that records
+    the deliveries, so a run stopped at any point leaves the old rows and is
+    simply repeated, and a run with nothing pending writes nothing. Files
+    lacking required columns are reported and recorded with status
+    ``rejected`` so they are not retried.
     """
     spark = lines.sparkSession
-    pending = deliveries.select("file_name", "arrived_at")
+    store = ping_store(spark, store_dir)
+    pending = deliveries.select("file_name", "arrived_at").distinct()
     if until is not None:
         pending = pending.filter(F.col("arrived_at") <= F.lit(until))
-    done = _committed(spark, store_dir)
-    if done is not None:
-        pending = pending.join(done.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_anti")
-    pending = pending.distinct()
-    todo = pending.select("file_name").distinct()
-    if todo.limit(1).count() == 0:
+    done = store.applied(DELIVERY_SCHEMA)
+    # One short row per file delivered since the last run.
+    todo = pending.join(done, ["file_name", "arrived_at"], "left_anti").collect()
+    if not todo:
         report("no new deliveries")
-        return pending.limit(0)
-    ingest = ReportIngest(lines.join(todo, "file_name", "left_semi"), **area)
-    rejected_list, retention = _file_report(ingest)
-    rejected = dict(rejected_list)
-    for name, missing in rejected.items():
+        return done.limit(0)
+    names = sorted({row["file_name"] for row in todo})
+    ingest = ReportIngest(lines.filter(F.col("file_name").isin(names)), **area)
+    missing_columns = dict(ingest.layout.filter(~F.col("is_valid")).select("file_name", "missing_columns").collect())
+    for name, missing in sorted(missing_columns.items()):
         log.error("rejected %s: missing required columns %s", name, missing)
-    without_rows = [*rejected, *(r["file_name"] for r in retention if r["rows_after"] == 0)]
-    emptied = [re.sub(r"\.csv$", "", name) for name in without_rows]
-    write_pings_by_file(ingest.stored, store_dir, emptied)
-    status = F.when(F.col("file_name").isin(list(rejected) or [""]), "rejected").otherwise("stored")
-    committed = pending.withColumn("status", status).withColumn("committed_at", F.current_timestamp())
-    write_table(committed, os.path.join(store_dir, COMMIT_LOG), mode="append")
-    report(f"committed {committed.count()} deliveries")
+    now = datetime.now(timezone.utc)
+    committed = spark.createDataFrame(
+        [(*row, "rejected" if row["file_name"] in missing_columns else "stored", now) for row in todo], DELIVERY_SCHEMA
+    )
+    store.replace(ingest.stored, map(_dataset, names), committed)
+    report(f"committed {len(todo)} deliveries")
     return committed
 
 
@@ -321,8 +314,6 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
         apply_new_deliveries(lines, deliveries, store, until=middle)
     apply_new_deliveries(lines, deliveries, store)
     apply_new_deliveries(lines, deliveries, store)
-    if not path_exists(spark, os.path.join(store, COMMIT_LOG)):
-        return spark.createDataFrame([], ReportIngest(lines).stored.schema).select(*rep.STORED_COLUMNS)
     return read_ping_store(spark, store, rep.STORED_COLUMNS)
 
 

@@ -2,48 +2,41 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.geo import bounding_box, hilbert_index
+from wakeline.functions.text import glob_regex
+from wakeline.operators.geofence import geofence
+from wakeline.sources.snapshots import SnapshotTable
 
-def write_pings_by_file(rows: DataFrame, store_dir: str, emptied: list[str] | None = None) -> None:
-    """Stores pings as one Snappy Parquet dataset per ``source_file``.
 
-    Dynamic partition overwrite replaces exactly the files present in
-    ``rows`` and leaves every other file's dataset untouched. A file that
-    now yields no rows would keep its old dataset under dynamic overwrite,
-    so each name in ``emptied`` is overwritten with an empty dataset of the
-    same schema.
-    """
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("source_file")
-        .parquet(store_dir)
+PING_STORE_SCHEMA = """timestamp timestamp, mmsi bigint, latitude double, longitude double, sog double,
+    navigational_status string, name string, ship_type string, distance_from_center_nm double, source_file string"""
+
+
+def ping_store(spark: SparkSession, store_dir: str, rows_per_file: int = 5_000_000) -> SnapshotTable:
+    """The store of geofenced pings: one dataset per ``source_file``, each ordered along a Hilbert curve."""
+    return SnapshotTable(
+        spark, store_dir, PING_STORE_SCHEMA, "source_file", ["latitude", "longitude"], [hilbert_index()], rows_per_file
     )
-    if emptied:
-        spark = rows.sparkSession
-        empty = spark.createDataFrame([], rows.drop("source_file").schema)
-        for name in emptied:
-            empty.write.mode("overwrite").option("compression", "snappy").parquet(
-                os.path.join(store_dir, f"source_file={name}")
-            )
 
 
-PING_STORE_SCHEMA = """timestamp timestamp, mmsi bigint, latitude double, longitude double, sog double,
-    navigational_status string, name string, ship_type string, distance_from_center_nm double, source_file string"""
+def read_ping_store(spark: SparkSession, store_dir: str, columns: list[str], pattern: str = "*") -> DataFrame:
+    """The newest pings of all datasets whose name matches the glob ``pattern``; other datasets aren't opened."""
+    return ping_store(spark, store_dir).read(F.col("dataset").rlike(glob_regex(pattern))).select(*columns)
 
 
-def read_ping_store(spark, store_dir: str, columns: list[str]) -> DataFrame:
-    """Reads the per-file ping store back as one table (``source_file`` from the folder names).
+def read_pings_in_area(spark: SparkSession, store_dir: str, center_lat: float, center_lon: float, radius_nm: float) -> DataFrame:
+    """The stored pings within a circle, with their distance from its centre.
 
-    The stated schema keeps numeric file names as text and lets a store
-    without any ping be read.
+    Only files whose bounds overlap the circle's box are opened.
     """
-    return spark.read.schema(PING_STORE_SCHEMA).option("basePath", store_dir).parquet(store_dir).select(*columns)
+    lat_min, lat_max, lon_min, lon_max = bounding_box(center_lat, center_lon, radius_nm)
+    overlap = (F.col("least_latitude") <= lat_max) & (F.col("most_latitude") >= lat_min)
+    if lon_min is not None:
+        overlap &= (F.col("least_longitude") <= lon_max) & (F.col("most_longitude") >= lon_min)
+    return geofence(ping_store(spark, store_dir).read(overlap), center_lat, center_lon, radius_nm)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
