@@ -27,8 +27,8 @@ def test_long_words_are_summed_over_all_segmentations():
     table[0] = 0
     for word in ("a", "abcabcab", "abxcab" * 6):
         assert np.allclose(segmenter.log_probabilities([word], table)[word], segmenter._of_long_word(word, table))
-    total = {n: segmenter.log_probabilities(["abc" * n], table)["abc" * n] for n in (8, 12, 10_000)}
-    assert np.allclose((total[10_000] - total[12]) / 9_988, (total[12] - total[8]) / 4, rtol=0.01)
+    total = {n: segmenter.log_probabilities(["abc" * n], table)["abc" * n] for n in (100, 200, 5_000, 10_000)}
+    assert np.allclose((total[10_000] - total[5_000]) / 5_000, (total[200] - total[100]) / 100)
 
 
 def test_letters_beside_raised_digits_count(spark):
