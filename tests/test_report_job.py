@@ -1,7 +1,7 @@
 """The reporting job: stage counts, the top encounters, the event and its trajectory."""
 
 from tests.oracle import rows_of
-from wakeline.plans.encounters import _analysis, closest_encounter, run_encounter_report
+from wakeline.plans.encounters import EncounterAnalysis, _analysis, closest_encounter, run_encounter_report
 
 
 def test_report_logs_stages_and_returns_event(spark, sf001):
@@ -12,3 +12,10 @@ def test_report_logs_stages_and_returns_event(spark, sf001):
     assert lines[7] == "top encounters:" and len(lines) > 8
     assert rows_of(event) == rows_of(closest_encounter(spark, sf001))
     assert trajectory.count() > 0
+
+
+def test_counts_of_one_run_equal_the_funnel(spark, sf0001):
+    analysis = _analysis(spark, sf0001)
+    assert analysis.run() == {row["stage"]: row["n_rows"] for row in _analysis(spark, sf0001).funnel().collect()}
+    nothing = EncounterAnalysis(analysis.pings.limit(0))
+    assert set(nothing.run(keep_tracks=True).values()) == {0} and nothing.event.count() == 0

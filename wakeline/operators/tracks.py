@@ -14,7 +14,7 @@ than one chunk of one vessel.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -305,6 +305,7 @@ def denoise_tracks(
     keys: Sequence[str] = ("mmsi",),
     chunk_seconds: int = CHUNK_SECONDS,
     track_table: DataFrame | None = None,
+    watch: Callable[[DataFrame], DataFrame] = lambda steps: steps,
 ) -> DataFrame:
     """Removes GPS jumps and repeated times, then drops short tracks.
 
@@ -314,10 +315,10 @@ def denoise_tracks(
     or not it survives, so a single spike removes itself and the ping after
     it. Tracks with fewer than ``min_points`` input pings (counted before the
     gate) are dropped. The output keeps ``track_chunk`` and stays partitioned
-    by vessel and chunk.
+    by vessel and chunk. ``watch`` may observe the rows before any is dropped.
     """
-    steps = step_kinematics(df, keys=keys, chunk_seconds=chunk_seconds,
-                            track_count="_n_points", track_table=track_table)
+    steps = watch(step_kinematics(df, keys=keys, chunk_seconds=chunk_seconds,
+                                  track_count="_n_points", track_table=track_table))
     return (
         steps.filter(_speed_gate(steps, max_speed_knots) & (F.col("_n_points") >= min_points))
         .drop("_n_points", *_STEP_COLUMNS)
@@ -332,6 +333,7 @@ def clean_tracks(
     stationary_statuses: Sequence[str] = STATIONARY_STATUSES,
     keys: Sequence[str] = ("mmsi",),
     chunk_seconds: int = CHUNK_SECONDS,
+    watch: Callable[[DataFrame], DataFrame] = lambda steps: steps,
 ) -> DataFrame:
     """``denoise_tracks(moving_vessels(df))`` in a single pass over the rows.
 
@@ -339,11 +341,12 @@ def clean_tracks(
     per-vessel track window: the status filter (row-local) runs first, the
     window runs on the remaining rows, and the moving-vessel table is joined
     to the small per-chunk summary instead of the rows. The rows are
-    shuffled once, by vessel and time chunk.
+    shuffled once, by vessel and time chunk. ``watch`` may observe the rows of
+    moving vessels on their way.
     """
     movers = moving_vessel_ids(df, min_median_knots, keys)
     rows = _stationary_dropped(df, stationary_statuses)
-    return denoise_tracks(rows, max_speed_knots, min_points, keys, chunk_seconds, track_table=movers)
+    return denoise_tracks(rows, max_speed_knots, min_points, keys, chunk_seconds, movers, watch)
 
 
 def minute_snapshots(

@@ -9,11 +9,12 @@ stage as a lazy DataFrame; the functions at the bottom are the jobs.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import DEFAULT_CENTER_LAT, DEFAULT_CENTER_LON, DEFAULT_RADIUS_NM
@@ -22,13 +23,29 @@ from wakeline.operators import encounters as enc
 from wakeline.operators import proximity as prox
 from wakeline.operators import tracks as trk
 from wakeline.operators.geofence import geofence
-from wakeline.sources.tables import read_positions
+from wakeline.sources.tables import read_positions, shared_dir, stored
 
 log = logging.getLogger(__name__)
 
 GEOFENCED_COLUMNS = trk.PING_COLUMNS + ["received_at", "source_file", "distance_from_center_nm"]
 
 
+class StageCounts:
+    """Counts the rows of each stage while they pass by, so that no stage is computed again for its count."""
+
+    def __init__(self):
+        self.observations: dict[str, Observation] = {}
+
+    def watch(self, stage: str, rows: DataFrame) -> DataFrame:
+        self.observations[stage] = Observation(f"{stage}-{uuid.uuid4().hex}")
+        return rows.observe(self.observations[stage], F.count(F.lit(1)).alias("n_rows"))
+
+    def get(self) -> dict[str, int]:
+        """The counts, after an action; a stage that Spark could skip, for want of input, had no rows."""
+        # The Python property ``get`` fails on a skipped stage, the map behind it is then empty.
+        return {stage: observed._jo.getAsJava().get("n_rows") or 0 for stage, observed in self.observations.items()}
+
+
 @dataclass
 class EncounterAnalysis:
     """Every stage of the encounter analysis over a table of geofenced pings.
@@ -46,6 +63,10 @@ class EncounterAnalysis:
     max_pair_nm: float = prox.MAX_PAIR_NM
     min_pair_nm: float = prox.MIN_PAIR_NM
     box_deg: float = prox.PAIR_BOX_DEG
+    counts: StageCounts | None = None
+
+    def _watched(self, stage: str, rows: DataFrame) -> DataFrame:
+        return self.counts.watch(stage, rows) if self.counts else rows
 
     @property
     def keys(self) -> list[str]:
@@ -54,11 +75,12 @@ class EncounterAnalysis:
     @cached_property
     def filtered(self) -> DataFrame:
         cols = [*self.by, *trk.PING_COLUMNS]
-        pings = self.pings
+        pings = self._watched("loaded", self.pings)
         for column in ("name", "ship_type"):  # without ship types no vessel is a service vessel
             if column not in pings.columns:
                 pings = pings.withColumn(column, F.lit(None).cast("string"))
-        return trk.exclude_service_vessels(pings.select(*cols), self.ignored_ship_types)
+        kept = trk.exclude_service_vessels(pings.select(*cols), self.ignored_ship_types)
+        return self._watched("ship_type_filtered", kept)
 
     @cached_property
     def moving(self) -> DataFrame:
@@ -66,19 +88,22 @@ class EncounterAnalysis:
 
     @cached_property
     def denoised(self) -> DataFrame:
-        return trk.clean_tracks(
-            self.filtered, self.min_median_knots, self.max_speed_knots, self.min_points, keys=self.keys
+        clean = trk.clean_tracks(
+            self.filtered, self.min_median_knots, self.max_speed_knots, self.min_points, keys=self.keys,
+            watch=lambda rows: self._watched("moving", rows),
         )
+        return self._watched("denoised", clean)
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return trk.minute_snapshots(self.denoised, keys=self.keys)
+        return self._watched("snapshots", trk.minute_snapshots(self.denoised, keys=self.keys))
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return prox.proximity_candidates(
+        pairs = prox.proximity_candidates(
             self.snapshots, self.max_pair_nm, self.min_pair_nm, self.box_deg, by=self.by
         )
+        return self._watched("candidates", pairs)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -98,6 +123,19 @@ class EncounterAnalysis:
     def trajectory(self) -> DataFrame:
         return enc.event_trajectory(self.denoised, self.event, by=self.by)
 
+    def run(self, keep_tracks: bool = False) -> dict[str, int]:
+        """Computes the encounters once, keeps them for later steps, and returns every stage's row count.
+
+        With ``keep_tracks`` the denoised tracks are kept too, in the shared
+        checkpoint folder.
+        """
+        watched = replace(self, counts=StageCounts())
+        if keep_tracks:
+            shared_dir(self.pings.sparkSession, "encounter-report")  # sets the checkpoint folder
+            self.__dict__["denoised"] = watched.__dict__["denoised"] = watched.denoised.checkpoint()
+        self.__dict__["summary"] = stored(watched.summary, "encounter-summary")
+        return watched.counts.get() | {"encounters": self.summary.count()}
+
     def funnel(self) -> DataFrame:
         """Row counts per stage, in one job whose branches share their shuffles."""
         stages = [
@@ -128,6 +166,27 @@ def analyse_positions(positions: DataFrame, **params) -> EncounterAnalysis:
     return EncounterAnalysis(geofenced_positions(positions), **params)
 
 
+def report_top(encounters: DataFrame, report=log.info) -> None:
+    """Shows the closest encounters, or that there are none."""
+    top = enc.top_encounters(encounters).collect()
+    report("top encounters:")
+    for row in top:
+        report(
+            f"  {row['rank']:>2} {row['mmsi_1']} {row['name_1']} / {row['mmsi_2']} {row['name_2']}"
+            f"  n_events={row['n_events']} min_distance={row['min_distance']:.6f} nm"
+        )
+    if not top:
+        report("no proximity events found")
+
+
+def report_encounters(analysis: EncounterAnalysis, keep_tracks: bool = False, report=log.info) -> DataFrame:
+    """Runs the analysis once, reports its stage counts and top encounters, and returns the closest one."""
+    for stage, n_rows in analysis.run(keep_tracks).items():
+        report(f"{stage}: {n_rows:,} rows")
+    report_top(analysis.encounters, report)
+    return analysis.event
+
+
 def run_encounter_report(analysis: EncounterAnalysis, report=log.info):
     """Runs the analysis as the reporting job does and returns ``(event, trajectory)``.
 
@@ -137,24 +196,7 @@ def run_encounter_report(analysis: EncounterAnalysis, report=log.info):
     counts and the top encounters are reported on the way; with no candidate
     the event and trajectory are empty DataFrames, not an error.
     """
-    from wakeline.sources.tables import shared_dir
-
-    spark = analysis.pings.sparkSession
-    shared_dir(spark, "encounter-report")
-    denoised = analysis.denoised.checkpoint()
-    analysis.__dict__["denoised"] = denoised
-    for row in analysis.funnel().collect():
-        report(f"{row['stage']}: {row['n_rows']:,} rows")
-    top = analysis.top().collect()
-    report("top encounters:")
-    for row in top:
-        report(
-            f"  {row['rank']:>2} {row['mmsi_1']} {row['name_1']} / {row['mmsi_2']} {row['name_2']}"
-            f"  n_events={row['n_events']} min_distance={row['min_distance']:.6f} nm"
-        )
-    if not top:
-        report("no proximity events found")
-    return analysis.event, analysis.trajectory()
+    return report_encounters(analysis, keep_tracks=True, report=report), analysis.trajectory()
 
 
 # Jobs over a data folder -------------------------------------------------------------
@@ -236,8 +278,8 @@ def top_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closest_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest encounter between two moving vessels, as an eight-field report."""
-    return _analysis(spark, data_dir).event
+    """The closest encounter between two moving vessels, after a report of stage counts and the top 20."""
+    return report_encounters(_analysis(spark, data_dir))
 
 
 def event_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
