@@ -174,6 +174,14 @@ def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
     return simplify_tracks(_denoised(spark, data_dir))
 
 
+def smoothed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely position, speed and course at every ping of moving vessels, from tracks without GPS jumps."""
+    from wakeline.operators.smoothing import smooth_tracks
+    from wakeline.plans.encounters import iterative_spike_removal
+
+    return smooth_tracks(iterative_spike_removal(spark, data_dir))
+
+
 def interpolated_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of vessels that came within 0.1 NM: their closest approach, from interpolated tracks."""
     legs = track_legs(_denoised(spark, data_dir))
