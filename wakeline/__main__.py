@@ -15,6 +15,8 @@ import os
 
 from pyspark.sql import SparkSession
 
+from wakeline.functions.geo import DEFAULT_CENTER_LAT, DEFAULT_CENTER_LON, DEFAULT_RADIUS_NM
+
 
 def _session() -> SparkSession:
     spark = SparkSession.builder.appName("wakeline").getOrCreate()
@@ -31,9 +33,13 @@ def main(argv: list[str] | None = None) -> None:
     ing.add_argument("--store", required=True, help="output folder of the ping store")
     ing.add_argument("--quarantine", help="output folder for rejected lines")
     ing.add_argument("--pattern", default="aisdk-2021-12-*.csv", help="file-name glob to ingest")
+    ing.add_argument("--center-lat", type=float, default=DEFAULT_CENTER_LAT, help="latitude of the area's centre")
+    ing.add_argument("--center-lon", type=float, default=DEFAULT_CENTER_LON, help="longitude of the area's centre")
+    ing.add_argument("--radius", type=float, default=DEFAULT_RADIUS_NM, help="radius of the area in nautical miles")
     ing.add_argument("--strict", action="store_true", help="fail on files lacking required columns")
     rep = sub.add_parser("report", help="closest encounter, stage counts, top encounters and map")
     rep.add_argument("--store", help="ping store written by ingest")
+    rep.add_argument("--days", default="*", help="glob of the stored datasets to analyse, e.g. aisdk-2021-12-1*")
     rep.add_argument("--tables", help="folder with a typed positions table")
     rep.add_argument("--map", help="output folder for the GeoJSON map")
     args = parser.parse_args(argv)
@@ -47,7 +53,10 @@ def main(argv: list[str] | None = None) -> None:
         if bool(args.csv) == bool(args.lines):
             parser.error("give exactly one of --csv and --lines")
         lines = read_csv_exports(spark, args.csv) if args.csv else spark.read.parquet(args.lines)
-        ingest_reports(lines, args.store, pattern=args.pattern, quarantine_dir=args.quarantine, strict=args.strict)
+        ingest_reports(
+            lines, args.store, pattern=args.pattern, quarantine_dir=args.quarantine, strict=args.strict,
+            center_lat=args.center_lat, center_lon=args.center_lon, radius_nm=args.radius,
+        )
         return
 
     from wakeline.plans.encounters import EncounterAnalysis, analyse_positions, run_encounter_report, write_encounter_map
@@ -57,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     if bool(args.store) == bool(args.tables):
         parser.error("give exactly one of --store and --tables")
     if args.store:
-        analysis = EncounterAnalysis(read_ping_store(spark, args.store, reports.STORED_COLUMNS))
+        analysis = EncounterAnalysis(read_ping_store(spark, args.store, reports.STORED_COLUMNS, args.days))
     else:
         analysis = analyse_positions(spark.read.parquet(os.path.join(args.tables, "positions.parquet")))
     event, _ = run_encounter_report(analysis, report=logging.getLogger("wakeline").info)

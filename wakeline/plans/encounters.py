@@ -23,6 +23,8 @@ from wakeline.operators import encounters as enc
 from wakeline.operators import proximity as prox
 from wakeline.operators import tracks as trk
 from wakeline.operators.geofence import geofence
+from wakeline.sources.sinks import ping_store
+from wakeline.sources.snapshots import SnapshotTable
 from wakeline.sources.tables import read_positions, shared_dir, stored
 
 log = logging.getLogger(__name__)
@@ -410,23 +412,39 @@ def iterative_spike_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_spikes(_analysis(spark, data_dir).moving)
 
 
-def daily_encounter_runs(spark: SparkSession, data_dir: str, pattern: str = "*") -> DataFrame:
-    """The encounter analysis of every daily dataset by itself: its row counts and its closest encounter.
+def store_daily_pings(positions: DataFrame, store_dir: str) -> SnapshotTable:
+    """Stores the geofenced pings of typed reports, one dataset per ``source_file``, also for days without any.
 
-    Each ``source_file`` matching the glob ``pattern`` is analysed as if it
+    ``name`` and ``ship_type`` may be missing from ``positions`` and are then NULL.
+    """
+    pings = geofence(positions, DEFAULT_CENTER_LAT, DEFAULT_CENTER_LON, DEFAULT_RADIUS_NM)
+    for column in {"name", "ship_type"} - set(positions.columns):
+        pings = pings.withColumn(column, F.lit(None).cast("string"))
+    store = ping_store(positions.sparkSession, store_dir)
+    store.replace(pings, (row[0] for row in positions.select("source_file").distinct().collect()))
+    return store
+
+
+def analyse_days(store: SnapshotTable, pattern: str = "*") -> DataFrame:
+    """The encounter analysis of every stored day by itself: its row counts and its closest encounter.
+
+    Each dataset whose name matches the glob ``pattern`` is analysed as if it
     were the only one, so other days never change a day's row. Days without a
     candidate have NULL in the encounter's columns.
     """
-    positions = read_positions(spark, data_dir)
-    day = F.col("source_file")
-    positions = positions.filter(day.rlike(glob_regex(pattern)))
-    analysis = EncounterAnalysis(geofenced_positions(positions), by=("source_file",))
+    chosen = F.col("dataset").rlike(glob_regex(pattern))
+    analysis = EncounterAnalysis(store.read(chosen), by=("source_file",))
     stages = {
         "n_loaded": analysis.pings, "n_moving": analysis.moving, "n_denoised": analysis.denoised,
         "n_candidates": analysis.candidates,
     }
-    rows = positions.select("source_file").distinct()
+    rows = store.files().filter(chosen).select(F.col("dataset").alias("source_file")).distinct()
     for name, stage in stages.items():
         counts = stage.groupBy("source_file").agg(F.count(F.lit(1)).alias(name))
         rows = rows.join(counts, "source_file", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("long"))
     return rows.join(analysis.event, "source_file", "left").select("source_file", *stages, *enc.EVENT_COLUMNS)
+
+
+def daily_encounter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores every day's pings and analyses each day by itself."""
+    return analyse_days(store_daily_pings(read_positions(spark, data_dir), shared_dir(spark, "daily-pings")))
