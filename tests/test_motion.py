@@ -4,7 +4,9 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_NM
 from wakeline.operators.approach import closest_approach, collision_evidence, track_legs
@@ -115,3 +117,27 @@ def test_collision_courses_equal_every_second(spark):
     got = collision_courses(spark.createDataFrame(pings, PINGS)).collect()
     found = {(int(r.minute.replace(tzinfo=dt.timezone.utc).timestamp()), r.mmsi_1, r.mmsi_2): (r.seconds_to_closest, r.closest_distance_nm) for r in got}
     assert expected and found == expected
+
+
+def test_slowly_closing_courses_meet_at_the_exact_second(spark):
+    """Pairs on nearly the same course, each against a look at all of the next 600 seconds."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for pair in range(60):
+        course, sog = rng.uniform(0, 360), rng.uniform(5, 20)
+        for i, east in enumerate((0.0, rng.uniform(0.0031, 0.0036))):
+            rows.append((dt.datetime(2021, 12, 1, 10), 2 * pair + i, 50.0 + pair / 10, 14 + east, round(sog + i * 0.1, 1),
+                         float(round(course - i * rng.uniform(0, 2), 1) % 360), None))
+    pings = spark.createDataFrame(rows, "timestamp timestamp, mmsi long, latitude double, longitude double, sog double, cog double, heading long")
+    t, n_found = np.arange(1, 601), 0
+    for found in collision_courses(pings).filter(F.col("minute") == F.lit(dt.datetime(2021, 12, 1, 10))).collect():
+        places = []
+        for _, _, lat, lon, sog, cog, _ in (rows[found.mmsi_1], rows[found.mmsi_2]):
+            moved = sog * t / 3600 / 60.0405
+            places.append((np.radians(lat + moved * np.cos(np.radians(cog))),
+                           np.radians(lon + moved * np.sin(np.radians(cog)) / np.cos(np.radians(lat)))))
+        (la1, lo1), (la2, lo2) = places
+        a = np.sin((la2 - la1) / 2) ** 2 + np.cos(la1) * np.cos(la2) * np.sin((lo2 - lo1) / 2) ** 2
+        n_found += 1
+        assert found.seconds_to_closest == int(t[np.argmin(a)])
+    assert n_found > 5

@@ -96,7 +96,14 @@ def close_legs(legs: DataFrame, max_nm: float, by: Sequence[str] = ()) -> DataFr
     )
     m1, m2, first, last = (F.col(c) for c in ("motion_1", "motion_2", "lo", "hi"))
     pairs = _computed(pairs, "near", _nearest_moment(m1, m2, first, last))
-    # The plane gives the second to within one; the sphere decides between its neighbours.
-    seconds = [F.greatest(first, F.least(last, F.col("near") + i)) for i in (-1, 0, 1)]
-    closest = F.least(*[F.struct(distance_at(m1, m2, t).alias("distance_nm"), t.alias("t")) for t in seconds])
-    return _computed(pairs, "closest", closest).drop("near").filter(F.col("closest.distance_nm") <= float(max_nm))
+
+    def at(second: Column) -> Column:
+        t = F.greatest(first, F.least(last, second))
+        return F.struct(distance_at(m1, m2, t).alias("distance_nm"), t.alias("t"))
+
+    # The plane's scale is off a little, which hardly changes the distance but, for vessels that close in slowly,
+    # moves the second; the sphere decides, by ever smaller steps for as long as the distance falls.
+    found = _computed(pairs, "start", at(F.col("near"))).filter(F.col("start.distance_nm") <= float(max_nm) + SLACK_NM)
+    steps = F.array(*(F.lit(1 << i).cast("long") for i in reversed(range(SLICE_SECONDS.bit_length()))))
+    closest = F.aggregate(steps, F.col("start"), lambda best, step: F.least(best, at(best["t"] - step), at(best["t"] + step)))
+    return _computed(found, "closest", closest).drop("near", "start").filter(F.col("closest.distance_nm") <= float(max_nm))

@@ -257,8 +257,10 @@ def normalize_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: the required columns its header lacks, and whether it is valid."""
-    layout = _ingest(spark, data_dir).layout
-    return layout.select("file_name", "missing_columns", "is_valid")
+    layout = _ingest(spark, data_dir).layout.select("file_name", "missing_columns", "is_valid")
+    for name, missing in layout.filter(~F.col("is_valid")).drop("is_valid").collect():
+        log.error("%s lacks required columns %s", name, missing)
+    return layout
 
 
 def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
