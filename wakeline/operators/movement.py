@@ -47,11 +47,22 @@ def reporting_gaps(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFram
     )
 
 
-def voyages(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Splits each track at reporting gaps over ``gap_seconds`` and summarises each voyage."""
+def _voyage_steps(pings: DataFrame, gap_seconds: int) -> DataFrame:
     d = _steps(pings)
     d = d.withColumn("_starts", F.col("prev_timestamp").isNull() | (F.col("_gap") > gap_seconds))
-    d = with_running_count(d, "_starts", "voyage_no")
+    return with_running_count(d, "_starts", "voyage_no")
+
+
+def voyage_pings(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """The pings of each voyage: a vessel's track up to its next reporting gap over ``gap_seconds``."""
+    return _voyage_steps(pings, gap_seconds).select(
+        "mmsi", F.col("voyage_no").cast("int").alias("voyage_no"), "timestamp", "latitude", "longitude"
+    )
+
+
+def voyages(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Splits each track at reporting gaps over ``gap_seconds`` and summarises each voyage."""
+    d = _voyage_steps(pings, gap_seconds)
     first = F.min(F.struct("timestamp", "latitude", "longitude"))
     last = F.max(F.struct("timestamp", "latitude", "longitude"))
     agg = d.groupBy("mmsi", "voyage_no").agg(
