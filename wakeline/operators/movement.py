@@ -47,31 +47,29 @@ def reporting_gaps(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFram
     )
 
 
-def _voyage_steps(pings: DataFrame, gap_seconds: int) -> DataFrame:
+def voyage_pings(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """The pings of each voyage: a vessel's track up to its next reporting gap over ``gap_seconds``.
+
+    ``step_nm`` is the distance from the voyage's previous ping, NULL for its first.
+    """
     d = _steps(pings)
     d = d.withColumn("_starts", F.col("prev_timestamp").isNull() | (F.col("_gap") > gap_seconds))
-    return with_running_count(d, "_starts", "voyage_no")
-
-
-def voyage_pings(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """The pings of each voyage: a vessel's track up to its next reporting gap over ``gap_seconds``."""
-    return _voyage_steps(pings, gap_seconds).select(
-        "mmsi", F.col("voyage_no").cast("int").alias("voyage_no"), "timestamp", "latitude", "longitude"
+    return with_running_count(d, "_starts", "voyage_no").select(
+        "mmsi", F.col("voyage_no").cast("int").alias("voyage_no"), "timestamp", "latitude", "longitude",
+        F.when(~F.col("_starts"), F.col("_step_nm")).alias("step_nm"),
     )
 
 
-def voyages(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Splits each track at reporting gaps over ``gap_seconds`` and summarises each voyage."""
-    d = _voyage_steps(pings, gap_seconds)
+def summarise_voyages(pings: DataFrame) -> DataFrame:
+    """One row per voyage of :func:`voyage_pings`: its start, end, number of pings and length."""
     first = F.min(F.struct("timestamp", "latitude", "longitude"))
     last = F.max(F.struct("timestamp", "latitude", "longitude"))
-    agg = d.groupBy("mmsi", "voyage_no").agg(
+    agg = pings.groupBy("mmsi", "voyage_no").agg(
         first.alias("_a"), last.alias("_b"),
-        F.count(F.lit(1)).alias("n_pings"),
-        F.coalesce(F.sum(F.when(~F.col("_starts"), F.col("_step_nm"))), F.lit(0.0)).alias("distance_nm"),
+        F.count(F.lit(1)).alias("n_pings"), F.coalesce(F.sum("step_nm"), F.lit(0.0)).alias("distance_nm"),
     )
     return agg.select(
-        "mmsi", F.col("voyage_no").cast("int").alias("voyage_no"),
+        "mmsi", "voyage_no",
         F.col("_a.timestamp").alias("start_time"), F.col("_b.timestamp").alias("end_time"),
         F.col("_a.latitude").alias("start_latitude"), F.col("_a.longitude").alias("start_longitude"),
         F.col("_b.latitude").alias("end_latitude"), F.col("_b.longitude").alias("end_longitude"),
@@ -79,6 +77,11 @@ def voyages(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     )
 
 
+def voyages(pings: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Splits each track at reporting gaps over ``gap_seconds`` and summarises each voyage."""
+    return summarise_voyages(voyage_pings(pings, gap_seconds))
+
+
 def daily_distance(pings: DataFrame) -> DataFrame:
     """Distance sailed per vessel and UTC day; a step belongs to the day of its later ping."""
     d = _steps(pings)

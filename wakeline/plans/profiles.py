@@ -219,3 +219,14 @@ def route_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
     denoised = _denoised(spark, data_dir)
     return cluster_routes(voyage_paths(denoised, mov.voyages(denoised)))
+
+
+def similar_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of voyages that followed the same path within 0.5 NM: vessels in company, or on a regular run."""
+    from wakeline.operators.similar import similar_voyages as same_path
+
+    reports = read_positions(spark, data_dir).unionByName(
+        read_table(spark, data_dir, "liner_reports"), allowMissingColumns=True
+    )
+    pings = stored(mov.voyage_pings(analyse_positions(reports).denoised), "voyage-pings")
+    return same_path(pings, mov.summarise_voyages(pings))
