@@ -24,7 +24,7 @@ SIMPLIFY_TOLERANCE_NM = 0.05
 _CH = "_simplify_chunk"
 
 
-def _douglas_peucker(x: np.ndarray, y: np.ndarray, tol: float) -> np.ndarray:
+def douglas_peucker(x: np.ndarray, y: np.ndarray, tol: float) -> np.ndarray:
     n = len(x)
     keep = np.zeros(n, dtype=bool)
     if n == 0:
@@ -56,7 +56,7 @@ def _flush(rows: list, tol: float) -> list:
     lat = np.array([r[2] for r in rows])
     lon = np.array([r[3] for r in rows])
     lat0 = math.radians(float(lat.mean()))
-    keep = _douglas_peucker(lon * 60.0 * math.cos(lat0), lat * 60.0, tol)
+    keep = douglas_peucker(lon * 60.0 * math.cos(lat0), lat * 60.0, tol)
     return [r for r, k in zip(rows, keep) if k]
 
 

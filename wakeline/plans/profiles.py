@@ -14,7 +14,7 @@ from wakeline.operators.motion import close_legs
 from wakeline.operators.proximity import MAX_PAIR_NM
 from wakeline.operators.tracks import PING_COLUMNS, clean_tracks, exclude_service_vessels
 from wakeline.plans.encounters import _analysis, analyse_positions, geofence_positions, step_kinematics
-from wakeline.sources.sinks import write_table
+from wakeline.sources.sinks import write_map_tiles, write_table
 from wakeline.sources.tables import read_positions, read_table, shared_dir, stored
 
 
@@ -230,3 +230,14 @@ def similar_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pings = stored(mov.voyage_pings(analyse_positions(reports).denoised), "voyage-pings")
     return same_path(pings, mov.summarise_voyages(pings))
+
+
+def track_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All voyages as map tiles, thinned for each zoom level, written so that a viewer can load any one tile."""
+    from wakeline.operators.tiles import thin_voyages, track_tiles
+
+    lines = stored(thin_voyages(mov.voyage_pings(_denoised(spark, data_dir))), "thinned-lines")
+    out = shared_dir(spark, "map-tiles")
+    tiles = track_tiles(lines)
+    write_map_tiles(tiles, out)
+    return spark.read.schema(tiles.schema).parquet(out).select(*tiles.columns[:3], "mmsi", "voyage_no", "part_no", "points")

@@ -44,6 +44,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("compression", "snappy").parquet(path)
 
 
+def write_map_tiles(tiles: DataFrame, path: str) -> None:
+    """Writes map tiles in folders by zoom level and column, sorted by tile within each file.
+
+    Busy tiles are spread over several files.
+    """
+    tile = ["zoom", "tile_x", "tile_y"]
+    ordered = tiles.repartitionByRange(*tile, "mmsi", "voyage_no").sortWithinPartitions(*tile)
+    ordered.write.mode("overwrite").partitionBy("zoom", "tile_x").parquet(path)
+
+
+def read_map_tile(spark: SparkSession, path: str, zoom: int, tile_x: int, tile_y: int) -> DataFrame:
+    """The lines of one tile; opens only its folder and skips the blocks of other tiles there."""
+    column = spark.read.parquet(path).filter((F.col("zoom") == zoom) & (F.col("tile_x") == tile_x))
+    return column.filter(F.col("tile_y") == tile_y)
+
+
 def write_geojson_lines(features: DataFrame, out_dir: str) -> None:
     """Writes one GeoJSON Feature per line (newline-delimited GeoJSON).
 
