@@ -24,7 +24,7 @@ def _course() -> Column:
 
 def projected_courses(pings: DataFrame) -> DataFrame:
     """Per whole minute and vessel: its latest recent ping's course, held for ten minutes."""
-    d = pings.withColumns({"t0": epoch_seconds("timestamp"), "course": F.radians(_course())})
+    d = pings.withColumns({"t0": epoch_seconds("timestamp"), "course": _course()})
     d = d.filter(F.col("sog").isNotNull() & F.col("course").isNotNull())
     minutes = F.sequence(F.ceil(F.col("t0") / 60), F.floor((F.col("t0") + MAX_PING_AGE_SECONDS) / 60))
     latest = d.withColumn("m", F.explode(minutes)).groupBy("mmsi", "m").agg(
@@ -32,11 +32,13 @@ def projected_courses(pings: DataFrame) -> DataFrame:
     )
     p = F.col("p")
     degrees = p["sog"] / 3600.0 / NM_PER_DEGREE
+    course = F.radians(p["course"])
     start = F.col("m") * 60
     return latest.select(
         "mmsi", start.alias("minute"), (start + 1).alias("t_from"), (start + LOOK_AHEAD_SECONDS).alias("t_to"),
-        motion(p["t0"], p["latitude"], p["longitude"], degrees * F.cos(p["course"]),
-               degrees * F.sin(p["course"]) / F.cos(F.radians(p["latitude"]))).alias("motion"),
+        motion(p["t0"], p["latitude"], p["longitude"], degrees * F.cos(course),
+               degrees * F.sin(course) / F.cos(F.radians(p["latitude"]))).alias("motion"),
+        p["course"].alias("course"),
     )
 
 

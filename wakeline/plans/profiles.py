@@ -241,3 +241,13 @@ def track_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     tiles = track_tiles(lines)
     write_map_tiles(tiles, out)
     return spark.read.schema(tiles.schema).parquet(out).select(*tiles.columns[:3], "mmsi", "voyage_no", "part_no", "points")
+
+
+def encounter_situations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near misses: the kind of meeting, who had to give way, and how close the vessels really passed."""
+    from wakeline.operators.situations import encounter_situations as judge
+
+    reports = exclude_service_vessels(geofence(read_table(spark, data_dir, "course_reports")))
+    pings = stored(clean_tracks(reports), "course-pings")
+    meetings = stored(courses.collision_courses(pings), "collision-courses")
+    return judge(meetings, courses.projected_courses(pings), track_legs(pings))
