@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.operators import approach, courses
 from wakeline.operators import density as den
@@ -251,3 +252,20 @@ def encounter_situations(spark: SparkSession, data_dir: str) -> DataFrame:
     pings = stored(clean_tracks(reports), "course-pings")
     meetings = stored(courses.collision_courses(pings), "collision-courses")
     return judge(meetings, courses.projected_courses(pings), track_legs(pings))
+
+
+def harbour_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harbours and anchorages from where vessels lie still; also written as an areas table for the per-area jobs."""
+    from wakeline.operators import harbours
+
+    zones = stored(harbours.harbour_zones(stationary_periods(spark, data_dir)), "harbour-zones")
+    write_table(harbours.zones_as_areas(zones), shared_dir(spark, "harbour-areas"))
+    return zones
+
+
+def weekly_median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vessel's median speed per week (from Monday), merged from stored daily sketches."""
+    from wakeline.operators.speed_sketches import daily_speed_sketches, median_speeds
+
+    days = stored(daily_speed_sketches(_geofenced(spark, data_dir)), "speed-sketches")
+    return median_speeds(days, "mmsi", F.trunc("day", "week").alias("week"))
