@@ -58,20 +58,6 @@ def top_encounters(encounters: DataFrame, k: int = TOP_ENCOUNTERS) -> DataFrame:
     )
 
 
-def best_pairs(encounters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The winning id pair per group of ``by`` (one row overall when ``by`` is empty).
-
-    Smallest ``min_distance``, then most events, then ids and names ascending
-    with NULL names first.
-    """
-    key = F.struct(
-        F.col("min_distance"), (-F.col("n_events")).alias("neg_events"),
-        "mmsi_1", "mmsi_2", "name_1", "name_2",
-    )
-    best = encounters.groupBy(*by).agg(F.min(key).alias("_b"))
-    return best.select(*by, F.col("_b.mmsi_1").alias("mmsi_1"), F.col("_b.mmsi_2").alias("mmsi_2"))
-
-
 def _best_candidate_key():
     return F.struct("pair_distance_nm", "timestamp_1", *[c for c in EVENT_COLUMNS if c != "pair_distance_nm"])
 
