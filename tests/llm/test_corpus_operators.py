@@ -254,6 +254,23 @@ def test_top_matches_are_exact(spark, monkeypatch, scale):
     assert vector_search.top_matches(table.limit(0), table, 7).count() == 0
 
 
+def test_very_large_components_do_not_spoil_the_ranking(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    vectors = np.random.default_rng(5).integers(-(10**9), 10**9, (300, 16)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<long>")
+    found = vector_search.top_matches(table, table.filter("vec_id % 20 = 0"), 7).collect()
+    expected = set()
+    for q in range(0, 300, 20):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q)[:7]
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores, start=1)}
+    assert {tuple(r) for r in found} == expected
+
+
+def test_products_out_of_range_keep_their_side():
+    products = vector_search._products(np.array([[3 << 40, 3]]), np.array([[3 << 40, 0], [-(3 << 40), 5], [2, 5]]))
+    assert products.tolist() == [[vector_search.LARGEST, -vector_search.LARGEST, (6 << 40) + 15]]
+
+
 def test_repeated_rows_take_no_places(spark):
     rows = [(i, [i % 7, i % 11]) for i in range(60)]
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
