@@ -61,3 +61,17 @@ def test_iterative_rule_equals_sequential_scan(spark, sf001):
     pdf = moving.toPandas()
     want = {(m, pd.Timestamp(t), la, lo) for m, t, la, lo in _brute(pdf)}
     assert got == want
+
+
+def test_an_id_shared_by_two_vessels_needs_no_more_passes_for_a_longer_track(spark):
+    t0 = dt.datetime(2021, 12, 1)
+
+    def jobs(hours: int) -> int:
+        rows = [(t0 + dt.timedelta(minutes=5 * i + 2 * far), 9, 55.0 + far, 14.0, 5.0, "Under way", "X", "Cargo")
+                for i in range(12 * hours) for far in (0, 1)]
+        spark.sparkContext.setJobGroup(f"shared-id-{hours}", "an id shared by two vessels")
+        kept = iterative_spike_removal(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert len(kept) == 12 * hours and {r["latitude"] for r in kept} == {55.0}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"shared-id-{hours}"))
+
+    assert jobs(14) < jobs(4) + 10

@@ -1,106 +1,158 @@
 """Iterative GPS-spike removal: every ping is compared with the last *kept* ping.
 
 The rule is sequential along a track, which no window function expresses.
-Tracks are cut into time chunks that are scanned independently in
-``mapInPandas`` (rows of one chunk are contiguous in a sorted partition),
-each starting from an incoming state: the last kept ping before the chunk.
-Round 0 guesses that state (the last input ping before the chunk); every
-round derives the true incoming states from the previous round's output on
-a small per-chunk table, and rounds repeat until no incoming state changes.
-At that fixed point every chunk has been scanned from its true state, so the
-result equals a single sequential pass, while no vessel's track ever sits in
-one task. A stray spike rarely affects more than the next chunk, so two or
-three rounds are typical.
+Yet the ping kept after a given one never depends on those kept before it, so
+tracks are cut into time chunks that are followed independently:
+
+1. Every chunk lists its open ends, the pings with no successor inside it.
+2. Each open end is followed through the vessel's next chunk, to the open end
+   it leads to there; one that reaches nothing yet goes on to the chunk after.
+3. These short tables tell, from a vessel's first ping on, with which ping its
+   track enters every chunk, and from there each chunk knows what to keep.
+
+The result equals a single sequential pass, while no vessel's track ever sits
+in one task, and an id shared by many vessels needs no more passes than others.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wakeline.functions.geo import EARTH_RADIUS_NM
-from wakeline.operators.tracks import (
-    MAX_IMPLIED_SPEED_KNOTS,
-    MIN_TRACK_POINTS,
-    PING_COLUMNS,
-    TRACK_ORDER,
-    _order_cols,
-    _order_key,
-)
+from wakeline.operators.tracks import MAX_IMPLIED_SPEED_KNOTS, MIN_TRACK_POINTS, PING_COLUMNS, TRACK_ORDER, _order_cols
+from wakeline.sources.tables import stored
 
 SPIKE_CHUNK_SECONDS = 3600
 _CH = "_spike_chunk"
-_STATE = ["_in_t", "_in_lat", "_in_lon"]
-
-
-def _haversine_nm(lat1, lon1, lat2, lon2) -> float:
-    p1, p2 = math.radians(lat1), math.radians(lat2)
-    a = math.sin((p2 - p1) / 2.0) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(
-        (math.radians(lon2) - math.radians(lon1)) / 2.0) ** 2
-    a = min(a, 1.0)
-    return math.atan2(math.sqrt(a), math.sqrt(1.0 - a)) * 2.0 * EARTH_RADIUS_NM
-
-
-def _scanner(max_knots: float):
-    def scan(batches):
-        key, last = None, None
-        for pdf in batches:
-            n = len(pdf)
-            keep = np.zeros(n, dtype=bool)
-            mm, ch = pdf["mmsi"].to_numpy(), pdf[_CH].to_numpy()
-            ts = pdf["timestamp"].astype("int64").to_numpy() // 1_000_000_000
-            lat, lon = pdf["latitude"].to_numpy(), pdf["longitude"].to_numpy()
-            in_t = pdf["_in_t"]
-            in_ok = in_t.notna().to_numpy()
-            in_s = in_t.astype("int64").to_numpy() // 1_000_000_000
-            in_lat, in_lon = pdf["_in_lat"].to_numpy(), pdf["_in_lon"].to_numpy()
-            for i in range(n):
-                k = (mm[i], ch[i])
-                if k != key:
-                    key = k
-                    last = (in_s[i], in_lat[i], in_lon[i]) if in_ok[i] else None
-                if last is None:
-                    keep[i], last = True, (ts[i], lat[i], lon[i])
-                    continue
-                dt = ts[i] - last[0]
-                if dt > 0 and _haversine_nm(last[1], last[2], lat[i], lon[i]) / (dt / 3600.0) <= max_knots:
-                    keep[i], last = True, (ts[i], lat[i], lon[i])
-            out = pdf.copy()
-            out["_keep"] = keep
-            yield out
-    return scan
-
-
-def _scan(rows: DataFrame, incoming: DataFrame, max_knots: float) -> DataFrame:
-    joined = rows.join(incoming, ["mmsi", _CH], "left")
-    ordered = joined.repartition("mmsi", _CH).sortWithinPartitions("mmsi", _CH, *_order_cols(TRACK_ORDER))
-    schema = T.StructType([*ordered.schema.fields, T.StructField("_keep", T.BooleanType())])
-    return ordered.mapInPandas(_scanner(max_knots), schema)
-
-
-def _incoming_from(tails: DataFrame) -> DataFrame:
-    """Per chunk: the tail state of the previous non-empty chunk of the same vessel."""
-    prev = F.lag("_tail").over(Window.partitionBy("mmsi").orderBy(_CH))
-    return tails.select("mmsi", _CH, prev.alias("_p")).select(
-        "mmsi", _CH, F.col("_p.t").alias("_in_t"), F.col("_p.lat").alias("_in_lat"), F.col("_p.lon").alias("_in_lon")
-    )
-
-
-def _outgoing(scanned: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per chunk: the last kept ping, or the incoming state when the chunk kept none."""
-    state = F.struct(F.col("timestamp").alias("t"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    kept_tail = scanned.filter("_keep").groupBy("mmsi", _CH).agg(F.max_by(state, _order_key(TRACK_ORDER)).alias("_kept"))
-    carried = F.struct(F.col("_in_t").alias("t"), F.col("_in_lat").alias("lat"), F.col("_in_lon").alias("lon"))
-    return incoming.join(kept_tail, ["mmsi", _CH], "left").select(
-        "mmsi", _CH,
-        F.when(F.col("_kept").isNotNull(), F.col("_kept")).otherwise(F.when(F.col("_in_t").isNotNull(), carried))
-        .alias("_tail"),
-    )
+_FIX = ["_second", "latitude", "longitude"]
+_FIX_TYPES = "_second long, latitude double, longitude double"
+#: Distances computed at once.
+_AT_ONCE = 1 << 18
+
+
+def _whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows in tables that split no chunk of a vessel, with the first row of every chunk."""
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+        if not rows.num_rows:
+            continue
+        new = (np.diff(rows["mmsi"].to_numpy()) != 0) | (np.diff(rows[_CH].to_numpy()) != 0)
+        starts = np.concatenate([[0], np.flatnonzero(new) + 1])
+        waiting = rows.slice(starts[-1])
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]), starts[:-1]
+    if waiting is not None:
+        yield waiting, np.array([0])
+
+
+def _successors(rows: pa.Table, starts: np.ndarray, max_knots: float) -> np.ndarray:
+    """Per row: the first later ping of its chunk within reach at ``max_knots``, or -1.
+
+    Rows with ``_enters`` are pings of earlier chunks, which nothing leads to.
+    """
+    n = rows.num_rows
+    second, is_ping = rows["_second"].to_numpy(), ~rows["_enters"].to_numpy()
+    lat, lon = (np.radians(rows[c].to_numpy()) for c in ("latitude", "longitude"))
+    cos_lat = np.cos(lat)
+    end = np.repeat(np.append(starts[1:], n), np.diff(np.append(starts, n)))
+    found = np.full(n, -1)
+    seeking, skipped, width = np.flatnonzero(np.arange(n) + 1 < end), 1, 1
+    while seeking.size:
+        i, j = seeking[:, None], seeking[:, None] + np.arange(skipped, skipped + width)
+        inside = j < end[i]
+        j = np.minimum(j, n - 1)
+        hours = (second[j] - second[i]) / 3600.0
+        a = np.sin((lat[j] - lat[i]) / 2.0) ** 2 + cos_lat[i] * cos_lat[j] * np.sin((lon[j] - lon[i]) / 2.0) ** 2
+        a = np.minimum(a, 1.0)
+        distance = np.arctan2(np.sqrt(a), np.sqrt(1.0 - a)) * 2.0 * EARTH_RADIUS_NM
+        near = inside & is_ping[j] & (hours > 0) & (distance <= max_knots * hours)
+        hit = near.any(axis=1)
+        found[seeking[hit]] = j[hit, near[hit].argmax(axis=1)]
+        skipped += width
+        seeking = seeking[~hit & (seeking + skipped < end[seeking])]
+        width = max(1, min(2 * width, _AT_ONCE // max(seeking.size, 1)))
+    return found
+
+
+def _ends(successors: np.ndarray) -> np.ndarray:
+    """Per row: the last row of the chain that starts with it."""
+    ends = np.where(successors < 0, np.arange(len(successors)), successors)
+    while (further := ends[ends]).tolist() != ends.tolist():
+        ends = further
+    return ends
+
+
+def _sorted_chunks(rows: DataFrame, entering: DataFrame | None = None, order=_FIX) -> DataFrame:
+    rows = rows.withColumn("_enters", F.lit(False))
+    if entering is not None:
+        rows = rows.unionByName(entering.withColumn("_enters", F.lit(True)), allowMissingColumns=True)
+    return rows.repartition("mmsi", _CH).sortWithinPartitions("mmsi", _CH, F.desc("_enters"), *_order_cols(order))
+
+
+def _open_ends(fixes: DataFrame, max_knots: float) -> DataFrame:
+    """The pings of every chunk without a successor in it; ``_first`` marks the one its first ping leads to."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _whole_chunks(batches):
+            successors = _successors(rows, starts, max_knots)
+            first = np.zeros(rows.num_rows, dtype=bool)
+            first[_ends(successors)[starts]] = True
+            rows = rows.select(["mmsi", _CH, *_FIX]).append_column("_first", pa.array(first))
+            yield from rows.filter(pa.array(successors < 0)).to_batches()
+
+    return _sorted_chunks(fixes).mapInArrow(find, f"mmsi long, {_CH} long, {_FIX_TYPES}, _first boolean")
+
+
+def _followed(fixes: DataFrame, entering: DataFrame, max_knots: float) -> DataFrame:
+    """Where each entering ping leads to in its chunk: ``_to``, itself if it reaches nothing there."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _whole_chunks(batches):
+            ends = _ends(_successors(rows, starts, max_knots))
+            enters = np.flatnonzero(rows["_enters"].to_numpy())
+            out = rows.select(["mmsi", _CH, *_FIX]).take(enters)
+            for name, column in zip(_FIX, rows.select(_FIX).take(ends[enters]).columns):
+                out = out.append_column(f"_to_{name}", column)
+            yield from out.to_batches()
+
+    types = f"mmsi long, {_CH} long, {_FIX_TYPES}, _to__second long, _to_latitude double, _to_longitude double"
+    return _sorted_chunks(fixes, entering).mapInArrow(follow, types)
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Picks, chunk by chunk, the step that starts where the vessel's track has got to."""
+    vessel = chunk = at = None
+    for batch in batches:
+        picked = []
+        columns = (batch.column(i).to_pylist() for i in range(batch.num_columns))
+        for i, (mmsi, ch, *fix, to_second, to_lat, to_lon) in enumerate(zip(*columns)):
+            if mmsi != vessel:  # a vessel's first step has no start
+                vessel, chunk, at = mmsi, ch, [to_second, to_lat, to_lon]
+            elif ch != chunk and fix == at:
+                picked.append(i)
+                chunk, at = ch, [to_second, to_lat, to_lon]
+        yield batch.select(["mmsi", _CH, *_FIX]).take(pa.array(picked, pa.int64()))
+
+
+def _keeper(max_knots: float):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _whole_chunks(batches):
+            successors = _successors(rows, starts, max_knots).tolist()
+            kept = np.zeros(rows.num_rows, dtype=bool)
+            for i in starts.tolist():
+                while i >= 0:
+                    kept[i] = True
+                    i = successors[i]
+            kept &= ~rows["_enters"].to_numpy()
+            yield from rows.select(PING_COLUMNS).filter(pa.array(kept)).to_batches()
+    return keep
 
 
 def iterative_spike_removal(
@@ -113,32 +165,36 @@ def iterative_spike_removal(
 
     A ping is kept when its time is after the last kept ping's and the
     haversine distance from it over the elapsed hours is at most the limit.
-    Vessels with fewer than ``min_points`` input pings are dropped. After one
-    full scan, each round rescans only the chunks whose incoming state
-    changed, until none does; a last full scan from the settled states gives the result. The
-    small per-chunk state tables are checkpointed to the shared checkpoint
-    folder every round.
+    Vessels with fewer than ``min_points`` input pings are dropped. The pings
+    and the short tables between the steps are stored in the shared
+    checkpoint folder.
     """
-    rows = df.select(*PING_COLUMNS).withColumn(_CH, F.floor(F.unix_seconds("timestamp") / chunk_seconds).cast("long"))
+    second = F.unix_seconds("timestamp")
+    rows = df.select(*PING_COLUMNS, second.alias("_second"), F.floor(second / chunk_seconds).cast("long").alias(_CH))
+    rows = stored(rows, "track-pings")
     # Track lengths reach the rows by vessel and chunk, so that a vessel with very many reports stays spread.
-    chunks = rows.groupBy("mmsi", _CH).agg(F.count(F.lit(1)).alias("_n"))
-    lengths = chunks.withColumn("_n", F.sum("_n").over(Window.partitionBy("mmsi")))
-    long_enough = lengths.filter(F.col("_n") >= min_points).select("mmsi", _CH).repartition("mmsi", _CH)
-    rows = rows.join(long_enough, ["mmsi", _CH], "left_semi")
-    state = F.struct(F.col("timestamp").alias("t"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    guess = rows.groupBy("mmsi", _CH).agg(F.max_by(state, _order_key(TRACK_ORDER)).alias("_tail"))
-    incoming = _incoming_from(guess).checkpoint()
-    tails = _outgoing(_scan(rows, incoming, max_speed_knots), incoming).checkpoint()
-    while True:
-        updated = _incoming_from(tails).checkpoint()
-        changed = updated.alias("u").join(incoming.alias("i"), ["mmsi", _CH]).filter(
-            ~F.col("u._in_t").eqNullSafe(F.col("i._in_t"))
-            | ~F.col("u._in_lat").eqNullSafe(F.col("i._in_lat"))
-            | ~F.col("u._in_lon").eqNullSafe(F.col("i._in_lon"))
-        ).select("mmsi", _CH)
-        if changed.limit(1).count() == 0:
-            return _scan(rows, incoming, max_speed_knots).filter("_keep").select(*PING_COLUMNS)
-        redo = updated.join(changed, ["mmsi", _CH], "left_semi")
-        fresh = _outgoing(_scan(rows.join(changed, ["mmsi", _CH], "left_semi"), redo, max_speed_knots), redo)
-        tails = tails.join(changed, ["mmsi", _CH], "left_anti").unionByName(fresh).checkpoint()
-        incoming = updated
+    by_vessel = Window.partitionBy("mmsi")
+    chunks = rows.groupBy("mmsi", _CH).agg(F.count(F.lit(1)).alias("_n")).select(
+        "mmsi", _CH, F.sum("_n").over(by_vessel).alias("_n"), F.lead(_CH).over(by_vessel.orderBy(_CH)).alias("_next")
+    )
+    chunks = stored(chunks.filter(F.col("_n") >= min_points).drop("_n"), "track-chunks")
+    rows = rows.join(chunks.select("mmsi", _CH).repartition("mmsi", _CH), ["mmsi", _CH], "left_semi")
+    fixes = rows.select("mmsi", _CH, *_FIX)
+
+    def moved_on(ends: DataFrame) -> DataFrame:
+        onward = ends.join(chunks.filter("_next is not null"), ["mmsi", _CH])
+        return onward.select("mmsi", F.col("_next").alias(_CH), *_FIX)
+
+    ends = stored(_open_ends(fixes, max_speed_knots), "open-ends")
+    steps = ends.filter("_first").select("mmsi", _CH, *(F.lit(None).cast(ends.schema[c].dataType).alias(c) for c in _FIX),
+                                         *(F.col(c).alias(f"_to_{c}") for c in _FIX))
+    entering = moved_on(ends).distinct()
+    while not entering.isEmpty():
+        near = fixes.join(entering.select("mmsi", _CH).distinct(), ["mmsi", _CH], "left_semi")
+        followed = stored(_followed(near, entering, max_speed_knots), "followed-ends")
+        steps = steps.unionByName(followed)
+        entering = moved_on(followed.filter("_to__second = _second"))
+    entries = steps.repartition("mmsi").sortWithinPartitions("mmsi", _CH).mapInArrow(
+        _entries, f"mmsi long, {_CH} long, {_FIX_TYPES}"
+    )
+    return _sorted_chunks(rows, entries, TRACK_ORDER).mapInArrow(_keeper(max_speed_knots), df.select(*PING_COLUMNS).schema)
