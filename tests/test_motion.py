@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import EARTH_RADIUS_NM
 from wakeline.operators.approach import closest_approach, collision_evidence, track_legs
 from wakeline.operators.courses import collision_courses
-from wakeline.operators.motion import close_legs
+from wakeline.operators.motion import close_legs, motion
 
 T0 = dt.datetime(2021, 12, 1, 6, 0, 0)
 EPOCH = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
@@ -141,3 +141,15 @@ def test_slowly_closing_courses_meet_at_the_exact_second(spark):
         n_found += 1
         assert found.seconds_to_closest == int(t[np.argmin(a)])
     assert n_found > 5
+
+
+def test_distances_of_many_pairs_are_not_computed_one_by_one(spark):
+    lane = spark.range(3).select(
+        F.col("id").alias("mmsi"), F.lit(0).cast("long").alias("t_from"), F.lit(59).cast("long").alias("t_to"),
+        motion(F.lit(0).cast("long"), F.lit(55.0), F.lit(14.0) + F.col("id") * 1e-3, F.lit(0.0), F.col("id") * -2e-5).alias("motion"),
+    )
+    close = close_legs(lane, 0.1)
+    plan = close._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan and "MapInArrow" in plan
+    moments = {(r.mmsi_1, r.mmsi_2, r.lo): r.closest.t for r in close.collect()}
+    assert moments[0, 1, 30] == 50 and moments[0, 2, 30] == 50 and moments[0, 1, 0] == 29

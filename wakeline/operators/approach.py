@@ -62,7 +62,11 @@ def first_contacts(meetings: DataFrame, approaches: DataFrame) -> DataFrame:
     """Per pair of ``approaches``: the first second within ``CONTACT_MARGIN_NM`` of its smallest distance."""
     limit = F.col("cpa_distance_nm") + CONTACT_MARGIN_NM
     near = meetings.join(approaches.select("mmsi_1", "mmsi_2", "cpa_distance_nm"), ["mmsi_1", "mmsi_2"])
-    seconds = near.filter(F.col("closest.distance_nm") <= limit).withColumn("t", F.explode(F.sequence("lo", "hi")))
+    near = near.filter(F.col("closest.distance_nm") <= limit)
+    # The vessels are in contact at each of these closest seconds, so nothing after the first of them matters.
+    known = near.groupBy("mmsi_1", "mmsi_2").agg(F.min("closest.t").alias("known"))
+    near = near.join(known, ["mmsi_1", "mmsi_2"]).filter(F.col("lo") <= F.col("known"))
+    seconds = near.withColumn("t", F.explode(F.sequence("lo", F.least("hi", "known"))))
     seconds = seconds.withColumn("d", distance_at(F.col("motion_1"), F.col("motion_2"), F.col("t")))
     first = seconds.filter(F.col("d") <= limit).groupBy("mmsi_1", "mmsi_2", "cpa_distance_nm").agg(
         F.min(F.struct("t", "d")).alias("c")

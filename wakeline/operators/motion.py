@@ -10,10 +10,13 @@ join: neither slow reporters nor cell edges lose a pair.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wakeline.functions.geo import EARTH_RADIUS_NM, haversine_nm
 
@@ -54,22 +57,38 @@ def _cartesian(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return r * F.cos(phi) * F.cos(lmb), r * F.cos(phi) * F.sin(lmb), r * F.sin(phi)
 
 
-def _nearest_moment(m1: Column, m2: Column, lo: Column, hi: Column) -> Column:
-    """The whole second between ``lo`` and ``hi`` of the smallest distance in the plane."""
-    (lat1, lon1), (lat2, lon2) = position_at(m1, lo), position_at(m2, lo)
-    shrink = F.cos(F.radians((lat1 + lat2) / 2.0))
-    gap = lon2 - lon1
-    x = (gap - F.round(gap / 360.0) * 360.0) * shrink
-    y = lat2 - lat1
-    vx, vy = (m2["lon_rate"] - m1["lon_rate"]) * shrink, m2["lat_rate"] - m1["lat_rate"]
-    speed2 = vx * vx + vy * vy
-    wait = F.when(speed2 > 0, -(x * vx + y * vy) / speed2).otherwise(0.0)
-    return F.greatest(F.lit(0.0), F.least(F.round(wait), (hi - lo).cast("double"))).cast("long") + lo
+def _closest(pairs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest distance of every pair between its seconds ``lo`` and ``hi``, and the first second of it."""
+    first, last = (pairs[c].to_numpy() for c in ("lo", "hi"))
+    sides = [{f: pairs[c].field(f).to_numpy() for f in ("t0", "lat", "lon", "lat_rate", "lon_rate")} for c in ("motion_1", "motion_2")]
 
+    def places(second: np.ndarray) -> list[np.ndarray]:
+        return [m[c] + (second - m["t0"]) * m[f"{c}_rate"] for m in sides for c in ("lat", "lon")]
 
-def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Adds a column whose value later steps read instead of computing it anew at every use."""
-    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+    def distance(second: np.ndarray) -> np.ndarray:
+        lat1, lon1, lat2, lon2 = map(np.radians, places(second))
+        a = np.sin((lat2 - lat1) / 2.0) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2.0) ** 2
+        a = np.minimum(a, 1.0)
+        return np.arctan2(np.sqrt(a), np.sqrt(1.0 - a)) * 2.0 * EARTH_RADIUS_NM
+
+    lat1, lon1, lat2, lon2 = places(first)
+    one, two = sides
+    shrink, gap = np.cos(np.radians((lat1 + lat2) / 2.0)), lon2 - lon1
+    x, y = (gap - np.round(gap / 360.0) * 360.0) * shrink, lat2 - lat1
+    vx, vy = (two["lon_rate"] - one["lon_rate"]) * shrink, two["lat_rate"] - one["lat_rate"]
+    speed2 = vx * vx + vy * vy
+    wait = np.where(speed2 > 0, -(x * vx + y * vy) / np.where(speed2 > 0, speed2, 1.0), 0.0)
+    best = first + np.clip(np.floor(wait + 0.5), 0, last - first).astype(np.int64)
+    nearest = distance(best)
+    # The plane's scale is off a little, which hardly changes the distance but, for vessels that close in slowly,
+    # moves the second; the sphere decides, by ever smaller steps for as long as the distance falls.
+    for step in (1 << i for i in reversed(range(SLICE_SECONDS.bit_length()))):
+        middle = best
+        for second in (np.maximum(middle - step, first), np.minimum(middle + step, last)):
+            there = distance(second)
+            better = (there < nearest) | ((there == nearest) & (second < best))
+            nearest, best = np.where(better, there, nearest), np.where(better, second, best)
+    return nearest, best
 
 
 def close_legs(legs: DataFrame, max_nm: float, by: Sequence[str] = ()) -> DataFrame:
@@ -94,16 +113,12 @@ def close_legs(legs: DataFrame, max_nm: float, by: Sequence[str] = ()) -> DataFr
         *[F.col(f"a.{k}") for k in by], F.col("a.mmsi").alias("mmsi_1"), F.col("b.mmsi").alias("mmsi_2"),
         F.col("a.motion").alias("motion_1"), F.col("b.motion").alias("motion_2"), lo.alias("lo"), hi.alias("hi"),
     )
-    m1, m2, first, last = (F.col(c) for c in ("motion_1", "motion_2", "lo", "hi"))
-    pairs = _computed(pairs, "near", _nearest_moment(m1, m2, first, last))
 
-    def at(second: Column) -> Column:
-        t = F.greatest(first, F.least(last, second))
-        return F.struct(distance_at(m1, m2, t).alias("distance_nm"), t.alias("t"))
+    def within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distance, second = _closest(batch)
+            closest = pa.StructArray.from_arrays([pa.array(distance), pa.array(second)], ["distance_nm", "t"])
+            yield batch.append_column("closest", closest).filter(pa.array(distance <= max_nm))
 
-    # The plane's scale is off a little, which hardly changes the distance but, for vessels that close in slowly,
-    # moves the second; the sphere decides, by ever smaller steps for as long as the distance falls.
-    found = _computed(pairs, "start", at(F.col("near"))).filter(F.col("start.distance_nm") <= float(max_nm) + SLACK_NM)
-    steps = F.array(*(F.lit(1 << i).cast("long") for i in reversed(range(SLICE_SECONDS.bit_length()))))
-    closest = F.aggregate(steps, F.col("start"), lambda best, step: F.least(best, at(best["t"] - step), at(best["t"] + step)))
-    return _computed(found, "closest", closest).drop("near", "start").filter(F.col("closest.distance_nm") <= float(max_nm))
+    closest = T.StructType().add("distance_nm", "double").add("t", "long")
+    return pairs.mapInArrow(within_reach, T.StructType([*pairs.schema, T.StructField("closest", closest)]))
