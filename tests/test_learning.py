@@ -44,3 +44,18 @@ def test_outputs_cover_unlabelled_rows(spark, sf001):
     assert types.filter((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
     status = profiles.stationary_status_classifier(spark, sf001)
     assert status.count() == _geofenced(spark, sf001).filter(learning.status_label().isNull()).count()
+
+
+def test_the_forest_learns_from_equal_reports_by_their_number(spark):
+    from pyspark.ml.feature import Bucketizer
+
+    # Reports made up for the test: two kinds, the first of them very common.
+    kinds = [(0.0, "stationary"), (9.0, "moving")]
+    rows = spark.range(1010).select((F.col("id") >= 1000).cast("int").alias("kind"))
+    rows = rows.join(spark.createDataFrame([(i, speed, state) for i, (speed, state) in enumerate(kinds)], "kind int, speed double, state string"), "kind")
+    features = rows.select("state", *[(F.lit(0.0) if c.endswith("_missing") else F.col("speed")).alias(c) for c in learning.REPORT_FEATURES])
+    measured = [c for c in learning.REPORT_FEATURES if not c.endswith("_missing")]
+    ranges = Bucketizer(inputCols=measured, outputCols=[f"{c}_range" for c in measured],
+                        splitsArray=[[-float("inf"), 1.0, float("inf")]] * len(measured))
+    counts = learning.counted_reports(features, ranges).select("state", "n_reports").collect()
+    assert sorted(map(tuple, counts)) == [("moving", 10.0), ("stationary", 1000.0)]

@@ -2,7 +2,9 @@
 
 Features are aggregated with Spark (per vessel, or per report from its track
 neighbourhood) and the models are Spark MLlib random forests, so training
-and scoring are distributed like every other step.
+and scoring are distributed like every other step. Reports are many but alike:
+trees only tell apart a few dozen values of a feature, so reports that agree in
+all of them are learned from together, by their number.
 """
 
 from __future__ import annotations
@@ -10,15 +12,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, IndexToString, QuantileDiscretizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import DEFAULT_CENTER_LAT, epoch_seconds
 from wakeline.operators.tracks import STATIONARY_STATUSES, step_kinematics, with_previous
+from wakeline.sources.tables import stored
 
 # Ship-type labels that carry no information about the vessel.
 UNINFORMATIVE_TYPES = ["undefined", "other"]
@@ -83,11 +86,13 @@ def vessel_features(pings: DataFrame) -> DataFrame:
     return f.withColumn("pings_per_hour", F.col("n_pings") / F.greatest(F.col("span_hours"), F.lit(1.0 / 60)))
 
 
-def _forest(features: list[str], label_col: str, seed: int, trees: int = 200, depth: int = 6) -> Pipeline:
+def _forest(features: list[str], label_col: str, seed: int, trees: int = 200, depth: int = 6,
+            weight_col: str = "") -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="keep"),
         VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep"),
-        RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=depth, seed=seed),
+        RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=depth, seed=seed,
+                               weightCol=weight_col),
     ])
 
 
@@ -119,6 +124,9 @@ def infer_ship_types(pings: DataFrame, seed: int = 7) -> DataFrame:
 REPORT_FEATURES = [
     "sog_f", "sog_missing", "implied_f", "implied_missing", "delta_f", "step_f", "prev_sog_f", "next_sog_f",
 ]
+# Ranges into which a measured feature is cut, as many as a tree of the forest tells apart.
+FEATURE_RANGES = 32
+_RANGED = [c if c.endswith("_missing") else f"{c}_range" for c in REPORT_FEATURES]
 
 
 def report_features(pings: DataFrame) -> DataFrame:
@@ -145,15 +153,30 @@ def status_label() -> Column:
     return F.when(s.isin(STATIONARY_STATUSES), "stationary").when(s.isin(MOVING_STATUSES), "moving")
 
 
+def counted_reports(features: DataFrame, ranges: Bucketizer) -> DataFrame:
+    """Labelled reports by their feature ranges and ``state``, with their number ``n_reports``."""
+    return ranges.transform(features).groupBy(*_RANGED, "state").agg(F.count(F.lit(1)).cast("double").alias("n_reports"))
+
+
 def stationary_model(features: DataFrame, train: Callable[[DataFrame], DataFrame] | None = None, seed: int = 7):
+    """A forest that tells stationary from moving reports, learned from all that state it."""
     labelled = features.withColumn("state", status_label()).filter(F.col("state").isNotNull())
     data = train(labelled) if train else labelled
-    return _forest(REPORT_FEATURES, "state", seed).fit(data)
+    measured = [c for c in REPORT_FEATURES if not c.endswith("_missing")]
+    ranges = QuantileDiscretizer(
+        inputCols=measured, outputCols=[f"{c}_range" for c in measured], numBuckets=FEATURE_RANGES, handleInvalid="keep"
+    ).fit(data)
+    counts = stored(counted_reports(data, ranges), "counted-reports")
+    # Few bytes, but much work: spread over all cores, and sorted so that runs agree.
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    counts = counts.repartition(tasks, *counts.columns).sortWithinPartitions(*counts.columns)
+    forest = _forest(_RANGED, "state", seed, weight_col="n_reports").fit(counts)
+    return PipelineModel([forest.stages[0], ranges, *forest.stages[1:]])
 
 
 def classify_stationary(pings: DataFrame, seed: int = 7) -> DataFrame:
     """``is_stationary`` for every report whose status is missing, unknown or uninformative."""
-    feats = report_features(pings)
+    feats = stored(report_features(pings), "report-features")
     model = stationary_model(feats, seed=seed)
     unlabelled = feats.filter(status_label().isNull()).withColumn("state", F.lit(None).cast("string"))
     scored = _decode(model, model.transform(unlabelled), "_pred")
