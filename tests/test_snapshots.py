@@ -64,3 +64,11 @@ def test_an_area_opens_only_files_that_overlap_it(spark, tmp_path):
     inside = read_pings_in_area(spark, str(tmp_path / "s"), 55.0, 10.0, 60.0)
     assert inside.count() == geofence(pings, 55.0, 10.0, 60.0).count() > 0
     assert len(inside.inputFiles()) < store.files().count() / 4
+
+
+def test_the_sort_compares_columns_not_expressions(spark, tmp_path):
+    table = snapshots.SnapshotTable(spark, str(tmp_path / "t"), SCHEMA, "day", order=[F.col("n") % 7])
+    rows = table._ordered(spark.createDataFrame([("a", 8), ("a", 1), ("a", 5)], f"{SCHEMA}").withColumn("dataset", F.col("day")))
+    assert rows.columns == ["day", "n", "dataset"] and rows.collect()[-1].n == 5
+    sorts = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Sort [" in line]
+    assert sorts and not any("%" in line for line in sorts)

@@ -95,11 +95,16 @@ class SnapshotTable:
         self._publish(staged, before + 1)
         return before + 1
 
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        """The rows by dataset and ``order``, whose expressions are computed once a row, not in every comparison."""
+        order = {f"_order_{i}": column for i, column in enumerate(self.order)}
+        rows = rows.withColumns(order).repartitionByRange("dataset", *order)
+        return rows.sortWithinPartitions("dataset", *order).drop(*order)
+
     def _write(self, rows: DataFrame, run: str) -> DataFrame:
         """Writes the rows and lists their files."""
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows = rows.select(*columns, F.col(self.key).alias("dataset"))
-        rows = rows.repartitionByRange("dataset", *self.order).sortWithinPartitions("dataset", *self.order)
+        rows = self._ordered(rows.select(*columns, F.col(self.key).alias("dataset")))
         target = f"{self.folder}/data/{run}"
         rows.write.option("compression", "snappy").option("maxRecordsPerFile", self.rows_per_file).partitionBy("dataset").parquet(target)
         # File paths are percent-encoded, in which a plus sign stands for itself.
