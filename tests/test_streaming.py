@@ -102,3 +102,17 @@ def test_late_reports_raise_no_alert_and_are_counted(spark):
     _write_feed(spark, feed, [[_row(31, 5, 1), _row(32, 10, 700, lat=55.2255)]])
     live.run_proximity_alerts(spark, feed, out, ckpt, spark.read.parquet(feed).schema)
     assert live.read_proximity_alerts(spark, out).count() == 0 and live.read_late_count(spark, out) == 1
+
+
+def test_a_delivery_reads_only_the_lines_of_its_files(spark, tmp_path, monkeypatch):
+    from wakeline.streaming import reports
+
+    # Files made up for the test; only one of them is delivered.
+    lines = spark.createDataFrame([("a.csv", 0, "MMSI"), ("b.csv", 0, "MMSI")], "file_name string, line_no long, line string")
+    deliveries = spark.sql("select 'a.csv' as file_name, timestamp'2021-12-01' as arrived_at")
+    deliveries.write.parquet(str(tmp_path / "feed"))
+    seen = []
+    monkeypatch.setattr(reports, "apply_new_deliveries", lambda given, *_: seen.extend(r.file_name for r in given.collect()))
+    folders = (str(tmp_path / name) for name in ("store", "checkpoint", "quarantine"))
+    reports.run_report_ingest(spark, str(tmp_path / "feed"), lines, *folders, deliveries.schema)
+    assert seen == ["a.csv"]

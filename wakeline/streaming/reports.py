@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from wakeline.plans.ingest import ReportIngest, apply_new_deliveries
 from wakeline.sources import reports as rep
+from wakeline.sources.tables import stored
 from wakeline.streaming.sinks import write_batch
 
 
@@ -29,20 +30,20 @@ def run_report_ingest(
 ):
     """Streams delivery records (``file_name``, ``arrived_at``, ...) into the per-file ping store.
 
-    ``lines`` holds the raw lines of every delivered file. Lines of files
+    ``lines`` holds the raw lines of every delivered file; a micro-batch reads
+    those of its own files once, and only from where they lie when ``lines`` is
+    stored in the order of ``file_name``. Lines of files
     lacking required columns are written to ``quarantine_dir`` with their
     reason and the files are committed as rejected, never retried.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(deliveries_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.orderBy("arrived_at")
-        names = batch.select("file_name").distinct()
-        rejected = ReportIngest(lines.join(names, "file_name", "left_semi")).quarantine.filter(
-            F.col("reason") == rep.INVALID_FILE
-        )
+        names = [row["file_name"] for row in batch.select("file_name").distinct().collect()]
+        delivered = stored(lines.filter(F.col("file_name").isin(names)), "delivered-lines")
+        rejected = ReportIngest(delivered).quarantine.filter(F.col("reason") == rep.INVALID_FILE)
         write_batch(rejected, quarantine_dir, batch_id)
-        apply_new_deliveries(lines, batch, store_dir)
+        apply_new_deliveries(delivered, batch, store_dir)
 
     q = (
         stream.writeStream.foreachBatch(per_batch)
