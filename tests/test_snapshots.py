@@ -52,6 +52,13 @@ def test_neighbours_on_the_curve_are_neighbours_on_the_map(spark):
     assert all(abs(a.x - b.x) + abs(a.y - b.y) == 1 for a, b in zip(placed, placed[1:]))
 
 
+def test_places_on_the_curve_are_looked_up_in_generated_code(spark):
+    at = spark.range(500).select((F.rand(1) * 180 - 90).alias("latitude"), (F.rand(2) * 360 - 180).alias("longitude")).checkpoint()
+    placed = at.select(hilbert_index(bits=16).alias("fine"), hilbert_index(bits=6).alias("coarse"))
+    assert "lambda" not in placed._jdf.queryExecution().optimizedPlan().toString()
+    assert all(r.fine >> 20 == r.coarse for r in placed.collect())
+
+
 def test_an_area_opens_only_files_that_overlap_it(spark, tmp_path):
     pings = spark.range(20_000).select(
         F.timestamp_seconds("id").alias("timestamp"), F.col("id").alias("mmsi"), (F.rand(1) * 20 + 50).alias("latitude"),
