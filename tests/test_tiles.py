@@ -6,6 +6,9 @@ import random
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
+
+from wakeline.operators.simplify import douglas_peucker, line_detail
 from wakeline.operators.tiles import TOLERANCE, thin_voyages, track_tiles
 from wakeline.sources.sinks import read_map_tile, write_map_tiles
 
@@ -90,3 +93,14 @@ def test_line_that_returns_to_a_tile_and_one_tile_read_alone(spark):
     y = tiles.first().tile_y
     assert sorted(r.part_no for r in read_map_tile(spark, out, 6, 34, y).collect()) == [1, 2]
     assert len(read_map_tile(spark, out, 6, 34, y).inputFiles()) >= 1 and not read_map_tile(spark, out, 6, 35, y + 1).collect()
+
+
+def test_one_pass_over_many_lines_serves_every_tolerance():
+    rng = np.random.default_rng(4)
+    lines = [rng.normal(size=(2, n)).cumsum(axis=1).round(1) for n in (1, 2, 3, 40, 200)]
+    starts = np.cumsum([0, *(line.shape[1] for line in lines[:-1])])
+    detail = line_detail(*np.concatenate(lines, axis=1), starts, 0.2)
+    assert np.isinf(detail[starts]).all()
+    for tolerance in (0.2, 1.0, 5.0):
+        alone = np.concatenate([douglas_peucker(*line, tolerance) for line in lines])
+        assert ((detail > tolerance) == alone).all() and 0 < alone.sum() < len(alone)

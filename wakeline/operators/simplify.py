@@ -24,32 +24,41 @@ SIMPLIFY_TOLERANCE_NM = 0.05
 _CH = "_simplify_chunk"
 
 
-def douglas_peucker(x: np.ndarray, y: np.ndarray, tol: float) -> np.ndarray:
-    n = len(x)
-    keep = np.zeros(n, dtype=bool)
-    if n == 0:
-        return keep
-    keep[0] = keep[-1] = True
-    stack = [(0, n - 1)]
-    while stack:
-        a, b = stack.pop()
-        if b - a < 2:
-            continue
+def line_detail(x: np.ndarray, y: np.ndarray, starts: np.ndarray, finest: float = 0.0) -> np.ndarray:
+    """Per point: the tolerance up to which Douglas-Peucker drops it from its line, for all tolerances from ``finest`` on.
+
+    A point stays at every smaller tolerance; one that ``finest`` drops has 0, ends of lines have infinity. Lines lie end to
+    end and begin at ``starts``. The point where a stretch is split doesn't depend on the tolerance, which only
+    tells when to stop, so one pass serves them all. The stretches of all lines are split at once, step by step.
+    """
+    a, b = starts, np.append(starts, len(x))[1:] - 1
+    detail, limit = np.zeros(len(x)), np.full(len(starts), np.inf)
+    detail[a] = detail[b] = np.inf
+    while (split := b - a > 1).any():
+        a, b, limit = a[split], b[split], limit[split]
+        size = b - a - 1
+        first = np.cumsum(size) - size
+        inner = np.arange(size.sum()) + np.repeat(a + 1 - first, size)
         dx, dy = x[b] - x[a], y[b] - y[a]
-        px, py = x[a + 1:b] - x[a], y[a + 1:b] - y[a]
-        seg = dx * dx + dy * dy
-        if seg == 0.0:
-            d = np.hypot(px, py)
-        else:
-            t = np.clip((px * dx + py * dy) / seg, 0.0, 1.0)
-            d = np.hypot(px - t * dx, py - t * dy)
-        i = int(np.argmax(d))
-        if d[i] > tol:
-            m = a + 1 + i
-            keep[m] = True
-            stack.append((a, m))
-            stack.append((m, b))
-    return keep
+        length2 = np.repeat(dx * dx + dy * dy, size)
+        dx, dy = np.repeat(dx, size), np.repeat(dy, size)
+        px, py = x[inner] - np.repeat(x[a], size), y[inner] - np.repeat(y[a], size)
+        along = np.clip((px * dx + py * dy) / np.where(length2 > 0, length2, 1.0), 0.0, 1.0)
+        apart = np.hypot(px - along * dx, py - along * dy)
+        furthest = np.maximum.reduceat(apart, first)
+        at_most = np.flatnonzero(apart == np.repeat(furthest, size))
+        middle = inner[at_most[np.searchsorted(at_most, first)]]
+        limit = np.minimum(limit, furthest)
+        kept = limit > finest
+        a, middle, b, limit = a[kept], middle[kept], b[kept], limit[kept]
+        detail[middle] = limit
+        a, b, limit = np.concatenate([a, middle]), np.concatenate([middle, b]), np.tile(limit, 2)
+    return detail
+
+
+def douglas_peucker(x: np.ndarray, y: np.ndarray, tol: float) -> np.ndarray:
+    """Which points of one line stay, so that the others lie within ``tol`` of it."""
+    return line_detail(x, y, np.zeros(min(len(x), 1), dtype=int), tol) > tol
 
 
 def _flush(rows: list, tol: float) -> list:

@@ -23,35 +23,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.batches import whole_groups
 from wakeline.functions.geo import EARTH_RADIUS_NM
 from wakeline.operators.tracks import MAX_IMPLIED_SPEED_KNOTS, MIN_TRACK_POINTS, PING_COLUMNS, TRACK_ORDER, _order_cols
 from wakeline.sources.tables import stored
 
 SPIKE_CHUNK_SECONDS = 3600
 _CH = "_spike_chunk"
+_CHUNK = ["mmsi", _CH]
 _FIX = ["_second", "latitude", "longitude"]
 _FIX_TYPES = "_second long, latitude double, longitude double"
 #: Distances computed at once.
 _AT_ONCE = 1 << 18
 
 
-def _whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted rows in tables that split no chunk of a vessel, with the first row of every chunk."""
-    waiting = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if waiting is None else pa.concat_tables([waiting, rows])
-        if not rows.num_rows:
-            continue
-        new = (np.diff(rows["mmsi"].to_numpy()) != 0) | (np.diff(rows[_CH].to_numpy()) != 0)
-        starts = np.concatenate([[0], np.flatnonzero(new) + 1])
-        waiting = rows.slice(starts[-1])
-        if len(starts) > 1:
-            yield rows.slice(0, starts[-1]), starts[:-1]
-    if waiting is not None:
-        yield waiting, np.array([0])
-
-
 def _successors(rows: pa.Table, starts: np.ndarray, max_knots: float) -> np.ndarray:
     """Per row: the first later ping of its chunk within reach at ``max_knots``, or -1.
 
@@ -100,7 +85,7 @@ def _open_ends(fixes: DataFrame, max_knots: float) -> DataFrame:
     """The pings of every chunk without a successor in it; ``_first`` marks the one its first ping leads to."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in _whole_chunks(batches):
+        for rows, starts in whole_groups(batches, _CHUNK):
             successors = _successors(rows, starts, max_knots)
             first = np.zeros(rows.num_rows, dtype=bool)
             first[_ends(successors)[starts]] = True
@@ -114,7 +99,7 @@ def _followed(fixes: DataFrame, entering: DataFrame, max_knots: float) -> DataFr
     """Where each entering ping leads to in its chunk: ``_to``, itself if it reaches nothing there."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in _whole_chunks(batches):
+        for rows, starts in whole_groups(batches, _CHUNK):
             ends = _ends(_successors(rows, starts, max_knots))
             enters = np.flatnonzero(rows["_enters"].to_numpy())
             out = rows.select(["mmsi", _CH, *_FIX]).take(enters)
@@ -143,7 +128,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _keeper(max_knots: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in _whole_chunks(batches):
+        for rows, starts in whole_groups(batches, _CHUNK):
             successors = _successors(rows, starts, max_knots).tolist()
             kept = np.zeros(rows.num_rows, dtype=bool)
             for i in starts.tolist():

@@ -1,28 +1,30 @@
 """Map tiles of vessel tracks: lines thinned for each zoom level and cut at tile edges.
 
 Tiles are those of common web maps (Mercator, ``2 ** zoom`` tiles each
-way). Only the thinning, one voyage and day at a time, runs in Python; cutting
+way). Only the thinning, by voyage and day, runs in Python; cutting
 lines and joining the pieces within a tile are column expressions.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.batches import whole_groups
 from wakeline.functions.geo import utc_day
-from wakeline.operators.simplify import douglas_peucker
+from wakeline.operators.simplify import line_detail
 from wakeline.operators.tracks import with_previous, with_running_count
 
 ZOOMS = range(6, 13)
 # Largest distance of a ping from its thinned line, in tile widths: one pixel of a 256-pixel tile.
 TOLERANCE = 1 / 256
 _LINE = ["mmsi", "voyage_no", "zoom"]
+_FIX = ["timestamp", "latitude", "longitude"]
 
 
 def _place(lat: Column, lon: Column, zoom: Column) -> tuple[Column, Column]:
@@ -40,17 +42,22 @@ def thin_voyages(pings: DataFrame, zooms: Sequence[int] = ZOOMS, tolerance: floa
     """The pings that each voyage's line keeps at each zoom level.
 
     A voyage's first and last ping of every day always stay, so days are
-    thinned independently and a task never holds more than one of them.
+    thinned independently and none is split over tasks.
     """
-    def thin(day: pd.DataFrame) -> pd.DataFrame:
-        day = day.sort_values("timestamp")
-        x = day["longitude"].to_numpy() / 360.0
-        y = np.arcsinh(np.tan(np.radians(day["latitude"].to_numpy()))) / (2 * math.pi)
-        kept = [day[douglas_peucker(x, y, tolerance / 2 ** zoom)].assign(zoom=zoom) for zoom in zooms]
-        return pd.concat(kept)[[*_LINE, "timestamp", "latitude", "longitude"]]
-
-    rows = pings.select("mmsi", "voyage_no", "timestamp", "latitude", "longitude")
-    return rows.groupBy("mmsi", "voyage_no", utc_day("timestamp").alias("day")).applyInPandas(
+    day = ["mmsi", "voyage_no", "day"]
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in whole_groups(batches, day):
+            x = rows["longitude"].to_numpy() / 360.0
+            y = np.arcsinh(np.tan(np.radians(rows["latitude"].to_numpy()))) / (2 * math.pi)
+            detail = line_detail(x, y, starts, min(tolerance / 2 ** zoom for zoom in zooms))
+            for zoom in zooms:
+                kept = rows.filter(pa.array(detail > tolerance / 2 ** zoom))
+                level = pa.array(np.full(kept.num_rows, zoom, dtype=np.int32))
+                yield from kept.append_column("zoom", level).select([*_LINE, *_FIX]).to_batches()
+
+    rows = pings.select("mmsi", "voyage_no", F.unix_date(utc_day("timestamp")).alias("day"), *_FIX)
+    return rows.repartition(*day).sortWithinPartitions(*day, "timestamp").mapInArrow(
         thin, "mmsi long, voyage_no int, zoom int, timestamp timestamp, latitude double, longitude double"
     )
 
