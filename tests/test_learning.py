@@ -59,3 +59,25 @@ def test_the_forest_learns_from_equal_reports_by_their_number(spark):
                         splitsArray=[[-float("inf"), 1.0, float("inf")]] * len(measured))
     counts = learning.counted_reports(features, ranges).select("state", "n_reports").collect()
     assert sorted(map(tuple, counts)) == [("moving", 10.0), ("stationary", 1000.0)]
+
+
+def test_routes_are_learned_from_stored_voyages(spark, tmp_path, monkeypatch):
+    """Clustering goes over its input many times, which must not work out the tracks anew."""
+    from pyspark.sql import functions as F
+
+    from wakeline.operators import learning
+    from wakeline.plans.profiles import route_clustering
+
+    at = F.col("id") % 60
+    text = {"navigational_status": "Under way using engine", "name": "A", "ship_type": "Cargo", "source_file": "day"}
+    spark.range(240).select(
+        F.timestamp_seconds(1_638_360_000 + 60 * at).alias("timestamp"), (219_000_000 + F.floor(F.col("id") / 60)).alias("mmsi"),
+        (55.2 + 0.002 * at).alias("latitude"), F.lit(14.2).alias("longitude"), F.lit(7.0).alias("sog"),
+        *(F.lit(value).alias(name) for name, value in text.items()), F.timestamp_seconds(F.lit(1_638_370_000)).alias("received_at"),
+    ).write.parquet(str(tmp_path / "positions.parquet"))
+    monkeypatch.setattr(learning, "cluster_routes", lambda paths: paths)
+    paths = route_clustering(spark, str(tmp_path))
+    plan = paths._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(step in plan for step in ("Window", "Join", "Aggregate"))
+    rows = paths.collect()
+    assert len(rows) == 4 and all(r.n_pings == 60 and abs(r.mean_y - 60 * (55.2 + 0.059)) < 1e-6 for r in rows)

@@ -187,15 +187,11 @@ ROUTE_FEATURES = ["start_y", "start_x", "end_y", "end_x", "mean_y", "mean_x"]
 
 
 def voyage_paths(pings: DataFrame, voyages_table: DataFrame) -> DataFrame:
-    """Voyages with their start, end and mean position in nautical miles (east, north)."""
-    from wakeline.operators.movement import GAP_SECONDS, _steps
+    """Voyages with their start, end and mean position in nautical miles (east, north).
 
-    d = _steps(pings)
-    d = d.withColumn("_starts", F.col("prev_timestamp").isNull() | (F.col("_gap") > GAP_SECONDS))
-    from wakeline.operators.tracks import with_running_count
-
-    d = with_running_count(d, "_starts", "voyage_no")
-    means = d.groupBy("mmsi", F.col("voyage_no").cast("int").alias("voyage_no")).agg(
+    ``pings`` are those of :func:`~wakeline.operators.movement.voyage_pings`.
+    """
+    means = pings.groupBy("mmsi", "voyage_no").agg(
         F.avg("latitude").alias("mean_latitude"), F.avg("longitude").alias("mean_longitude")
     )
     v = voyages_table.join(means, ["mmsi", "voyage_no"])
@@ -212,7 +208,7 @@ def cluster_routes(paths: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Assigns voyages to ``k`` routes with k-means on start, end and mean position (NM).
 
     Adds ``route_id`` and ``route_distance_nm`` (distance to the route's centre
-    in the six-dimensional feature space).
+    in the six-dimensional feature space). ``paths`` is read several times.
     """
     from pyspark.ml.clustering import KMeans
 

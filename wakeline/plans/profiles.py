@@ -218,8 +218,9 @@ def route_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voyages assigned to common routes by start, end and mean position."""
     from wakeline.operators.learning import cluster_routes, voyage_paths
 
-    denoised = _denoised(spark, data_dir)
-    return cluster_routes(voyage_paths(denoised, mov.voyages(denoised)))
+    pings = stored(mov.voyage_pings(_denoised(spark, data_dir)), "voyage-pings")
+    paths = voyage_paths(pings, mov.summarise_voyages(pings))
+    return cluster_routes(stored(paths.sort("mmsi", "voyage_no"), "voyage-paths"))  # the first centres depend on the order
 
 
 def similar_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
