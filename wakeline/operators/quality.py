@@ -107,18 +107,26 @@ def ship_type_conflicts(positions: DataFrame) -> DataFrame:
 
 
 def quality_by_file(positions: DataFrame) -> DataFrame:
-    """Per export file: counts of the defects the analysis must cope with."""
+    """Per export file: counts of the defects the analysis must cope with.
+
+    Copies of a row meet in one task before they are counted. Few rows have
+    any, so gathering them within each part of the input would fill memory in vain.
+    """
     lat, lon = F.col("latitude"), F.col("longitude")
     null_pos = lat.isNull() | lon.isNull()
-    return positions.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(null_pos).alias("n_null_position"),
-        F.count_if((lat == 91.0) | (lon == 181.0)).alias("n_not_available"),
-        F.count_if(~null_pos & ~(lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0))).alias("n_out_of_range"),
-        F.count_if(F.col("sog").isNull()).alias("n_null_sog"),
-        F.count_if(F.col("navigational_status").isNull()).alias("n_null_status"),
-        F.count_if(F.col("name").isNull()).alias("n_null_name"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*positions.columns))).alias("n_repeated"),
+    defects = {
+        "n_null_position": null_pos,
+        "n_not_available": (lat == 91.0) | (lon == 181.0),
+        "n_out_of_range": ~null_pos & ~(lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)),
+        "n_null_sog": F.col("sog").isNull(),
+        "n_null_status": F.col("navigational_status").isNull(),
+        "n_null_name": F.col("name").isNull(),
+    }
+    copies = positions.repartition(*positions.columns).groupBy(*positions.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.groupBy("source_file").agg(
+        F.sum("_n").alias("n_rows"),
+        *(F.sum(F.when(defect, F.col("_n")).otherwise(0)).alias(name) for name, defect in defects.items()),
+        F.sum(F.col("_n") - 1).alias("n_repeated"),
     )
 
 
