@@ -47,3 +47,23 @@ def test_parts_join_to_one_curve_and_noise_shrinks(spark):
     assert np.allclose(np.minimum(straight.course, 360 - straight.course), 0, atol=1e-6)
     alone = found[found.mmsi == 3]
     assert alone.latitude.tolist() == [55.0, 56.0] and alone.speed_knots.isna().all() and alone.course.isna().all()
+
+
+def test_rare_fixes_follow_one_curve_from_day_to_day(spark):
+    rng = np.random.default_rng(5)
+    seconds = np.arange(0, 3 * 86400, 1500)
+    places = np.column_stack([55 + np.cumsum(rng.normal(scale=0.01, size=len(seconds))), np.full(len(seconds), 14.0)])
+    pings = spark.createDataFrame([(1, int(s), *map(float, p)) for s, p in zip(seconds, places)], "mmsi long, s long, latitude double, longitude double")
+    found = smooth_tracks(pings.withColumn("timestamp", F.timestamp_seconds("s"))).orderBy("timestamp").toPandas()
+    slopes = smoothing_spline(seconds.astype(float), places)[1]
+    assert np.allclose(found.speed_knots, np.abs(slopes[:, 0]) * 3600 * 60.0405, atol=2e-3)
+
+
+def test_curves_that_lie_end_to_end_stay_apart():
+    rng = np.random.default_rng(6)
+    times, values = np.cumsum(rng.integers(1, 300, 50)).astype(float), rng.normal(size=(50, 2))
+    starts = [0, 1, 3, 6, 30]
+    together = smoothing_spline(times, values, starts=starts)
+    alone = [smoothing_spline(times[a:b], values[a:b]) for a, b in zip(starts, [*starts[1:], 50])]
+    for found, parts in zip(together, zip(*alone)):
+        assert np.allclose(found, np.concatenate(parts), equal_nan=True)

@@ -1,53 +1,67 @@
 """Smoothed tracks: a vessel's likely positions, speed and course from noisy fixes.
 
 Each coordinate of a voyage follows the curve that stays closest to the fixes
-while bending least, a cubic smoothing spline. A fix hardly matters beyond a few
-minutes, so long voyages are smoothed in parts that overlap by an hour on either
-side, which gives the same curve and lets busy vessels spread over many tasks.
+while bending least, a cubic smoothing spline. Only the nearest fixes matter, so
+tracks are smoothed day by day with a few hours of the days around, which gives
+the same curve and lets busy vessels spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.batches import whole_groups
 from wakeline.operators.courses import NM_PER_DEGREE
 from wakeline.operators.movement import GAP_SECONDS
 
 #: Weight of the squared second derivative (in seconds) against the squared distance from the fixes.
 STIFFNESS = 10_000.0
-PART_SECONDS = 4 * 3600
-#: At the fix rates that allow a voyage, the effect of a fix fades by a factor of e in about a minute at most.
-OVERLAP_SECONDS = 3600
+PART_SECONDS = 24 * 3600
+#: The effect of a fix fades by a factor of e within a minute, or within one fix where they are minutes apart.
+OVERLAP_SECONDS = 3 * 3600
 
 
-def smoothing_spline(times: np.ndarray, values: np.ndarray, stiffness: float = STIFFNESS) -> tuple[np.ndarray, np.ndarray]:
+def smoothing_spline(
+    times: np.ndarray, values: np.ndarray, stiffness: float = STIFFNESS, starts: Sequence[int] = (0,)
+) -> tuple[np.ndarray, np.ndarray]:
     """Values and slopes at ``times`` of the curves through the columns of ``values``.
 
-    Solves the spline's equations for its second derivatives, which link each
-    inner point with two neighbours on either side, by one pass forwards and one
-    back.
+    Many curves can lie end to end; ``starts`` has the first point of each. A
+    curve of one point has no slope (NaN). Solves the splines' equations for
+    their second derivatives, which link each inner point with two neighbours on
+    either side, by one pass forwards and one back.
     """
-    steps = np.diff(times)[:, None]
-    if len(times) < 3:
-        slope = np.diff(values, axis=0) / steps
-        return values, np.repeat(slope, 2, axis=0) if len(slope) else np.full_like(values, np.nan)
-    before, after = 1 / steps[:-1, 0], 1 / steps[1:, 0]
+    linked = np.ones(len(times) + 1, dtype=bool)  # whether a point continues the curve of the one before
+    linked[[*starts, len(times)]] = False
+    steps = np.where(linked[1:-1], np.diff(times), 0.0)
+    rates = np.divide(1.0, steps, out=np.zeros_like(steps), where=linked[1:-1])
+    inner = linked[:-1] & linked[1:]
+    before, after = np.append(0.0, rates), np.append(rates, 0.0)
     middle = -(before + after)
-    own = (steps[:-1, 0] + steps[1:, 0]) / 3 + stiffness * (before**2 + middle**2 + after**2)
-    next_one = steps[1:-1, 0] / 6 + stiffness * (middle[:-1] * before[1:] + after[:-1] * middle[1:])
-    next_two = stiffness * after[:-2] * before[2:]
-    bends = _solved(own.tolist(), next_one.tolist(), next_two.tolist(), np.diff(np.diff(values, axis=0) / steps, axis=0))
-    bends = np.pad(bends, ((1, 1), (0, 0)))
-    fitted = values - stiffness * np.diff(np.diff(bends, axis=0) / steps, axis=0, prepend=0, append=0)
-    slopes = np.diff(fitted, axis=0) / steps
+    own = (np.append(0.0, steps) + np.append(steps, 0.0)) / 3 + stiffness * (before**2 + middle**2 + after**2)
+    next_one = steps / 6 + stiffness * rates * (middle[:-1] + middle[1:])
+    next_two = stiffness * rates[:-1] * rates[1:]
+
+    def turns(points: np.ndarray) -> np.ndarray:
+        """How much the slope changes at each point, from and to zero at a curve's ends."""
+        return np.diff(np.diff(points, axis=0) * rates[:, None], axis=0, prepend=0, append=0)
+
+    bends = _solved(
+        np.where(inner, own, 1.0).tolist(), np.where(inner[:-1] & inner[1:], next_one, 0.0).tolist(),
+        np.where(inner[:-2] & inner[2:], next_two, 0.0).tolist(), np.where(inner[:, None], turns(values), 0.0),
+    )
+    fitted = values - stiffness * turns(bends)
+    slopes, steps = np.diff(fitted, axis=0) * rates[:, None], steps[:, None]
     first = slopes - steps * (2 * bends[:-1] + bends[1:]) / 6
-    last = slopes[-1:] + steps[-1:] * bends[-2:-1] / 6
-    return fitted, np.concatenate([first, last])
+    last = slopes + steps * (bends[:-1] + 2 * bends[1:]) / 6
+    nowhere = np.full((1, values.shape[1]), np.nan)
+    to_last = np.where(linked[:-1, None], np.concatenate([nowhere, last]), np.nan)
+    return fitted, np.where(linked[1:, None], np.concatenate([first, nowhere]), to_last)
 
 
 def _solved(own: list[float], next_one: list[float], next_two: list[float], right: np.ndarray) -> np.ndarray:
@@ -74,33 +88,26 @@ def _solved(own: list[float], next_one: list[float], next_two: list[float], righ
     return np.array(columns).T
 
 
-def _smoothed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Smooths unbroken stretches of one vessel and part as they come, sorted by time."""
-    waiting = None
-    for batch in batches:
-        rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-        vessel, part, seconds = (rows[name].to_numpy() for name in ("mmsi", "part", "seconds"))
-        breaks = np.flatnonzero((np.diff(vessel) != 0) | (np.diff(part) != 0) | (np.diff(seconds) > GAP_SECONDS)) + 1
-        last = int(breaks[-1]) if len(breaks) else 0
-        waiting = rows.iloc[last:]
-        if last:
-            yield _described(rows.iloc[:last], breaks)
-    if waiting is not None and len(waiting):
-        yield _described(waiting, np.array([len(waiting)]))
-
-
-def _described(rows: pd.DataFrame, ends: np.ndarray) -> pd.DataFrame:
-    seconds, places = rows["seconds"].to_numpy(dtype=float), rows[["latitude", "longitude"]].to_numpy()
-    curves = [smoothing_spline(seconds[a:b] - seconds[a], places[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
-    fitted, slopes = (np.concatenate(side) for side in zip(*curves))
-    north, east = slopes.T * 3600 * NM_PER_DEGREE
-    east = east * np.cos(np.radians(fitted[:, 0]))
-    course = np.degrees(np.arctan2(east, north)) % 360
-    rows = rows.assign(
-        latitude=fitted[:, 0], longitude=fitted[:, 1], speed_knots=np.hypot(north, east), course=np.where(course == 360, 0.0, course)
-    )
-    inside = rows["seconds"] // PART_SECONDS == rows["part"]
-    return rows.loc[inside, ["mmsi", "timestamp", "latitude", "longitude", "speed_knots", "course"]]
+def _smoothed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smooths the unbroken stretches of each vessel and part, sorted by time."""
+    for rows, starts in whole_groups(batches, ["mmsi", "part"]):
+        micros = rows["timestamp"].cast(pa.int64()).to_numpy()
+        first = np.zeros(len(micros), dtype=bool)
+        first[starts] = True
+        once = first | (np.diff(micros, prepend=0) != 0)
+        rows, micros, first = rows.filter(pa.array(once)), micros[once], first[once]
+        starts = np.flatnonzero(first | (np.diff(micros, prepend=0) > GAP_SECONDS * 1_000_000))
+        places = np.column_stack([rows[c].to_numpy() for c in ("latitude", "longitude")])
+        fitted, slopes = smoothing_spline((micros - micros.min()) / 1e6, places, starts=starts)
+        north, east = slopes.T * 3600 * NM_PER_DEGREE
+        east = east * np.cos(np.radians(fitted[:, 0]))
+        course = np.degrees(np.arctan2(east, north)) % 360
+        columns = [*fitted.T, np.hypot(north, east), np.where(course == 360, 0.0, course)]
+        smooth = rows.select(["mmsi", "timestamp"])
+        for name, column in zip(("latitude", "longitude", "speed_knots", "course"), columns):
+            smooth = smooth.append_column(name, pa.array(column, from_pandas=True))
+        inside = micros // (PART_SECONDS * 1_000_000) == rows["part"].to_numpy()
+        yield from smooth.filter(pa.array(inside)).to_batches()
 
 
 def smooth_tracks(pings: DataFrame) -> DataFrame:
@@ -114,11 +121,8 @@ def smooth_tracks(pings: DataFrame) -> DataFrame:
     parts = F.sequence(
         F.floor((seconds - OVERLAP_SECONDS) / PART_SECONDS), F.floor((seconds + OVERLAP_SECONDS) / PART_SECONDS)
     )
-    rows = pings.dropDuplicates(["mmsi", "timestamp"]).select(
-        "mmsi", "timestamp", seconds.alias("seconds"), "latitude", "longitude", F.explode(parts).alias("part")
-    )
-    ordered = rows.repartition("mmsi", "part").sortWithinPartitions("mmsi", "part", "seconds")
-    smoothed = ordered.mapInPandas(
+    rows = pings.select("mmsi", "timestamp", "latitude", "longitude", F.explode(parts).alias("part"))
+    ordered = rows.repartition("mmsi", "part").sortWithinPartitions("mmsi", "part", "timestamp", "latitude", "longitude")
+    return ordered.mapInArrow(
         _smoothed, "mmsi long, timestamp timestamp, latitude double, longitude double, speed_knots double, course double"
     )
-    return smoothed.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("speed_knots", "course")})

@@ -7,6 +7,8 @@ tracks are cut into time chunks that are followed independently:
 1. Every chunk lists its open ends, the pings with no successor inside it.
 2. Each open end is followed through the vessel's next chunk, to the open end
    it leads to there; one that reaches nothing yet goes on to the chunk after.
+   Most reach the chunk's first ping, whose open end is known already, so only
+   the others have the chunk's pings looked through.
 3. These short tables tell, from a vessel's first ping on, with which ping its
    track enters every chunk, and from there each chunk knows what to keep.
 
@@ -33,6 +35,9 @@ _CH = "_spike_chunk"
 _CHUNK = ["mmsi", _CH]
 _FIX = ["_second", "latitude", "longitude"]
 _FIX_TYPES = "_second long, latitude double, longitude double"
+_HEAD = [f"_head_{c}" for c in _FIX]
+_TO = [f"_to_{c}" for c in _FIX]
+_STEP_TYPES = f"mmsi long, {_CH} long, {_FIX_TYPES}, _to__second long, _to_latitude double, _to_longitude double"
 #: Distances computed at once.
 _AT_ONCE = 1 << 18
 
@@ -82,17 +87,37 @@ def _sorted_chunks(rows: DataFrame, entering: DataFrame | None = None, order=_FI
 
 
 def _open_ends(fixes: DataFrame, max_knots: float) -> DataFrame:
-    """The pings of every chunk without a successor in it; ``_first`` marks the one its first ping leads to."""
+    """The pings of every chunk without a successor in it, with the chunk's first ping; ``_first`` marks the one that leads to."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_groups(batches, _CHUNK):
             successors = _successors(rows, starts, max_knots)
             first = np.zeros(rows.num_rows, dtype=bool)
             first[_ends(successors)[starts]] = True
-            rows = rows.select(["mmsi", _CH, *_FIX]).append_column("_first", pa.array(first))
-            yield from rows.filter(pa.array(successors < 0)).to_batches()
+            open_ends = np.flatnonzero(successors < 0)
+            heads = rows.select(_FIX).take(starts[np.searchsorted(starts, open_ends, "right") - 1])
+            found = rows.select(["mmsi", _CH, *_FIX]).take(open_ends).append_column("_first", pa.array(first[open_ends]))
+            for name, column in zip(_HEAD, heads.columns):
+                found = found.append_column(name, column)
+            yield from found.to_batches()
+
+    return _sorted_chunks(fixes).mapInArrow(
+        find, f"mmsi long, {_CH} long, {_FIX_TYPES}, _first boolean, _head__second long, _head_latitude double, _head_longitude double"
+    )
+
+
+def _met(entering: DataFrame, heads: DataFrame, max_knots: float) -> DataFrame:
+    """Adds where each entering ping leads to if it reaches its chunk's first ping, and whether it does (``_near``)."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            turns = np.arange(2 * n).reshape(2, n).T.ravel()  # every entering ping, then the first one of its chunk
+            pairs = {c: pa.concat_arrays([batch[c], batch[head]]).take(pa.array(turns)) for c, head in zip(_FIX, _HEAD)}
+            successors = _successors(pa.table(pairs | {"_enters": turns < n}), np.arange(0, 2 * n, 2), max_knots)
+            yield batch.select(["mmsi", _CH, *_FIX, *_TO]).append_column("_near", pa.array(successors[::2] >= 0))
 
-    return _sorted_chunks(fixes).mapInArrow(find, f"mmsi long, {_CH} long, {_FIX_TYPES}, _first boolean")
+    return entering.join(heads, ["mmsi", _CH]).mapInArrow(meet, f"{_STEP_TYPES}, _near boolean")
 
 
 def _followed(fixes: DataFrame, entering: DataFrame, max_knots: float) -> DataFrame:
@@ -103,12 +128,11 @@ def _followed(fixes: DataFrame, entering: DataFrame, max_knots: float) -> DataFr
             ends = _ends(_successors(rows, starts, max_knots))
             enters = np.flatnonzero(rows["_enters"].to_numpy())
             out = rows.select(["mmsi", _CH, *_FIX]).take(enters)
-            for name, column in zip(_FIX, rows.select(_FIX).take(ends[enters]).columns):
-                out = out.append_column(f"_to_{name}", column)
+            for name, column in zip(_TO, rows.select(_FIX).take(ends[enters]).columns):
+                out = out.append_column(name, column)
             yield from out.to_batches()
 
-    types = f"mmsi long, {_CH} long, {_FIX_TYPES}, _to__second long, _to_latitude double, _to_longitude double"
-    return _sorted_chunks(fixes, entering).mapInArrow(follow, types)
+    return _sorted_chunks(fixes, entering).mapInArrow(follow, _STEP_TYPES)
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,10 +195,15 @@ def iterative_spike_removal(
         return onward.select("mmsi", F.col("_next").alias(_CH), *_FIX)
 
     ends = stored(_open_ends(fixes, max_speed_knots), "open-ends")
-    steps = ends.filter("_first").select("mmsi", _CH, *(F.lit(None).cast(ends.schema[c].dataType).alias(c) for c in _FIX),
-                                         *(F.col(c).alias(f"_to_{c}") for c in _FIX))
+    heads = ends.filter("_first").select("mmsi", _CH, *_HEAD, *(F.col(c).alias(to) for c, to in zip(_FIX, _TO)))
+    steps = heads.select("mmsi", _CH, *(F.lit(None).cast(ends.schema[c].dataType).alias(c) for c in _FIX), *_TO)
     entering = moved_on(ends).distinct()
-    while not entering.isEmpty():
+    while True:
+        met = stored(_met(entering, heads, max_speed_knots), "met-chunks")
+        steps = steps.unionByName(met.filter("_near").drop("_near"))
+        entering = met.filter("not _near").select("mmsi", _CH, *_FIX)
+        if entering.isEmpty():
+            break
         near = fixes.join(entering.select("mmsi", _CH).distinct(), ["mmsi", _CH], "left_semi")
         followed = stored(_followed(near, entering, max_speed_knots), "followed-ends")
         steps = steps.unionByName(followed)
