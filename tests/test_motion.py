@@ -153,3 +153,25 @@ def test_distances_of_many_pairs_are_not_computed_one_by_one(spark):
     assert "lambda" not in plan and "MapInArrow" in plan
     moments = {(r.mmsi_1, r.mmsi_2, r.lo): r.closest.t for r in close.collect()}
     assert moments[0, 1, 30] == 50 and moments[0, 2, 30] == 50 and moments[0, 1, 0] == 29
+
+
+def test_longer_slices_find_the_same_closest_seconds(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, 60, 659, (60, *map(float, p), *map(float, v))) for i, (p, v) in enumerate(
+        zip(rng.uniform((55.0, 14.0), (55.05, 14.1), (60, 2)), rng.normal(scale=4e-5, size=(60, 2))))]
+    legs = spark.createDataFrame(rows, "mmsi long, t_from long, t_to long, motion struct<t0: long, lat: double, lon: double, lat_rate: double, lon_rate: double>")
+
+    def meetings(**sizes) -> dict:
+        found = close_legs(legs, 0.1, **sizes).groupBy("mmsi_1", "mmsi_2").agg(F.min("closest").alias("c")).collect()
+        return {(r["mmsi_1"], r["mmsi_2"]): tuple(r["c"]) for r in found}
+
+    def apart(one, two):
+        seconds = np.arange(60, 660)
+        (lat1, lon1), (lat2, lon2) = (
+            [np.radians(m[1 + k] + (seconds - m[0]) * m[3 + k]) for k in (0, 1)] for m in (one[3], two[3]))
+        a = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+        return (2 * EARTH_RADIUS_NM * np.arcsin(np.sqrt(a))).min()
+
+    close = {(a[0], b[0]) for i, a in enumerate(rows) for b in rows[i + 1:] if apart(a, b) <= 0.1}
+    long_slices = meetings(slice_seconds=120, cube_nm=1.0)
+    assert len(close) > 20 and set(long_slices) == close and long_slices == meetings()

@@ -11,6 +11,9 @@ from wakeline.operators.proximity import MAX_PAIR_NM
 
 LOOK_AHEAD_SECONDS = 600
 MAX_PING_AGE_SECONDS = 180
+# Projected courses are long and straight, so they are compared in longer pieces than tracks.
+PIECE_SECONDS = 120
+PIECE_CUBE_NM = 1.0
 # Nautical miles per degree of latitude on the sphere of mean Earth radius.
 NM_PER_DEGREE = 60.0405
 
@@ -44,7 +47,7 @@ def projected_courses(pings: DataFrame) -> DataFrame:
 
 def collision_courses(pings: DataFrame, max_nm: float = MAX_PAIR_NM) -> DataFrame:
     """Per minute: pairs still over ``max_nm`` apart that would come within it in ten minutes."""
-    near = close_legs(projected_courses(pings), max_nm, by=["minute"])
+    near = close_legs(projected_courses(pings), max_nm, ["minute"], PIECE_SECONDS, PIECE_CUBE_NM)
     now = distance_at(F.col("motion_1"), F.col("motion_2"), F.col("minute"))
     best = near.withColumn("distance_nm", now).filter(F.col("distance_nm") > float(max_nm)).groupBy(
         "minute", "mmsi_1", "mmsi_2", "distance_nm"

@@ -41,13 +41,13 @@ def distance_at(m1: Column, m2: Column, second: Column) -> Column:
     return haversine_nm(*position_at(m1, second), *position_at(m2, second))
 
 
-def leg_slices(legs: DataFrame) -> DataFrame:
-    """Legs cut at multiples of ``SLICE_SECONDS``, with the number of each ``slice``."""
-    start = F.col("slice") * SLICE_SECONDS
-    numbers = F.sequence(F.floor(F.col("t_from") / SLICE_SECONDS), F.floor(F.col("t_to") / SLICE_SECONDS))
+def leg_slices(legs: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Legs cut at multiples of ``slice_seconds``, with the number of each ``slice``."""
+    start = F.col("slice") * slice_seconds
+    numbers = F.sequence(F.floor(F.col("t_from") / slice_seconds), F.floor(F.col("t_to") / slice_seconds))
     return legs.withColumn("slice", F.explode(numbers)).withColumns({
         "t_from": F.greatest("t_from", start),
-        "t_to": F.least(F.col("t_to"), start + SLICE_SECONDS - 1),
+        "t_to": F.least(F.col("t_to"), start + slice_seconds - 1),
     })
 
 
@@ -82,7 +82,8 @@ def _closest(pairs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     nearest = distance(best)
     # The plane's scale is off a little, which hardly changes the distance but, for vessels that close in slowly,
     # moves the second; the sphere decides, by ever smaller steps for as long as the distance falls.
-    for step in (1 << i for i in reversed(range(SLICE_SECONDS.bit_length()))):
+    longest = int((last - first).max(initial=0))
+    for step in (1 << i for i in reversed(range(longest.bit_length()))):
         middle = best
         for second in (np.maximum(middle - step, first), np.minimum(middle + step, last)):
             there = distance(second)
@@ -91,25 +92,49 @@ def _closest(pairs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return nearest, best
 
 
-def close_legs(legs: DataFrame, max_nm: float, by: Sequence[str] = ()) -> DataFrame:
+def _may_meet(lo: Column, hi: Column, max_nm: float) -> Column:
+    """Whether the slices ``a`` and ``b``, taken as straight lines through space, come within ``max_nm`` from ``lo`` to ``hi``."""
+    apart = [F.col(f"a.at_{i}") - F.col(f"b.at_{i}") for i in range(3)]
+    drift = [F.col(f"a.pace_{i}") - F.col(f"b.pace_{i}") for i in range(3)]
+
+    def dot(p: list[Column], q: list[Column]) -> Column:
+        return p[0] * q[0] + p[1] * q[1] + p[2] * q[2]
+
+    speed2 = dot(drift, drift)
+    closest = F.when(speed2 > 0, F.greatest(lo, F.least(hi, -dot(apart, drift) / speed2))).otherwise(lo)
+    return dot(apart, apart) + closest * (2.0 * dot(apart, drift) + closest * speed2) <= (max_nm + 2 * SLACK_NM) ** 2
+
+
+def close_legs(legs: DataFrame, max_nm: float, by: Sequence[str] = (), slice_seconds: int = SLICE_SECONDS,
+               cube_nm: float = CUBE_NM) -> DataFrame:
     """Slices of two vessels' legs that come within ``max_nm`` of each other.
 
     Returns ``by``, ``mmsi_1 < mmsi_2``, both motions, the shared seconds
     ``lo`` to ``hi`` and ``closest`` (``distance_nm`` and its second ``t``). A
-    slice pair that shares several cubes appears once for each.
+    slice pair that shares several cubes appears once for each. Longer slices and
+    wider cubes suit legs of many minutes: they make fewer rows, and no fewer pairs.
     """
-    d = leg_slices(legs)
-    ends = zip(_cartesian(*position_at(F.col("motion"), F.col("t_from"))),
-               _cartesian(*position_at(F.col("motion"), F.col("t_to"))))
+    d = leg_slices(legs, slice_seconds)
+    places = {end: _cartesian(*position_at(F.col("motion"), F.col(end))) for end in ("t_from", "t_to")}
+    # As rows of their own, the ends are worked out once a slice and not again for every use below.
+    line = F.struct(*[c.alias(f"{end}_{i}") for end, place in places.items() for i, c in enumerate(place)])
+    d = d.withColumn("line", F.explode(F.array(line)))
+    ends = [(F.col(f"line.t_from_{i}"), F.col(f"line.t_to_{i}")) for i in range(3)]
+    # Each slice as a straight line: its place at the slice's first second, and its way per second.
+    start = F.col("slice") * slice_seconds
+    d = d.withColumns({f"pace_{i}": (q - p) / F.greatest(F.col("t_to") - F.col("t_from"), F.lit(1)) for i, (p, q) in enumerate(ends)})
+    d = d.withColumns({f"at_{i}": p - F.col(f"pace_{i}") * (F.col("t_from") - start) for i, (p, _) in enumerate(ends)})
     reach = max_nm / 2.0 + SLACK_NM
     cubes = [f"cube_{i}" for i in range(3)]
     for name, (p, q) in zip(cubes, ends):
-        first, last = F.floor((F.least(p, q) - reach) / CUBE_NM), F.floor((F.greatest(p, q) + reach) / CUBE_NM)
+        first, last = F.floor((F.least(p, q) - reach) / cube_nm), F.floor((F.greatest(p, q) + reach) / cube_nm)
         d = d.withColumn(name, F.explode(F.sequence(first, last)))
     a, b = d.alias("a"), d.alias("b")
     lo, hi = F.greatest("a.t_from", "b.t_from"), F.least("a.t_to", "b.t_to")
     same = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in [*by, "slice", *cubes]]
-    pairs = a.join(b, [*same, F.col("a.mmsi") < F.col("b.mmsi"), lo <= hi]).select(
+    begin = F.col("a.slice") * slice_seconds
+    near = _may_meet(lo - begin, hi - begin, max_nm)
+    pairs = a.join(b, [*same, F.col("a.mmsi") < F.col("b.mmsi"), lo <= hi, near]).select(
         *[F.col(f"a.{k}") for k in by], F.col("a.mmsi").alias("mmsi_1"), F.col("b.mmsi").alias("mmsi_2"),
         F.col("a.motion").alias("motion_1"), F.col("b.motion").alias("motion_2"), lo.alias("lo"), hi.alias("hi"),
     )
