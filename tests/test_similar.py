@@ -9,7 +9,7 @@ import pytest
 
 from wakeline.functions.geo import EARTH_RADIUS_NM
 from wakeline.operators.movement import summarise_voyages
-from wakeline.operators.similar import path_gap, similar_voyages
+from wakeline.operators.similar import path_gap, path_gaps, similar_voyages
 
 T0 = dt.datetime(2021, 12, 1)
 PINGS = "mmsi long, voyage_no int, timestamp timestamp, latitude double, longitude double, step_nm double"
@@ -47,6 +47,15 @@ def test_gap_equals_plain_recurrence():
         assert got == (pytest.approx(want, abs=1e-9) if want <= limit else None)
 
 
+def test_many_pairs_at_once_equal_plain_recurrence():
+    rng = random.Random(4)
+    pairs = [[_path(rng, ((55.0, 14.0), (55.02, 14.05)), 0.006, rng.randrange(2, 15))[:rng.randrange(1, 16)] for _ in "ab"] for _ in range(200)]
+    found = path_gaps(*[[np.radians(path) for path in side] for side in zip(*pairs)], 1.0)
+    wanted = [_plain_gap(a, b) for a, b in pairs]
+    assert [gap is None for gap in found] == [gap > 1.0 for gap in wanted] and None in found
+    assert all(gap is None or gap == pytest.approx(want) for gap, want in zip(found, wanted))
+
+
 def test_pairs_equal_brute_force(spark):
     rng = random.Random(4)
     routes = [((55.0, 14.0), (55.1, 14.2)), ((55.1, 14.2), (55.0, 14.0)), ((55.0, 179.95), (55.1, -179.85)), ((55.0, 14.0), (55.1, 14.0))]

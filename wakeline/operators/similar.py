@@ -22,6 +22,8 @@ from wakeline.functions.geo import EARTH_RADIUS_NM, epoch_seconds, haversine_nm,
 SAME_PATH_NM = 0.5
 MIN_VOYAGE_NM = 5.0
 _KEY = ["mmsi", "voyage_no"]
+#: Pairs of paths compared at once.
+_AT_ONCE = 256
 
 
 def _on_sphere(path: np.ndarray) -> np.ndarray:
@@ -30,37 +32,59 @@ def _on_sphere(path: np.ndarray) -> np.ndarray:
 
 
 def path_gap(a: np.ndarray, b: np.ndarray, max_nm: float) -> float | None:
-    """Discrete Fréchet distance of two paths, or None when it is over ``max_nm``.
+    """Discrete Fréchet distance of two paths, or None when it is over ``max_nm``."""
+    return path_gaps([a], [b], max_nm)[0]
 
-    Paths are (latitude, longitude) rows in radians. Goes through the table of
-    ping pairs diagonal by diagonal and only where both paths can still be within the limit, so
-    memory grows with the length of one path and time with the pairs that are close.
+
+def path_gaps(firsts: list[np.ndarray], seconds: list[np.ndarray], max_nm: float) -> list[float | None]:
+    """Discrete Fréchet distance of each path of ``firsts`` from its partner in ``seconds``, None when over ``max_nm``.
+
+    Paths are (latitude, longitude) rows in radians. Goes through each pair's table of
+    pings diagonal by diagonal, for all pairs at once, and only where both paths can still be within the limit,
+    so memory grows with the length of the paths and time with the pings that are close.
     Squared chords stand for distances, as both grow together.
     """
-    n, m = len(a), len(b)
-    ahead, back = _on_sphere(a), _on_sphere(b)[:, ::-1]  # on a diagonal, one path's pings run forward and the other's back
+    a, b = _on_sphere(np.concatenate(firsts)), _on_sphere(np.concatenate(seconds))
+    n, m = (np.array([len(path) for path in paths]) for paths in (firsts, seconds))
     limit = (2 * np.sin(max_nm / EARTH_RADIUS_NM / 2)) ** 2
-    # The two diagonals before, by ping of ``a`` counted from 1, and where each has values within the limit.
-    older, last = np.full(n + 1, np.inf), np.full(n + 1, np.inf)
-    older_span, last_span = None, (-1, -1)
-    for k in range(n + m - 1):
-        spans = [s for s in (older_span, last_span) if s]
-        if not spans:
-            return None
-        low, high = max(min(s[0] for s in spans), k - m + 1, 0), min(max(s[1] for s in spans) + 1, k, n - 1) + 1
-        apart = ahead[:, low:high] - back[:, low + m - 1 - k:high + m - 1 - k]
+    pair, a0, b0 = np.arange(len(n)), np.cumsum(n) - n, np.cumsum(m) - m
+    cell0 = a0 + pair  # a pair has a cell for every ping of its first path, counted from 1
+    found = np.full(len(n), np.inf)
+    # The two diagonals before, the cells with values within the limit, and from which to which ping each pair has some.
+    older, last = np.full(len(a[0]) + len(n), np.inf), np.full(len(a[0]) + len(n), np.inf)
+    older_cells = last_cells = np.empty(0, dtype=np.int64)
+    nowhere = np.stack([np.full(len(n), len(a[0])), np.full(len(n), -2)])
+    older_span, last_span = nowhere, np.full((2, len(n)), -1)
+    k = 0
+    while len(pair):
+        low = np.maximum(np.maximum(np.minimum(older_span[0], last_span[0]), k - m + 1), 0)
+        high = np.minimum(np.minimum(np.maximum(older_span[1], last_span[1]) + 1, k), n - 1) + 1
+        width = np.maximum(high - low, 0)
+        row = np.repeat(np.arange(len(pair)), width)
+        ping = np.arange(len(row)) + (low - np.cumsum(width) + width)[row]
+        cell = cell0[row] + ping
+        apart = a[:, a0[row] + ping] - b[:, b0[row] + k - ping]
         gap = np.einsum("ij,ij->j", apart, apart)
         if k:
-            before = np.minimum(np.minimum(last[low:high], last[low + 1:high + 1]), older[low:high])
-            gap = np.maximum(gap, before)
-        gap[gap > limit] = np.inf
+            gap = np.maximum(gap, np.minimum(np.minimum(last[cell], last[cell + 1]), older[cell]))
         near = np.flatnonzero(gap <= limit)
-        if older_span:
-            older[older_span[0] + 1:older_span[1] + 2] = np.inf
-        older[low + 1:high + 1] = gap
+        older[older_cells] = np.inf
+        older_cells, last_cells = last_cells, cell[near] + 1
+        older[last_cells] = gap[near]
         older, last = last, older
-        older_span, last_span = last_span if k else None, (low + int(near[0]), low + int(near[-1])) if len(near) else None
-    return float(2 * EARTH_RADIUS_NM * np.arcsin(np.sqrt(last[n]) / 2)) if np.isfinite(last[n]) else None
+        older_span, last_span = last_span if k else nowhere, nowhere[:, :len(pair)].copy()
+        row, ping = row[near], ping[near]
+        new = np.diff(row, prepend=-1, append=-1) != 0
+        last_span[0, row[new[:-1]]], last_span[1, row[new[1:]]] = ping[new[:-1]], ping[new[1:]]
+        done = k == n + m - 2
+        found[pair[done]] = last[(cell0 + n)[done]]
+        go_on = ~done & (np.maximum(older_span[1], last_span[1]) >= 0)
+        if not go_on.all():
+            pair, a0, b0, cell0, n, m = (values[go_on] for values in (pair, a0, b0, cell0, n, m))
+            older_span, last_span = older_span[:, go_on], last_span[:, go_on]
+        k += 1
+    gaps = 2 * EARTH_RADIUS_NM * np.arcsin(np.sqrt(np.minimum(found, 4.0)) / 2)
+    return [float(gap) if np.isfinite(value) else None for gap, value in zip(gaps, found)]
 
 
 def _paths(lists: pa.ListArray) -> list[np.ndarray]:
@@ -72,8 +96,10 @@ def _paths(lists: pa.ListArray) -> list[np.ndarray]:
 def _gaps(max_nm: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(_paths(batch.column("path_1")), _paths(batch.column("path_2")))
-            gaps = pa.array([path_gap(a, b, max_nm) for a, b in pairs], pa.float64())
+            firsts, seconds = _paths(batch.column("path_1")), _paths(batch.column("path_2"))
+            parts = range(0, len(firsts), _AT_ONCE)
+            gaps = [gap for i in parts for gap in path_gaps(firsts[i:i + _AT_ONCE], seconds[i:i + _AT_ONCE], max_nm)]
+            gaps = pa.array(gaps, pa.float64())
             kept = [batch.column(c) for c in batch.schema.names[:5]]
             yield pa.RecordBatch.from_arrays([*kept, gaps], [*batch.schema.names[:5], "gap_nm"])
     return run
